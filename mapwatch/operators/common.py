@@ -60,20 +60,30 @@ def time_spine(periods: DataFrame, column: str, unit: str, name: str) -> DataFra
 def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
     """Add a gap-free 1-based position in ``order`` without a single-task window.
 
-    Rows are range-partitioned by ``order``; each partition numbers its own rows and adds
-    the row counts of all earlier partitions (one small row per partition).
+    Rows are range-partitioned by ``order`` and sorted within partitions; each row's
+    position inside its partition comes from ``monotonically_increasing_id`` (partition
+    id in the high bits, row index in the low 33 bits), and each partition adds the row
+    counts of all earlier partitions (one small row per partition). ``order`` must be a
+    total order (break ties on a unique column) for the positions to be deterministic.
     """
-    ordered = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    ordered = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+    )
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
     )
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint"))
-        .drop("_pid", "_local", "_off")
+        ordered.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
+        .drop("_pid", "_local", "_off", "_mid")
     )
 
 

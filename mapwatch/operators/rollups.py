@@ -74,6 +74,24 @@ def batch_aggregates(requests: DataFrame) -> DataFrame:
     return agg.withColumn("rollup", rollup).drop("gid")
 
 
+def service_hourly(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Hourly measures and map draws of known services, keyed by folder, service and type.
+
+    Requests are aggregated to one row per hour and service triple first, so the catalog
+    join sees aggregates, never raw requests.
+    """
+    tagged = tag_requests(requests).filter(F.col("folder").isNotNull())
+    agg = tagged.groupBy(F.date_trunc("hour", "ts").alias("hour"), "folder", "service", "service_type").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if("errors").alias("errors"),
+        F.sum("nbytes").alias("nbytes"),
+        F.count_if("export_draw").alias("export_mapdraws"),
+        F.count_if("wms_draw").alias("wms_mapdraws"),
+    )
+    known = broadcast_if_small(catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type").distinct())
+    return agg.join(known, ["folder", "service", "service_type"], "inner")
+
+
 def known_service_rows(aggregates: DataFrame, catalog: DataFrame) -> DataFrame:
     """Service rows of known services, keyed ``folder/service/type`` (case-sensitive match)."""
     svc = aggregates.filter((F.col("rollup") == "service") & F.col("folder").isNotNull())
@@ -159,3 +177,63 @@ def rollup_rows(rollups: DataFrame, name: str) -> DataFrame:
     if name not in ROLLUPS:
         raise ValueError(f"unknown rollup {name!r}")
     return rollups.filter(F.col("rollup") == name)
+
+
+def single_rollup(requests: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
+    """One rollup's read view, computed with a plain aggregate instead of all grouping sets.
+
+    Gives exactly the rows of ``rollup_rows(compute_rollups(...), name)``; reports that read
+    only one dimension use it so that the other five are never computed.
+    """
+    null_long = F.lit(None).cast("bigint")
+    measures = [
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if("errors").alias("errors"),
+        F.sum("nbytes").alias("nbytes"),
+    ]
+    hour = F.date_trunc("hour", "ts")
+    keys = {"client": F.col("ip"), "agent": F.col("user_agent"), "referer": referer_query_mode(F.col("referer"))}
+    if name in keys:
+        agg = requests.groupBy(hour.alias("period"), keys[name].alias("key")).agg(*measures)
+        return agg.select(
+            F.lit(name).alias("rollup"), "period", "key", "hits", "errors", "nbytes",
+            null_long.alias("export_mapdraws"), null_long.alias("wms_mapdraws"),
+        )
+    if name == "service":
+        svc = service_hourly(requests, catalog)
+        return svc.select(
+            F.lit("service").alias("rollup"), F.col("hour").alias("period"),
+            F.concat_ws("/", "folder", "service", "service_type").alias("key"),
+            "hits", "errors", "nbytes", "export_mapdraws", "wms_mapdraws",
+        )
+    if name == "summary":
+        totals = requests.groupBy(hour.alias("period")).agg(*measures)
+        draws = service_hourly(requests, catalog).groupBy(F.col("hour").alias("period")).agg(
+            F.sum("export_mapdraws").alias("export_mapdraws"), F.sum("wms_mapdraws").alias("wms_mapdraws")
+        )
+        hours = time_spine(totals, "period", "hour", "period")
+        return hours.join(totals, "period", "left").join(draws, "period", "left").select(
+            F.lit("summary").alias("rollup"), "period", F.lit(None).cast("string").alias("key"),
+            *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES],
+        )
+    if name == "minute":
+        totals = requests.groupBy(F.date_trunc("minute", "ts").alias("period")).agg(*measures)
+        minutes = time_spine(totals, "period", "minute", "period")
+        return minutes.join(totals, "period", "left").select(
+            F.lit("minute").alias("rollup"), "period", F.lit(None).cast("string").alias("key"),
+            *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in ("hits", "errors", "nbytes")],
+            null_long.alias("export_mapdraws"), null_long.alias("wms_mapdraws"),
+        )
+    raise ValueError(f"unknown rollup {name!r}")
+
+
+def unknown_service_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Hits per hour and service triple that the catalog lacks (case-sensitive); the catalog never grows."""
+    tagged = tag_requests(requests).filter(F.col("folder").isNotNull())
+    agg = tagged.groupBy(F.date_trunc("hour", "ts").alias("hour"), "folder", "service", "service_type").agg(
+        F.count(F.lit(1)).alias("hits")
+    )
+    known = broadcast_if_small(catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type").distinct())
+    return agg.join(known, ["folder", "service", "service_type"], "left_anti").select(
+        "hour", "folder", "service", "service_type", "hits"
+    )

@@ -51,9 +51,13 @@ def read_access_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each ``(fragment, line_no)`` once: a re-delivered fragment adds nothing."""
-    return lines.dropDuplicates(["fragment", "line_no"])
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """Each ``(fragment, line_no)`` once: a re-delivered fragment adds nothing.
+
+    Copies are identical, so any one is kept. Callers parse and project first, so the
+    shuffle that finds copies carries only the typed columns a query reads, not raw text.
+    """
+    return rows.dropDuplicates(["fragment", "line_no"])
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -62,20 +66,19 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     Accepted rows carry the typed request; rejects carry only ``raw_text``.
     Accepted plus rejected rows equal the distinct ``(fragment, line_no)`` pairs.
     """
-    text = decode_utf8(F.col("line"))
-    staged = distinct_lines(lines).select("fragment", "line_no", text.alias("raw_text"))
-    g = regex_groups(F.col("raw_text"), STRICT_PATTERN, 8, anchored=True)
-    staged = staged.withColumn("_g", g)
+    staged = lines.select("fragment", "line_no", decode_utf8(F.col("line")).alias("_text"))
+    staged = staged.withColumn("_g", regex_groups(F.col("_text"), STRICT_PATTERN, 8, anchored=True))
     ts = F.try_to_timestamp(F.col("_g")[1], F.lit(LOG_TIME_FORMAT))
     status = F.col("_g")[4].try_cast("int")
     nbytes = F.col("_g")[5].try_cast("bigint")
-    accepted = F.col("_g").isNotNull() & ts.isNotNull() & status.isNotNull() & nbytes.isNotNull()
-    staged = staged.withColumn("accepted", accepted)
+    staged = staged.withColumn(
+        "accepted", F.col("_g").isNotNull() & ts.isNotNull() & status.isNotNull() & nbytes.isNotNull()
+    )
 
     def keep(c: Column) -> Column:
         return F.when(F.col("accepted"), c)
 
-    return staged.select(
+    parsed = staged.select(
         "fragment",
         "line_no",
         "accepted",
@@ -88,8 +91,9 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         keep(F.col("_g")[6]).alias("referer"),
         keep(F.col("_g")[7]).alias("user_agent"),
         keep(request_error(status)).alias("errors"),
-        F.when(~F.col("accepted"), F.col("raw_text")).alias("raw_text"),
+        F.when(~F.col("accepted"), F.col("_text")).alias("raw_text"),
     )
+    return distinct_lines(parsed)
 
 
 def accepted_requests(lines: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def parse_combined_log(lines: DataFrame) -> DataFrame:
     Lines with fewer than 10 fields or an unreadable field-4 time are left out.
     """
     text = F.trim(decode_utf8(F.col("line")))
-    staged = distinct_lines(lines).select("fragment", "line_no", F.split(text, " +").alias("f"))
+    staged = lines.select("fragment", "line_no", F.split(text, " +").alias("f"))
     f = F.col("f")
 
     def field(i: int) -> Column:
@@ -131,4 +135,4 @@ def parse_combined_log(lines: DataFrame) -> DataFrame:
         F.regexp_replace(field(12), '^"', "").alias("agent_word"),
         F.size(f).alias("_n"),
     )
-    return out.filter((F.col("_n") >= 10) & F.col("ts").isNotNull()).drop("_n")
+    return distinct_lines(out.filter((F.col("_n") >= 10) & F.col("ts").isNotNull()).drop("_n"))
