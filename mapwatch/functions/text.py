@@ -32,3 +32,36 @@ def regex_groups(text: Column, pattern: str, n_groups: int, anchored: bool = Fal
 
 def nullif_empty(c: Column) -> Column:
     return F.when(c != "", c)
+
+
+def shortest_decimal(x: Column) -> Column:
+    """A double as its shortest round-trip decimal text, in the common plain/scientific layout.
+
+    Spark prints doubles the Java way (``5.0E-4``, ``1.2E7``); this rewrites them to the
+    layout most tools print: plain digits for decimal exponents from -4 to 15
+    (``0.0005``, ``12000000.0``) and ``d.ddde-05`` / ``de+16`` outside that range.
+    """
+    s = x.cast("string")
+    sci = s.rlike("E")
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mant = F.regexp_extract(s, "^-?([0-9.]+)E", 1)
+    e = F.regexp_extract(s, "E(-?[0-9]+)$", 1).cast("int")
+    digits = F.regexp_replace(F.regexp_replace(mant, "\\.", ""), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    n = F.length(digits)
+    int_part = F.rpad(digits, F.greatest(e + 1, F.lit(1)), "0")
+    frac = F.when(n > e + 1, F.substring(digits, e + 2, 400)).otherwise(F.lit("0"))
+    plain_big = F.concat(sign, F.substring(int_part, 1, e + 1), F.lit("."), frac)
+    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
+    exp_text = F.concat(
+        F.when(e < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(e).cast("string"), 2, "0")
+    )
+    mant_text = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, 2, 400))).otherwise(digits)
+    scientific = F.concat(sign, mant_text, F.lit("e"), exp_text)
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(~sci, s)
+        .when((e >= 16) | (e < -4), scientific)
+        .when(e >= 0, plain_big)
+        .otherwise(plain_small)
+    )

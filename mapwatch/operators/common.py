@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mapwatch.session import broadcast_if_small
+
 GIB = 1024.0 ** 3
 MIB = 1024.0 ** 2
 TIB = 1024.0 ** 4
@@ -102,3 +104,36 @@ def first_per_group(df: DataFrame, group: list[str], order: list[Column]) -> Dat
     """The first row of each group in ``order`` (planned as a per-group limit)."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def running_aggregate(
+    df: DataFrame,
+    order: list[Column],
+    value: str,
+    kind: str,
+    name: str,
+    exclusive: bool = False,
+    bucket_rows: int = 1 << 16,
+) -> DataFrame:
+    """Running ``max`` or ``sum`` of ``value`` over a global ``order``, without a single-task window.
+
+    Rows are numbered (:func:`with_sequence`) and cut into buckets of ``bucket_rows``.
+    Each bucket runs its own ordered window; a small per-bucket summary supplies the
+    aggregate of all earlier buckets. ``exclusive`` leaves the row itself out.
+    """
+    if kind not in ("max", "sum"):
+        raise ValueError("kind must be max or sum")
+    agg = F.max if kind == "max" else F.sum
+    seq = with_sequence(df, order, "_seq").withColumn("_b", F.floor((F.col("_seq") - 1) / bucket_rows))
+    frame = Window.partitionBy("_b").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    local = seq.withColumn("_local", agg(value).over(frame))
+    per_bucket = seq.groupBy("_b").agg(agg(value).alias("_bv"))
+    prior = per_bucket.select(
+        "_b", agg("_bv").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior")
+    )
+    joined = local.join(broadcast_if_small(prior), "_b")
+    if kind == "max":
+        combined = F.greatest(F.col("_prior"), F.col("_local"))
+    else:
+        combined = F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    return joined.withColumn(name, combined).drop("_seq", "_b", "_local", "_prior")
