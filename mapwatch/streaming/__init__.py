@@ -1 +1 @@
-
+"""Structured Streaming jobs over arriving access-log fragments."""
