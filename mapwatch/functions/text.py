@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Separator placed between captured groups. Log lines never hold this control character.
@@ -14,20 +14,42 @@ def decode_utf8(raw: Column) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
+def _rewritten_parts(text: Column, pattern: str, n_groups: int, anchored: bool) -> Column:
+    prefix = "(?s)^" if anchored else "(?s)^.*?"
+    rewrite = _SEP + _SEP.join(f"${i}" for i in range(1, n_groups + 1))
+    return F.split(F.regexp_replace(text, F.lit(prefix + "(?:" + pattern + ").*$"), F.lit(rewrite)), _SEP)
+
+
+def _groups_of(parts: Column, n_groups: int) -> Column:
+    matched = (F.size(parts) == n_groups + 1) & (F.get(parts, 0) == "")
+    return F.when(matched, F.slice(parts, 2, n_groups))
+
+
 def regex_groups(text: Column, pattern: str, n_groups: int, anchored: bool = False) -> Column:
     """All ``n_groups`` capture groups of the first match of ``pattern``, in one regex pass.
 
     Returns an array of ``n_groups`` strings (unmatched optional groups give ``''``), or
     null when the pattern does not match. ``anchored`` requires the match at the start.
     Spark's ``regexp_extract`` runs the expression once per group; rewriting the whole
-    text to the joined groups runs it once.
+    text to the joined groups runs it once. Prefer :func:`with_regex_groups` when the
+    groups feed several columns, so the regex is not repeated in generated code.
     """
-    prefix = "(?s)^" if anchored else "(?s)^.*?"
-    rewrite = _SEP + _SEP.join(f"${i}" for i in range(1, n_groups + 1))
-    out = F.regexp_replace(text, F.lit(prefix + "(?:" + pattern + ").*$"), F.lit(rewrite))
-    parts = F.split(out, _SEP)
-    matched = out.startswith(_SEP) & (F.size(parts) == n_groups + 1)
-    return F.when(matched, F.slice(parts, 2, n_groups))
+    return _groups_of(_rewritten_parts(text, pattern, n_groups, anchored), n_groups)
+
+
+def with_regex_groups(
+    df: DataFrame, name: str, text: Column, pattern: str, n_groups: int, anchored: bool = False
+) -> DataFrame:
+    """Add column ``name`` holding :func:`regex_groups`, evaluated once per row.
+
+    The rewritten text is produced by a one-element generator. Conditions on its output
+    cannot be pushed below a generator, so filters on the groups (accepted lines, status
+    ranges) never copy the regex into the scan's filter, and the regex runs exactly once
+    per row however many columns and predicates read the groups.
+    """
+    raw = f"_{name}_parts"
+    once = F.explode_outer(F.array(_rewritten_parts(text, pattern, n_groups, anchored)))
+    return df.select("*", once.alias(raw)).withColumn(name, _groups_of(F.col(raw), n_groups)).drop(raw)
 
 
 def nullif_empty(c: Column) -> Column:

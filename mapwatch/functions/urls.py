@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapwatch.functions.text import regex_groups
+from mapwatch.functions.text import regex_groups, with_regex_groups
 
 # Word characters of a folder, service or type name (ASCII, as the site names them).
 _NAME = "([A-Za-z0-9_]+)"
@@ -23,9 +23,8 @@ def service_parts(path: Column) -> Column:
     return regex_groups(path, SERVICE_PATTERN, 5)
 
 
-def service_columns(path: Column) -> dict[str, Column]:
-    """Folder, service, type and the two map-draw flags of a request path."""
-    parts = service_parts(path)
+def service_columns_from(parts: Column) -> dict[str, Column]:
+    """Folder, service, type and the two map-draw flags from a :func:`service_parts` array."""
     return {
         "folder": parts[0],
         "service": parts[1],
@@ -35,6 +34,17 @@ def service_columns(path: Column) -> dict[str, Column]:
     }
 
 
+def service_columns(path: Column) -> dict[str, Column]:
+    """Folder, service, type and the two map-draw flags of a request path."""
+    return service_columns_from(service_parts(path))
+
+
+def with_service_columns(df: DataFrame, path: Column) -> DataFrame:
+    """Add folder, service, service_type, export_draw and wms_draw, matching the path once per row."""
+    tagged = with_regex_groups(df, "_svc", path, SERVICE_PATTERN, 5)
+    return tagged.withColumns(service_columns_from(F.col("_svc"))).drop("_svc")
+
+
 # Schemes for which a ';params' tail of the last path segment is split off.
 _PARAM_SCHEMES = [
     "", "ftp", "hdl", "prospero", "http", "imap", "https", "shttp", "rtsp", "rtsps",
@@ -44,9 +54,7 @@ _PARAM_SCHEMES = [
 _URL_PATTERN = "([A-Za-z][A-Za-z0-9+.\\-]*:)?(//[^/?#]*)?([^?#]*)(?:\\?([^#]*))?"
 
 
-def referer_query_mode(ref: Column) -> Column:
-    """Keep ``scheme://host/path`` when the URL has a non-empty query; else leave it as is."""
-    g = regex_groups(ref, _URL_PATTERN, 4, anchored=True)
+def _query_mode_from(ref: Column, g: Column) -> Column:
     scheme = F.lower(F.regexp_replace(g[0], ":$", ""))
     netloc = F.regexp_replace(g[1], "^//", "")
     path = F.when(scheme.isin(_PARAM_SCHEMES), F.regexp_replace(g[2], ";[^/]*$", "")).otherwise(g[2])
@@ -54,6 +62,17 @@ def referer_query_mode(ref: Column) -> Column:
     return F.when(g.isNotNull() & (g[3] != ""), short).otherwise(ref)
 
 
+def referer_query_mode(ref: Column) -> Column:
+    """Keep ``scheme://host/path`` when the URL has a non-empty query; else leave it as is."""
+    return _query_mode_from(ref, regex_groups(ref, _URL_PATTERN, 4, anchored=True))
+
+
+def with_referer_query_mode(df: DataFrame, ref: str, name: str) -> DataFrame:
+    """Add ``name``: column ``ref`` in query mode, splitting the URL once per row."""
+    parts = with_regex_groups(df, "_url", F.col(ref), _URL_PATTERN, 4, anchored=True)
+    return parts.withColumn(name, _query_mode_from(F.col(ref), F.col("_url"))).drop("_url")
+
+
 def referer_cut_mode(ref: Column) -> Column:
     """Drop everything from the first '?'."""
     return F.substring_index(ref, "?", 1)
@@ -83,11 +102,15 @@ def _url_decode(c: Column) -> Column:
     return F.coalesce(F.try_url_decode(c), c)
 
 
-def query_params(path: Column) -> Column:
-    """``map<string, array<string>>`` of the query string, names and values decoded and lower-cased."""
+def query_pairs(path: Column) -> Column:
+    """The query string as ``array<struct<k, v>>`` in order, names and values decoded and lower-cased.
+
+    The query is the text after the first '?'; pieces split at '&' and then at their first
+    '='. Empty pieces are ignored; an invalid escape keeps the raw text.
+    """
     query = F.when(path.contains("?"), F.substring(path, F.instr(path, "?") + 1, 1 << 30)).otherwise(F.lit(""))
     pieces = F.filter(F.split(query, "&"), lambda p: p != "")
-    pairs = F.transform(
+    return F.transform(
         pieces,
         lambda p: F.struct(
             F.lower(_url_decode(F.substring_index(p, "=", 1))).alias("k"),
@@ -95,6 +118,16 @@ def query_params(path: Column) -> Column:
                                 .otherwise(F.lit("")))).alias("v"),
         ),
     )
+
+
+def first_value(pairs: Column, name: str) -> Column:
+    """First value of parameter ``name`` in :func:`query_pairs` output, or null (one linear scan)."""
+    return F.get(F.filter(pairs, lambda x: x["k"] == name), 0)["v"]
+
+
+def query_params(path: Column) -> Column:
+    """``map<string, array<string>>`` of the query string, names and values decoded and lower-cased."""
+    pairs = query_pairs(path)
     names = F.array_distinct(F.transform(pairs, lambda x: x["k"]))
     values = F.transform(names, lambda n: F.transform(F.filter(pairs, lambda x: x["k"] == n), lambda x: x["v"]))
     return F.map_from_arrays(names, values)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapwatch.functions.urls import normalize_referer
+from mapwatch.functions.urls import with_referer_query_mode
 from mapwatch.operators.common import GIB, MIB, TIB, pct, time_spine
 
 DIMENSIONS = ("client", "referer", "agent", "service")
@@ -140,7 +140,7 @@ def top_with_others(rollups: DataFrame, n: int = 5, dimension: str = "referer")
 
 def referer_403_share(requests: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` referers by hits with their 403s as shares of all hits and of all 403s."""
-    rows = requests.select(normalize_referer(F.col("referer"), "query").alias("referer"), "status")
+    rows = with_referer_query_mode(requests, "referer", "_ref").select(F.col("_ref").alias("referer"), "status")
     per_ref = rows.groupBy("referer").agg(
         F.count(F.lit(1)).alias("hits"), F.count_if(F.col("status") == 403).alias("forbidden")
     )
@@ -338,23 +338,28 @@ def service_share_table(service_hourly: DataFrame) -> DataFrame:
     """Per (service, type) on the latest day: shares of hits, bytes and errors, and map-draw share.
 
     Input rows are hourly known-service aggregates (``hour, folder, service, service_type``
-    and the measures). Same-named services in different folders are merged.
+    and the measures). Same-named services in different folders are merged. The rows are
+    first reduced to one per (day, service, type), a table bounded by days times catalog
+    services; the latest day and the day totals are windows over that small table, so the
+    hourly aggregate is computed once.
     """
-    day = latest_day_rows(service_hourly, "hour")
-    per = day.groupBy("service", "service_type").agg(
+    daily = service_hourly.groupBy(F.to_date("hour").alias("day"), "service", "service_type").agg(
         F.sum("hits").alias("hits"),
         F.sum("errors").alias("errors"),
         F.sum("nbytes").alias("nbytes"),
         F.sum(F.col("export_mapdraws") + F.col("wms_mapdraws")).alias("draws"),
     )
-    totals = _totals_scalar(day)
-    return per.select(
+    everything = Window.partitionBy(F.lit(1))
+    day = daily.withColumn("_latest", F.max("day").over(everything)).filter(F.col("day") == F.col("_latest"))
+    per_day = Window.partitionBy("day")
+    day = day.withColumns({f"_t_{m}": F.sum(m).over(per_day) for m in ("hits", "errors", "nbytes")})
+    return day.select(
         "service", "service_type", "hits",
-        pct(F.col("hits"), totals["hits"]).alias("pct_hits"),
+        pct(F.col("hits"), F.col("_t_hits")).alias("pct_hits"),
         (F.col("nbytes") / GIB).alias("gib"),
-        pct(F.col("nbytes"), totals["nbytes"]).alias("pct_bytes"),
+        pct(F.col("nbytes"), F.col("_t_nbytes")).alias("pct_bytes"),
         "errors",
-        pct(F.col("errors"), totals["hits"]).alias("error_pct_of_hits"),
-        pct(F.col("errors"), totals["errors"]).alias("pct_errors"),
+        pct(F.col("errors"), F.col("_t_hits")).alias("error_pct_of_hits"),
+        pct(F.col("errors"), F.col("_t_errors")).alias("pct_errors"),
         pct(F.col("draws"), F.col("hits")).alias("mapdraw_pct"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapwatch.functions.urls import referer_query_mode, service_columns
+from mapwatch.functions.urls import with_referer_query_mode, with_service_columns
 from mapwatch.operators.common import time_spine
 from mapwatch.session import broadcast_if_small
 
@@ -24,7 +24,7 @@ ROLLUP_COLUMNS = KEY_COLUMNS + MEASURES
 
 def tag_requests(requests: DataFrame) -> DataFrame:
     """Add folder, service, type and the map-draw flags to accepted requests."""
-    return requests.withColumns(service_columns(F.col("path")))
+    return with_service_columns(requests, F.col("path"))
 
 
 def batch_aggregates(requests: DataFrame) -> DataFrame:
@@ -33,12 +33,12 @@ def batch_aggregates(requests: DataFrame) -> DataFrame:
     Service rows still carry the raw ``folder, service, service_type`` of the path so
     that unknown services can be reported from the same aggregate.
     """
-    tagged = tag_requests(requests).select(
+    tagged = with_referer_query_mode(tag_requests(requests), "referer", "ref").select(
         F.date_trunc("hour", "ts").alias("hour"),
         F.date_trunc("minute", "ts").alias("minute"),
         "ip",
         "user_agent",
-        referer_query_mode(F.col("referer")).alias("ref"),
+        "ref",
         "folder", "service", "service_type",
         "errors", "nbytes", "export_draw", "wms_draw",
     )
@@ -192,9 +192,10 @@ def single_rollup(requests: DataFrame, catalog: DataFrame, name: str) -> DataFra
         F.sum("nbytes").alias("nbytes"),
     ]
     hour = F.date_trunc("hour", "ts")
-    keys = {"client": F.col("ip"), "agent": F.col("user_agent"), "referer": referer_query_mode(F.col("referer"))}
+    keys = {"client": F.col("ip"), "agent": F.col("user_agent"), "referer": F.col("_ref")}
     if name in keys:
-        agg = requests.groupBy(hour.alias("period"), keys[name].alias("key")).agg(*measures)
+        rows = with_referer_query_mode(requests, "referer", "_ref") if name == "referer" else requests
+        agg = rows.groupBy(hour.alias("period"), keys[name].alias("key")).agg(*measures)
         return agg.select(
             F.lit(name).alias("rollup"), "period", "key", "hits", "errors", "nbytes",
             null_long.alias("export_mapdraws"), null_long.alias("wms_mapdraws"),

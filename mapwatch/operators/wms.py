@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapwatch.functions.urls import first_param, query_params
+from mapwatch.functions.urls import first_value, query_pairs
 
 # The pandas functions below run in Python workers; pickling this module by value lets
 # executors run them without the package being installed on every machine.
@@ -98,7 +98,7 @@ def wms_layers(captures: DataFrame) -> DataFrame:
 def score_probes(captures: DataFrame) -> DataFrame:
     """Each GetMap probe's success: a response below 400 whose body starts with the PNG signature."""
     probes = captures.filter(F.col("kind") == "probe")
-    layer = first_param(query_params(F.col("url")), "layers")
+    layer = first_value(query_pairs(F.col("url")), "layers")
     png = F.coalesce(F.hex(F.substring(F.col("body"), 1, 4)) == PNG_SIGNATURE, F.lit(False))
     return probes.select(
         "capture_id",

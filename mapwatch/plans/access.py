@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwatch.functions.status import status_flags
-from mapwatch.functions.urls import normalize_referer, query_params, service_columns
+from mapwatch.functions.urls import normalize_referer, query_params, with_service_columns
 from mapwatch.operators import traffic
 from mapwatch.operators.reports import referer_403_share as _referer_403_share
 from mapwatch.operators.reports import service_share_table
@@ -41,18 +41,14 @@ def classify_status(spark: SparkSession, root: str, policy: str = "standard") ->
 
 def tag_services(spark: SparkSession, root: str) -> DataFrame:
     """Folder, service and type named in each request's path (nulls when none)."""
-    req = inputs.requests(spark, root)
-    cols = service_columns(F.col("path"))
-    return req.select("fragment", "line_no", cols["folder"].alias("folder"), cols["service"].alias("service"),
-                      cols["service_type"].alias("service_type"))
+    req = with_service_columns(inputs.requests(spark, root, ["path"]), F.col("path"))
+    return req.select("fragment", "line_no", "folder", "service", "service_type")
 
 
 def flag_map_draws(spark: SparkSession, root: str) -> DataFrame:
     """Export and WMS map-draw flags of every request that names a service."""
-    req = inputs.requests(spark, root)
-    cols = service_columns(F.col("path"))
-    return req.select("fragment", "line_no", cols["folder"].alias("_f"), cols["export_draw"].alias("export_draw"),
-                      cols["wms_draw"].alias("wms_draw")).filter(F.col("_f").isNotNull()).drop("_f")
+    req = with_service_columns(inputs.requests(spark, root, ["path"]), F.col("path"))
+    return req.filter(F.col("folder").isNotNull()).select("fragment", "line_no", "export_draw", "wms_draw")
 
 
 def normalize_referers(spark: SparkSession, root: str) -> DataFrame:
@@ -79,64 +75,64 @@ def unknown_service_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def service_share_latest_day(spark: SparkSession, root: str) -> DataFrame:
     """Per service on the latest day: shares of hits, bytes and errors, and map-draw share."""
-    return service_share_table(service_hourly(inputs.requests(spark, root), inputs.catalog(spark, root)))
+    return service_share_table(service_hourly(inputs.requests(spark, root, ["ts", "path", "errors", "nbytes"]), inputs.catalog(spark, root)))
 
 
 def top_client_by_hits(spark: SparkSession, root: str, grain: str = "hour") -> DataFrame:
-    return traffic.top_client_by_hits(inputs.requests(spark, root), grain)
+    return traffic.top_client_by_hits(inputs.requests(spark, root, ["ts", "ip"]), grain)
 
 
 def top_client_by_bytes(spark: SparkSession, root: str, grain: str = "hour") -> DataFrame:
-    return traffic.top_client_by_bytes(inputs.combined(spark, root), grain)
+    return traffic.top_client_by_bytes(inputs.combined(spark, root, ["ts", "ip", "nbytes"]), grain)
 
 
 def clients_over_threshold(spark: SparkSession, root: str, threshold: int = 3) -> DataFrame:
-    return traffic.clients_over_threshold(inputs.combined(spark, root), threshold)
+    return traffic.clients_over_threshold(inputs.combined(spark, root, ["ts", "ip"]), threshold)
 
 
 def client_rates(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
-    return traffic.client_rates(inputs.requests(spark, root), seconds)
+    return traffic.client_rates(inputs.requests(spark, root, ["ts", "ip"]), seconds)
 
 
 def rate_limit_report(spark: SparkSession, root: str, threshold: int = 3) -> DataFrame:
     """The daily rate-limit job: client-minutes over the threshold with burst and average rates."""
-    return traffic.rate_limit_report(inputs.requests(spark, root), threshold)
+    return traffic.rate_limit_report(inputs.requests(spark, root, ["ts", "ip"]), threshold)
 
 
 def traffic_by_period(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
-    return traffic.traffic_by_period(inputs.combined(spark, root), grain)
+    return traffic.traffic_by_period(inputs.combined(spark, root, ["ts", "nbytes"]), grain)
 
 
 def daily_hits(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.daily_hits(inputs.combined(spark, root))
+    return traffic.daily_hits(inputs.combined(spark, root, ["ts"]))
 
 
 def minute_health(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.minute_health(inputs.requests(spark, root))
+    return traffic.minute_health(inputs.requests(spark, root, ["ts", "status", "path"]))
 
 
 def bandwidth_by_client(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.bandwidth_by_client(inputs.combined(spark, root))
+    return traffic.bandwidth_by_client(inputs.combined(spark, root, ["ip", "nbytes"]))
 
 
 def client_activity(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
-    return traffic.client_activity(inputs.combined(spark, root), grain)
+    return traffic.client_activity(inputs.combined(spark, root, ["ts", "ip", "status", "nbytes"]), grain)
 
 
 def referer_activity(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
-    return traffic.referer_activity(inputs.combined(spark, root), grain)
+    return traffic.referer_activity(inputs.combined(spark, root, ["ts", "referer", "status", "nbytes"]), grain)
 
 
 def referer_daily_bandwidth(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.referer_daily_bandwidth(inputs.combined(spark, root))
+    return traffic.referer_daily_bandwidth(inputs.combined(spark, root, ["ts", "referer", "nbytes"]))
 
 
 def agent_counts(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.agent_counts(inputs.requests(spark, root))
+    return traffic.agent_counts(inputs.requests(spark, root, ["user_agent"]))
 
 
 def distinct_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.distinct_clients_per_day(inputs.requests(spark, root))
+    return traffic.distinct_clients_per_day(inputs.requests(spark, root, ["ts", "ip"]))
 
 
 def daily_usage_dumps(spark: SparkSession, root: str) -> DataFrame:
@@ -150,12 +146,12 @@ def top_share_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visits(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
-    return traffic.visits(inputs.requests(spark, root), gap_seconds)
+    return traffic.visits(inputs.requests(spark, root, ["ts", "ip"]), gap_seconds)
 
 
 def search_terms(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.search_terms(inputs.requests(spark, root))
+    return traffic.search_terms(inputs.requests(spark, root, ["referer"]))
 
 
 def referer_403_share(spark: SparkSession, root: str) -> DataFrame:
-    return _referer_403_share(inputs.requests(spark, root))
+    return _referer_403_share(inputs.requests(spark, root, ["referer", "status"]))

@@ -14,14 +14,14 @@ def access_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "access_lines")
 
 
-def requests(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted requests of the strict grammar, each (fragment, line_no) once."""
-    return accepted_requests(access_lines(spark, root))
+def requests(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Accepted requests of the strict grammar, each (fragment, line_no) once, with ``columns`` (default all)."""
+    return accepted_requests(access_lines(spark, root), columns)
 
 
-def combined(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the lenient combined-log parse, each (fragment, line_no) once."""
-    return parse_combined_log(access_lines(spark, root))
+def combined(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Rows of the lenient combined-log parse, each (fragment, line_no) once, with ``columns`` (default all)."""
+    return parse_combined_log(access_lines(spark, root), columns)
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:

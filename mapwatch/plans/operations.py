@@ -116,15 +116,15 @@ def cache_hit_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wms_replay_requests(spark: SparkSession, root: str) -> DataFrame:
-    return loadtest.wms_replay_requests(inputs.requests(spark, root))
+    return loadtest.wms_replay_requests(inputs.requests(spark, root, ["path", "status"]))
 
 
 def wms_replay_wgs84(spark: SparkSession, root: str) -> DataFrame:
-    return loadtest.wms_replay_wgs84(inputs.requests(spark, root))
+    return loadtest.wms_replay_wgs84(inputs.requests(spark, root, ["path", "status"]))
 
 
 def export_replay_requests(spark: SparkSession, root: str) -> DataFrame:
-    return loadtest.export_replay_requests(inputs.requests(spark, root))
+    return loadtest.export_replay_requests(inputs.requests(spark, root, ["path", "status"]))
 
 
 def wms_layers(spark: SparkSession, root: str) -> DataFrame:

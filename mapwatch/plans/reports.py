@@ -1,4 +1,10 @@
-"""The daily report's jobs, each reading the rollups it needs."""
+"""The daily report's jobs, each reading the rollups it needs.
+
+Reports read rollups several times (the latest day, day totals, top keys, then the rows
+themselves). Each job therefore materializes the rollups it computes once, with a
+reliable checkpoint in the shared checkpoint folder, exactly as the stored rollups would
+be read back; every later pass scans that copy instead of re-parsing the log.
+"""
 
 from __future__ import annotations
 
@@ -9,88 +15,97 @@ from pyspark.sql import functions as F
 
 from mapwatch.operators import reports
 from mapwatch.plans import inputs
+from mapwatch.session import cut_lineage
+
+
+def _rollups(spark: SparkSession, root: str) -> DataFrame:
+    return cut_lineage(inputs.rollups(spark, root))
+
+
+def _rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return cut_lineage(inputs.rollup(spark, root, name))
 
 
 def ingest_rollups(spark: SparkSession, root: str) -> DataFrame:
     """All six rollups of the whole access log as one long table, computed in one batch."""
-    return inputs.rollups(spark, root)
+    return _rollups(spark, root)
 
 
 def share_table(spark: SparkSession, root: str, dimension: str = "referer") -> DataFrame:
-    return reports.share_table(inputs.rollup(spark, root, dimension), dimension)
+    return reports.share_table(_rollup(spark, root, dimension), dimension)
 
 
 def share_tables(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day share tables of referers, agents and clients, stacked."""
-    rolls = inputs.rollups(spark, root)
+    rolls = _rollups(spark, root)
     parts = [reports.share_table(rolls, d) for d in ("referer", "agent", "client")]
     return reduce(DataFrame.unionByName, parts)
 
 
 def top_keys(spark: SparkSession, root: str) -> DataFrame:
     """Top seven referers and agents by valid hits on the latest day."""
-    rolls = inputs.rollups(spark, root)
+    rolls = _rollups(spark, root)
     return reports.top_keys(rolls, "referer").unionByName(reports.top_keys(rolls, "agent"))
 
 
 def top_clients(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_clients(inputs.rollup(spark, root, "client"))
+    return reports.top_clients(_rollup(spark, root, "client"))
 
 
 def top_key_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly history of the top referers, agents and clients."""
-    rolls = inputs.rollups(spark, root)
+    rolls = _rollups(spark, root)
     parts = [reports.top_key_series(rolls, d) for d in ("referer", "agent", "client")]
     return reduce(DataFrame.unionByName, parts)
 
 
 def top_with_others(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_with_others(inputs.rollup(spark, root, "referer"))
+    return reports.top_with_others(_rollup(spark, root, "referer"))
 
 
 def referer_byte_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.referer_byte_share(inputs.rollup(spark, root, "referer"))
+    return reports.referer_byte_share(_rollup(spark, root, "referer"))
 
 
 def pivot_by_peak(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pivot_by_peak(inputs.rollup(spark, root, "referer"), "referer")
+    return reports.pivot_by_peak(_rollup(spark, root, "referer"), "referer")
 
 
 def folder_service_series(spark: SparkSession, root: str) -> DataFrame:
-    return reports.folder_service_series(inputs.rollup(spark, root, "service"))
+    return reports.folder_service_series(_rollup(spark, root, "service"))
 
 
 def summary_with_map_draws(spark: SparkSession, root: str) -> DataFrame:
-    return reports.summary_with_map_draws(inputs.rollups(spark, root))
+    return reports.summary_with_map_draws(_rollups(spark, root))
 
 
 def daily_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_throughput(inputs.rollups(spark, root))
+    return reports.daily_throughput(_rollups(spark, root))
 
 
 def daily_bandwidth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_bandwidth(inputs.rollup(spark, root, "summary"))
+    return reports.daily_bandwidth(_rollup(spark, root, "summary"))
 
 
 def rolling_rates(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rolling_rates(inputs.rollup(spark, root, "minute"))
+    return reports.rolling_rates(_rollup(spark, root, "minute"))
 
 
 def peak_burst(spark: SparkSession, root: str) -> DataFrame:
-    return reports.peak_burst(reports.rolling_rates(inputs.rollup(spark, root, "minute")))
+    return reports.peak_burst(reports.rolling_rates(_rollup(spark, root, "minute")))
 
 
 def pad_to_minutes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pad_to_minutes(inputs.rollups(spark, root))
+    return reports.pad_to_minutes(_rollups(spark, root))
 
 
 def agent_family_rate(spark: SparkSession, root: str, prefix: str = "GeoEvent") -> DataFrame:
-    return reports.agent_family_rate(inputs.rollup(spark, root, "agent"), prefix)
+    return reports.agent_family_rate(_rollup(spark, root, "agent"), prefix)
 
 
 def dimension_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly series of every dimension by name, stacked."""
-    rolls = inputs.rollups(spark, root)
+    rolls = _rollups(spark, root)
     parts = [reports.dimension_series(rolls, d) for d in reports.DIMENSIONS]
     return reduce(DataFrame.unionByName, parts)
 
@@ -98,10 +113,10 @@ def dimension_series(spark: SparkSession, root: str) -> DataFrame:
 def daily_traffic_report(spark: SparkSession, root: str) -> DataFrame:
     """Every table behind the daily page, as one long table of (table, key, time, metric, value).
 
-    The rollups are computed once and persisted, then each report table is derived from
-    them and unpivoted to a common shape.
+    The rollups are computed and materialized once, then each report table is derived
+    from them and unpivoted to a common shape.
     """
-    rolls = inputs.rollups(spark, root).persist()
+    rolls = _rollups(spark, root)
     out = []
 
     def add(name: str, df: DataFrame, key: F.Column | None, time: F.Column | None, metrics: list[str]) -> None:

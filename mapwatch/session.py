@@ -64,5 +64,9 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
-    storage_root(df.sparkSession)
+    spark = df.sparkSession
+    root = storage_root(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(root, "checkpoints"))
     return df.checkpoint(eager=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapwatch.functions.status import request_error
-from mapwatch.functions.text import decode_utf8, regex_groups
+from mapwatch.functions.text import decode_utf8, with_regex_groups
 
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
@@ -51,23 +51,23 @@ def read_access_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
-def distinct_lines(rows: DataFrame) -> DataFrame:
+def distinct_lines(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each ``(fragment, line_no)`` once: a re-delivered fragment adds nothing.
 
-    Copies are identical, so any one is kept. Callers parse and project first, so the
-    shuffle that finds copies carries only the typed columns a query reads, not raw text.
+    Rows with equal ``(fragment, line_no)`` are identical copies, so ``distinct`` over the
+    key and the wanted columns removes exactly the copies. It plans as a hash aggregate
+    (map-side combined), and because callers parse and project first, the shuffle that
+    finds copies carries only the typed columns a query reads, never raw text.
     """
-    return rows.dropDuplicates(["fragment", "line_no"])
+    if columns is not None:
+        keep = ["fragment", "line_no"] + [c for c in columns if c not in ("fragment", "line_no")]
+        rows = rows.select(*keep)
+    return rows.distinct()
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Strict parse of access lines into requests and rejects (``accepted`` false).
-
-    Accepted rows carry the typed request; rejects carry only ``raw_text``.
-    Accepted plus rejected rows equal the distinct ``(fragment, line_no)`` pairs.
-    """
+def _parse_strict(lines: DataFrame) -> DataFrame:
     staged = lines.select("fragment", "line_no", decode_utf8(F.col("line")).alias("_text"))
-    staged = staged.withColumn("_g", regex_groups(F.col("_text"), STRICT_PATTERN, 8, anchored=True))
+    staged = with_regex_groups(staged, "_g", F.col("_text"), STRICT_PATTERN, 8, anchored=True)
     ts = F.try_to_timestamp(F.col("_g")[1], F.lit(LOG_TIME_FORMAT))
     status = F.col("_g")[4].try_cast("int")
     nbytes = F.col("_g")[5].try_cast("bigint")
@@ -93,20 +93,33 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         keep(request_error(status)).alias("errors"),
         F.when(~F.col("accepted"), F.col("_text")).alias("raw_text"),
     )
-    return distinct_lines(parsed)
+    return parsed
+
+
+REQUEST_COLUMNS = ["ts", "ip", "method", "path", "status", "nbytes", "referer", "user_agent", "errors"]
+
+
+def parse_access_log(lines: DataFrame) -> DataFrame:
+    """Strict parse of access lines into requests and rejects (``accepted`` false).
+
+    Accepted rows carry the typed request; rejects carry only ``raw_text``.
+    Accepted plus rejected rows equal the distinct ``(fragment, line_no)`` pairs.
+    """
+    return distinct_lines(_parse_strict(lines))
 
 
-def accepted_requests(lines: DataFrame) -> DataFrame:
-    """Only the accepted requests of :func:`parse_access_log`."""
-    return parse_access_log(lines).filter("accepted").drop("accepted", "raw_text")
+def accepted_requests(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The accepted requests of :func:`parse_access_log`, with ``columns`` (default all) besides the key."""
+    parsed = _parse_strict(lines).filter("accepted")
+    return distinct_lines(parsed, columns or REQUEST_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Only the lines the strict grammar rejects."""
-    return parse_access_log(lines).filter(~F.col("accepted")).select("fragment", "line_no", "raw_text")
+    return distinct_lines(_parse_strict(lines).filter(~F.col("accepted")), ["raw_text"])
 
 
-def parse_combined_log(lines: DataFrame) -> DataFrame:
+def parse_combined_log(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Lenient parse by whitespace fields, as the awk tools read lines.
 
     Any method or protocol is kept; bytes that are ``-`` or not a number count as 0.
@@ -135,4 +148,4 @@ def parse_combined_log(lines: DataFrame) -> DataFrame:
         F.regexp_replace(field(12), '^"', "").alias("agent_word"),
         F.size(f).alias("_n"),
     )
-    return distinct_lines(out.filter((F.col("_n") >= 10) & F.col("ts").isNotNull()).drop("_n"))
+    return distinct_lines(out.filter((F.col("_n") >= 10) & F.col("ts").isNotNull()).drop("_n"), columns)
