@@ -155,3 +155,152 @@ def search_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def referer_403_share(spark: SparkSession, root: str) -> DataFrame:
     return _referer_403_share(inputs.requests(spark, root, ["referer", "status"]))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), one per query,
+# restating each query's definition independently of the DataFrame code above.
+SERVICE_SHARE_LATEST_DAY_SQL = f"""
+WITH {inputs.REQUESTS_SQL}, {inputs.CATALOG_SQL},
+tagged AS (
+    SELECT ts, nbytes, errors,
+           regexp_extract(path, '{inputs.SERVICE_PATTERN_SQL}', ['folder', 'service', 'service_type', 'exp', 'wms']) AS t
+    FROM requests
+),
+known AS (
+    SELECT CAST(ts AS DATE) AS day, t.service AS service, t.service_type AS service_type, errors, nbytes,
+           (t.exp <> '' OR t.wms <> '') AS draw
+    FROM tagged JOIN catalog c
+      ON c.folder = t.folder AND c.service = t.service AND c.service_type = t.service_type
+    WHERE t.folder <> ''
+),
+day_rows AS (SELECT * FROM known WHERE day = (SELECT max(day) FROM known)),
+totals AS (
+    SELECT count(*) AS h, sum(nbytes) AS b, count(*) FILTER (WHERE errors) AS e FROM day_rows
+)
+SELECT service, service_type,
+       count(*)::BIGINT AS hits,
+       count(*) * 100.0 / nullif(any_value(totals.h), 0) AS pct_hits,
+       sum(nbytes) / 1073741824.0 AS gib,
+       sum(nbytes) * 100.0 / nullif(any_value(totals.b), 0) AS pct_bytes,
+       (count(*) FILTER (WHERE errors))::BIGINT AS errors,
+       count(*) FILTER (WHERE errors) * 100.0 / nullif(any_value(totals.h), 0) AS error_pct_of_hits,
+       count(*) FILTER (WHERE errors) * 100.0 / nullif(any_value(totals.e), 0) AS pct_errors,
+       count(*) FILTER (WHERE draw) * 100.0 / count(*) AS mapdraw_pct
+FROM day_rows, totals
+GROUP BY service, service_type
+"""
+
+TOP_CLIENT_BY_HITS_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+counts AS (SELECT date_trunc('hour', ts) AS period, ip, count(*)::BIGINT AS hits FROM requests GROUP BY ALL)
+SELECT period, ip, hits FROM counts
+QUALIFY row_number() OVER (PARTITION BY period ORDER BY hits DESC, ip) = 1
+"""
+
+TOP_CLIENT_BY_BYTES_SQL = f"""
+WITH {inputs.COMBINED_SQL},
+sums AS (
+    SELECT date_trunc('hour', ts) AS period, ip, count(*)::BIGINT AS hits, sum(nbytes)::BIGINT AS nbytes
+    FROM combined GROUP BY ALL
+),
+ranked AS (
+    SELECT *, sum(nbytes) OVER (PARTITION BY period) AS total,
+           row_number() OVER (PARTITION BY period ORDER BY nbytes DESC, ip) AS rn
+    FROM sums
+)
+SELECT period, ip, hits, nbytes, nbytes / 1048576.0 AS mib FROM ranked WHERE rn = 1 AND total > 0
+"""
+
+CLIENTS_OVER_THRESHOLD_SQL = f"""
+WITH {inputs.COMBINED_SQL}
+SELECT date_trunc('minute', ts) AS minute, ip, count(*)::BIGINT AS hits
+FROM combined GROUP BY ALL HAVING count(*) > 3
+"""
+
+CLIENT_RATES_SQL = f"""
+WITH {inputs.REQUESTS_SQL}
+SELECT to_timestamp(epoch(ts)::BIGINT - (epoch(ts)::BIGINT % 5))::TIMESTAMP AS window_start, ip,
+       count(*)::BIGINT AS hits, count(*) / 5.0 AS rate
+FROM requests GROUP BY ALL
+"""
+
+RATE_LIMIT_REPORT_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+w5 AS (
+    SELECT ip, epoch(ts)::BIGINT - (epoch(ts)::BIGINT % 5) AS s5, count(*) AS n FROM requests GROUP BY ALL
+),
+minutes AS (
+    SELECT ip, s5 - (s5 % 60) AS m, sum(n) AS hits, max(n) AS peak5 FROM w5 GROUP BY ALL
+),
+w120 AS (SELECT ip, m - (m % 120) AS b, sum(hits) AS n120 FROM minutes GROUP BY ALL)
+SELECT to_timestamp(minutes.m)::TIMESTAMP AS minute, minutes.ip, minutes.hits::BIGINT AS hits,
+       minutes.peak5 / 5.0 AS peak_burst_rate, w120.n120 / 120.0 AS avg_rate_120s
+FROM minutes JOIN w120 ON w120.ip = minutes.ip AND w120.b = minutes.m - (minutes.m % 120)
+WHERE minutes.hits > 3
+"""
+
+TRAFFIC_BY_PERIOD_SQL = f"""
+WITH {inputs.COMBINED_SQL}
+SELECT 'day' AS grain, date_trunc('day', ts) AS period, epoch(date_trunc('day', ts))::BIGINT AS epoch,
+       count(*)::BIGINT AS hits, sum(nbytes)::BIGINT AS nbytes, sum(nbytes) / 1073741824.0 AS scaled,
+       count(*) / 86400.0 AS hits_per_second
+FROM combined GROUP BY ALL
+"""
+
+DAILY_HITS_SQL = f"""
+WITH {inputs.COMBINED_SQL}
+SELECT CAST(ts AS DATE) AS day, count(*)::BIGINT AS hits, count(*) / 86400.0 AS hits_per_second
+FROM combined GROUP BY ALL
+"""
+
+MINUTE_HEALTH_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+r AS (SELECT ts, status, lower(split_part(path, '?', 1)) AS route FROM requests)
+SELECT date_trunc('minute', ts) AS minute, count(*)::BIGINT AS hits,
+       (count(*) FILTER (WHERE status <= 400))::BIGINT AS ok,
+       (count(*) FILTER (WHERE status >= 400))::BIGINT AS errors_4xx,
+       (count(*) FILTER (WHERE status >= 500))::BIGINT AS errors_5xx,
+       (count(*) FILTER (WHERE contains(route, 'layerinfo')))::BIGINT AS layerinfo,
+       (count(*) FILTER (WHERE contains(route, 'pointforecast') AND NOT contains(route, 'layerinfo')))::BIGINT AS pointforecast
+FROM r GROUP BY ALL
+"""
+
+BANDWIDTH_BY_CLIENT_SQL = f"""
+WITH {inputs.COMBINED_SQL}
+SELECT ip, sum(nbytes)::BIGINT AS nbytes, sum(nbytes) / 1073741824.0 AS gib FROM combined GROUP BY ALL
+"""
+
+CLIENT_ACTIVITY_SQL = f"""
+WITH {inputs.COMBINED_SQL},
+r AS (SELECT *, coalesce(NOT (status BETWEEN 1 AND 299), true) AS err FROM combined)
+SELECT date_trunc('day', ts) AS period, ip, count(*)::BIGINT AS hits,
+       (count(*) FILTER (WHERE err))::BIGINT AS errors,
+       sum(CASE WHEN err THEN 0 ELSE nbytes END)::BIGINT AS nbytes
+FROM r GROUP BY ALL
+"""
+
+AGENT_COUNTS_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+c AS (SELECT user_agent, count(*)::BIGINT AS hits FROM requests GROUP BY ALL)
+SELECT user_agent, hits, (row_number() OVER (ORDER BY hits DESC, user_agent))::INTEGER AS rank FROM c
+"""
+
+SERVICE_CATALOG_SQL = f"""
+WITH {inputs.CATALOG_SQL}
+SELECT folder, service, service_type FROM catalog
+"""
+
+UNKNOWN_SERVICE_REQUESTS_SQL = f"""
+WITH {inputs.REQUESTS_SQL}, {inputs.CATALOG_SQL},
+tagged AS (
+    SELECT date_trunc('hour', ts) AS hour,
+           regexp_extract(path, '{inputs.SERVICE_PATTERN_SQL}', ['folder', 'service', 'service_type']) AS t
+    FROM requests
+)
+SELECT hour, t.folder AS folder, t.service AS service, t.service_type AS service_type, count(*)::BIGINT AS hits
+FROM tagged
+WHERE t.folder <> '' AND NOT EXISTS (
+    SELECT 1 FROM catalog c WHERE c.folder = t.folder AND c.service = t.service AND c.service_type = t.service_type
+)
+GROUP BY ALL
+"""
