@@ -192,3 +192,116 @@ def refresh_records(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_records(spark: SparkSession, root: str) -> DataFrame:
     return metadata.audit_records(*_docs(spark, root))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), one per query.
+_MESSAGES_SQL = """
+_pages AS (
+    SELECT * FROM log_pages
+    QUALIFY row_number() OVER (PARTITION BY server_id, query_start_ms, page_no ORDER BY fetched_at) = 1
+),
+messages AS (
+    SELECT server_id, query_start_ms, page_no, CAST(i AS INTEGER) AS pos,
+           make_timestamp(log_messages[i].time * 1000) AS time, log_messages[i].type AS level,
+           log_messages[i].machine AS machine, CAST(log_messages[i].code AS INTEGER) AS code,
+           log_messages[i].source AS source, log_messages[i].elapsed AS elapsed, log_messages[i].message AS message
+    FROM _pages, range(1, len(log_messages) + 1) AS r(i)
+)"""
+
+SERVER_LOG_MESSAGES_SQL = f"""
+WITH {_MESSAGES_SQL}
+SELECT * FROM messages
+"""
+
+ERRORS_BY_MACHINE_CODE_SQL = f"""
+WITH {_MESSAGES_SQL}
+SELECT machine, code, grouping(code) = 0 AS code_level, count(*)::BIGINT AS messages
+FROM messages WHERE elapsed IS NOT NULL
+GROUP BY GROUPING SETS ((machine, code), (machine))
+"""
+
+ERRORS_BY_HOUR_SQL = f"""
+WITH {_MESSAGES_SQL}
+SELECT date_trunc('hour', time) AS hour, count(*)::BIGINT AS messages
+FROM messages WHERE code IS NOT NULL GROUP BY ALL
+"""
+
+TOP_ERROR_SOURCES_SQL = f"""
+WITH {_MESSAGES_SQL},
+c AS (SELECT source, count(*)::BIGINT AS errors FROM messages WHERE code IS NOT NULL GROUP BY ALL)
+SELECT source, errors, (row_number() OVER (ORDER BY errors DESC, source NULLS LAST))::INTEGER AS rank
+FROM c QUALIFY rank <= 10
+"""
+
+INSTANCE_SAMPLES_SQL = """
+SELECT sample_id, service_id, sampled_at, per_machine[1].machine AS machine, per_machine[1].busy AS busy,
+       per_machine[1].free AS free, per_machine[1].initializing AS initializing, per_machine[1].max AS max,
+       per_machine[1].notCreated AS not_created, per_machine[1].totalBusyTime AS total_busy_time,
+       per_machine[1].transactions AS transactions
+FROM stat_payloads
+WHERE coalesce(status, '') <> 'error' AND len(per_machine) >= 1 AND per_machine[1] IS NOT NULL
+  AND coalesce(per_machine[1].isStatisticsAvailable, false)
+"""
+
+FLEET_SERVICES_FOR_SPAN_SQL = """
+SELECT DISTINCT s.folder, s.service
+FROM fleet_services s JOIN fleet_hosts h USING (server_id)
+WHERE regexp_matches(h.hostname, '^gisapp') AND s.priority <= 1
+"""
+
+LOADTEST_RESULTS_SQL = """
+WITH rows AS (
+    SELECT run_id, result_path, line_no, string_split(line, ',') AS f FROM loadtest_samples WHERE line_no > 1
+)
+SELECT run_id, result_path, line_no,
+       TRY_CAST(regexp_extract(result_path, 'level_([0-9]+)', 1) AS INTEGER) AS run_level,
+       nullif(regexp_extract(result_path, 'level_[0-9]+/([^/]+)', 1), '') AS service,
+       CASE WHEN TRY_CAST(f[1] AS BIGINT) >= 0 AND TRY_CAST(f[1] AS BIGINT) < 4102444800000
+            THEN make_timestamp(TRY_CAST(f[1] AS BIGINT) * 1000) END AS time,
+       coalesce(TRY_CAST(f[2] AS BIGINT), -1) AS elapsed,
+       f[3] AS label,
+       coalesce(TRY_CAST(f[4] AS INTEGER), -1) AS response_code,
+       f[6] AS thread_name,
+       f[7] = 'bin' AS is_image,
+       lower(f[8]) = 'true' AS success,
+       coalesce(TRY_CAST(f[9] AS BIGINT), -1) AS bytes,
+       coalesce(TRY_CAST(f[10] AS INTEGER), -1) AS grp_threads,
+       coalesce(TRY_CAST(f[11] AS INTEGER), -1) AS all_threads,
+       coalesce(TRY_CAST(f[12] AS BIGINT), -1) AS latency
+FROM rows WHERE len(f) = 12
+"""
+
+RESOLVE_SRS_SQL = """
+WITH sr AS (
+    SELECT doc_id,
+           TRY_CAST(json_extract_string(rest_json, '$.spatialReference.latestWkid') AS BIGINT) AS latest,
+           TRY_CAST(json_extract_string(rest_json, '$.spatialReference.wkid') AS BIGINT) AS wkid,
+           json_extract_string(rest_json, '$.spatialReference.wkt') AS wkt
+    FROM service_docs
+),
+named AS (
+    SELECT *, coalesce(nullif(regexp_extract(wkt, '^\\s*[A-Z]+\\["([^"]*)"', 1), ''), trim(wkt)) AS wkt_name FROM sr
+),
+coded AS (
+    SELECT doc_id, CAST(coalesce(latest, wkid, CASE wkt_name
+        WHEN 'NAD_1983_StatePlane_Michigan_South_FIPS_2113_IntlFeet' THEN 2253
+        WHEN 'WGS_1984_Web_Mercator_Auxiliary_Sphere' THEN 3857
+        WHEN 'Spherical_Mercator' THEN 3857
+        WHEN 'World_Eckert_IV' THEN 54012
+        WHEN 'GCS_WGS_1984' THEN 4326 END) AS BIGINT) AS c
+    FROM named
+)
+SELECT doc_id, CAST(CASE WHEN c = 102100 THEN 3857 ELSE c END AS INTEGER) AS code,
+       CASE WHEN c IS NULL THEN 'unknown'
+            WHEN (CASE WHEN c = 102100 THEN 3857 ELSE c END) IN (3857, 4326, 4269, 4152, 4759, 2253, 26918, 54012, 102003)
+            THEN 'ok' ELSE 'unsupported' END AS status
+FROM coded
+"""
+
+MATCH_SERVICE_CONFIG_SQL = """
+SELECT d.doc_id, d.folder, d.service,
+       arg_min(c.entry_id, (CASE WHEN c.name = d.service THEN 0 ELSE 1 END, c.entry_id)) AS entry_id
+FROM service_docs d JOIN metadata_config c ON c.folder = d.folder AND contains(d.service, c.name)
+WHERE d.service_type IN ('MapServer', 'ImageServer')
+GROUP BY d.doc_id, d.folder, d.service
+"""

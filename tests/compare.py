@@ -26,7 +26,7 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
