@@ -295,3 +295,14 @@ def search_terms(requests: DataFrame, engines: Sequence[tuple[str, str]] = (("se
         .filter(F.col("phrase").isNotNull() & (F.col("phrase") != ""))
         .groupBy("phrase").agg(F.count(F.lit(1)).alias("hits"))
     )
+
+
+def write_usage_dumps(dumps: DataFrame, path: str) -> None:
+    """Store the daily dumps as one file set per dimension and day (``dimension=.../day=...``)."""
+    (
+        dumps.repartition("dimension", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dimension", "day")
+        .parquet(path)
+    )

@@ -148,14 +148,86 @@ def ingest_fragments(
     return batch
 
 
-def rewrite(spark: SparkSession, store: str, facts: DataFrame, ledger: DataFrame | None = None) -> str:
-    """Write ``facts`` (and the ledger) as a new version, then switch to it. Returns the version."""
+def rewrite(
+    spark: SparkSession, store: str, facts: DataFrame, ledger: DataFrame | None = None,
+    dimension: DataFrame | None = None,
+) -> str:
+    """Write ``facts`` (ledger and dimension carried over unless given) as a new version, then commit it.
+
+    Everything is materialized in the new folder before the commit marker is written, so
+    a failed rewrite leaves the live version as it was. Returns the new version.
+    """
     old = current_version(spark, store)
     new = _next_version(old)
     ledger = ledger if ledger is not None else read_ledger(spark, store)
+    if dimension is not None:
+        dimension.write.mode("overwrite").partitionBy("dimension").parquet(_part(spark, store, "dimension", new))
     facts = facts.withColumn("day", F.to_date("period")) if "day" not in facts.columns else facts
     _write(facts.select(*[f.name for f in FACT_SCHEMA.fields]).repartition("rollup", "day"),
            _part(spark, store, "facts", new), ["rollup", "day", "batch"])
     _write(ledger.select("fragment", "batch"), _part(spark, store, "ledger", new), ["batch"])
     _commit(spark, store, new)
     return new
+
+
+DIMENSION_SCHEMA = T.StructType([
+    T.StructField("dimension", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("id", T.LongType()),
+])
+
+
+def read_dimension(spark: SparkSession, store: str) -> DataFrame:
+    """The stored (dimension, key, id) table of the live version; empty when none is stored."""
+    path = _part(spark, store, "dimension")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], DIMENSION_SCHEMA)
+    return spark.read.schema(DIMENSION_SCHEMA).parquet(path)
+
+
+def update_dimension(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
+    """Give new (dimension, key) pairs ids after the stored ones and store the result in place of the old table.
+
+    Existing ids never change. The new table is written as a new version (facts and ledger
+    carried over), so readers of the old version are never disturbed.
+    """
+    from mapwatch.operators.maintenance import encode_dimension
+
+    dim = encode_dimension(keys, read_dimension(spark, store))
+    version = rewrite(spark, store, read_facts(spark, store), dimension=dim)
+    return spark.read.schema(DIMENSION_SCHEMA).parquet(_part(spark, store, "dimension", version))
+
+
+def retain(spark: SparkSession, store: str, as_of, days: int = 30) -> str:
+    """Apply retention to the live version: service days older than ``as_of - days`` go, and on a
+    Monday the client, referer and agent rollups and their dimensions are emptied.
+
+    Written as a new version: emptied day partitions simply do not exist in it.
+    """
+    from mapwatch.operators.maintenance import apply_retention
+
+    kept = apply_retention(read_facts(spark, store), as_of, days)
+    monday = spark.range(1).select((F.dayofweek(F.lit(as_of)) == 2).alias("m")).first().m
+    dim = read_dimension(spark, store)
+    if monday:
+        dim = dim.filter(~F.col("dimension").isin("client", "referer", "agent"))
+    return rewrite(spark, store, kept, dimension=dim)
+
+
+def rollback(spark: SparkSession, store: str, cutoff) -> DataFrame:
+    """Remove every stored row at or after ``cutoff``; returns rows removed and kept per rollup."""
+    from mapwatch.operators.maintenance import rollback_counts, rollback_to
+
+    facts = read_facts(spark, store)
+    counts = rollback_counts(facts, cutoff).collect()
+    rewrite(spark, store, rollback_to(facts, cutoff), dimension=read_dimension(spark, store))
+    return spark.createDataFrame(counts, "rollup string, removed bigint, kept bigint")
+
+
+def compact_store(spark: SparkSession, store: str) -> str:
+    """Collapse all committed batches into one batch by summing duplicate keys, as a new version."""
+    from mapwatch.operators.maintenance import compact
+
+    facts = compact(read_facts(spark, store).select(*ROLLUP_COLUMNS)).withColumn("batch", F.lit("compacted"))
+    ledger = read_ledger(spark, store).select("fragment").distinct().withColumn("batch", F.lit("compacted"))
+    return rewrite(spark, store, facts, ledger=ledger, dimension=read_dimension(spark, store))

@@ -40,6 +40,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")

@@ -22,7 +22,8 @@ from mapwatch.sources.access import accepted_requests, parse_access_log, parse_c
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    rows = [tuple(r) for r in df.select(*cols).collect()]
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_parsed_plus_rejected_equals_distinct_lines(spark, sf001):
