@@ -37,6 +37,16 @@ def regex_groups(text: Column, pattern: str, n_groups: int, anchored: bool = Fal
     return _groups_of(_rewritten_parts(text, pattern, n_groups, anchored), n_groups)
 
 
+def evaluated_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr`` through a one-element generator, so it is computed once per row.
+
+    Predicates on a generator's output are never pushed below it, so later filters read the
+    stored value instead of repeating an expensive expression (a regex, a split) in the
+    scan's filter.
+    """
+    return df.select("*", F.explode_outer(F.array(expr)).alias(name))
+
+
 def with_regex_groups(
     df: DataFrame, name: str, text: Column, pattern: str, n_groups: int, anchored: bool = False
 ) -> DataFrame:
@@ -48,8 +58,8 @@ def with_regex_groups(
     per row however many columns and predicates read the groups.
     """
     raw = f"_{name}_parts"
-    once = F.explode_outer(F.array(_rewritten_parts(text, pattern, n_groups, anchored)))
-    return df.select("*", once.alias(raw)).withColumn(name, _groups_of(F.col(raw), n_groups)).drop(raw)
+    staged = evaluated_once(df, raw, _rewritten_parts(text, pattern, n_groups, anchored))
+    return staged.withColumn(name, _groups_of(F.col(raw), n_groups)).drop(raw)
 
 
 def nullif_empty(c: Column) -> Column:

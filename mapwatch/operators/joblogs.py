@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapwatch.operators.common import running_aggregate
+from mapwatch.session import cut_lineage
 
 # The pandas functions below run in Python workers; pickling this module by value lets
 # executors run them without the package being installed on every machine.
@@ -139,5 +140,7 @@ def assign_lanes(runs: DataFrame) -> DataFrame:
     laned = islands.select("_island", "job", "start", "end").groupBy("_island").applyInPandas(
         _assign_lanes, "job string, start timestamp, end timestamp, lane int"
     )
+    # Materialized once, so taking the peak does not run the laning a second time.
+    laned = cut_lineage(laned)
     peak = laned.select(F.max("lane")).scalar()
     return laned.select("job", "start", "end", "lane", peak.cast("int").alias("peak_lanes"))

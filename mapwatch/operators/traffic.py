@@ -298,11 +298,13 @@ def search_terms(requests: DataFrame, engines: Sequence[tuple[str, str]] = (("se
 
 
 def write_usage_dumps(dumps: DataFrame, path: str) -> None:
-    """Store the daily dumps as one file set per dimension and day (``dimension=.../day=...``)."""
+    """Store the daily dumps as one file set per dimension and day (``dimension=.../day=...``).
+
+    ``path`` must be a new folder: existing files are never replaced.
+    """
     (
         dumps.repartition("dimension", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("dimension", "day")
         .parquet(path)
     )

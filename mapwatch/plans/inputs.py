@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mapwatch.operators.rollups import compute_rollups, single_rollup
-from mapwatch.session import read_table
+from mapwatch.session import read_table, spread_small_input
 from mapwatch.sources.access import accepted_requests, parse_combined_log
 from mapwatch.sources.catalog import service_catalog
 
 
 def access_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "access_lines")
+    """The raw log lines, spread over all cores when the table has fewer splits than cores."""
+    return spread_small_input(read_table(spark, root, "access_lines"))
 
 
 def requests(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

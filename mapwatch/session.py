@@ -25,6 +25,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than the cluster has cores over all cores.
+
+    A single Parquet row group or gzip file is one split, so its parsing would run in one
+    task. Large inputs already have many more splits than cores and are returned as they
+    are: a raw-data shuffle is only paid when the input is small enough to be cheap.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapwatch.functions.status import request_error
-from mapwatch.functions.text import decode_utf8, with_regex_groups
+from mapwatch.functions.text import decode_utf8, evaluated_once, with_regex_groups
 
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
@@ -126,7 +126,7 @@ def parse_combined_log(lines: DataFrame, columns: list[str] | None = None) -> Da
     Lines with fewer than 10 fields or an unreadable field-4 time are left out.
     """
     text = F.trim(decode_utf8(F.col("line")))
-    staged = lines.select("fragment", "line_no", F.split(text, " +").alias("f"))
+    staged = evaluated_once(lines.select("fragment", "line_no", "line"), "f", F.split(text, " +")).drop("line")
     f = F.col("f")
 
     def field(i: int) -> Column:

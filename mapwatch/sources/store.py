@@ -2,16 +2,19 @@
 
 Layout under a store folder (a shared folder on a cluster)::
 
-    v0000/facts/rollup=R/day=D/batch=B/   partial sums of batch B (one table per rollup)
-    v0000/ledger/batch=B/           fragments batch B ingested
-    v0000/rejects/batch=B/          lines the grammar rejected
-    v0000/unknown_services/batch=B/ hourly hits of services the catalog lacks
-
-A batch is committed once its ledger rows exist; its facts are written first, with
-dynamic partition overwrite, so a retried batch replaces its own rows and never adds
-twice. Reads sum the committed batches. Rewrites (retention, rollback, compaction) write
-a new version folder and then its ``_COMMITTED`` marker; the live version is the highest
-committed one (``v0000`` needs no marker). Earlier versions are left in place, untouched.
+    v0000/facts/rollup=R/day=D/batch=K/   partial sums of one batch attempt K (a table per rollup)
+    v0000/ledger/batch=K/           fragments the attempt ingested
+    v0000/rejects/batch=K/          lines the grammar rejected
+    v0000/unknown_services/batch=K/ hourly hits of services the catalog lacks
+    v0000/commits/K                 empty marker: attempt K is committed
+
+Every attempt of a batch writes under its own key ``K`` (batch id and attempt), only
+appending new files, and is committed by creating its marker, one atomic file, after all
+its rows are written. Reads and the ledger see committed attempts only, so a failed
+attempt is ignored and its retry never adds twice; nothing is ever deleted or
+overwritten. Rewrites (retention, rollback, compaction) write a new version folder and
+then its ``_COMMITTED`` marker; the live version is the highest committed one (``v0000``
+needs no marker). Earlier versions are left in place, untouched.
 """
 
 from __future__ import annotations
@@ -76,29 +79,49 @@ def _commit(spark: SparkSession, store: str, version: str) -> None:
     fs.create(p, True).close()
 
 
-def _next_version(version: str) -> str:
-    return f"v{int(version[1:]) + 1:04d}"
+def _fresh_version(spark: SparkSession, store: str, version: str) -> str:
+    """The first version number after ``version`` whose folder does not exist yet.
+
+    A rewrite that failed before its commit leaves a folder behind; it is skipped, never
+    reused or removed.
+    """
+    n = int(version[1:]) + 1
+    while _exists(spark, os.path.join(store, f"v{n:04d}")):
+        n += 1
+    return f"v{n:04d}"
 
 
 def _part(spark: SparkSession, store: str, name: str, version: str | None = None) -> str:
     return os.path.join(store, version or current_version(spark, store), name)
 
 
+def committed_batches(spark: SparkSession, store: str, version: str | None = None) -> list[str]:
+    """Keys of the committed batch attempts of a version (from their marker files)."""
+    path, fs = _fs_path(spark, _part(spark, store, "commits", version))
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isFile())
+
+
+def _committed(spark: SparkSession, df: DataFrame, keys: list[str]) -> DataFrame:
+    marks = spark.createDataFrame([(k,) for k in keys], "batch string")
+    return df.join(broadcast_if_small(marks), "batch", "left_semi")
+
+
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """Fragments of the committed batch attempts."""
     path = _part(spark, store, "ledger")
     if not _exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return _committed(spark, spark.read.schema(LEDGER_SCHEMA).parquet(path), committed_batches(spark, store))
 
 
 def read_facts(spark: SparkSession, store: str) -> DataFrame:
-    """Stored partial sums of the committed batches."""
+    """Stored partial sums of the committed batch attempts."""
     path = _part(spark, store, "facts")
     if not _exists(spark, path):
         return spark.createDataFrame([], FACT_SCHEMA)
-    facts = spark.read.schema(FACT_SCHEMA).parquet(path)
-    committed = read_ledger(spark, store).select("batch").distinct()
-    return facts.join(broadcast_if_small(committed), "batch", "left_semi")
+    return _committed(spark, spark.read.schema(FACT_SCHEMA).parquet(path), committed_batches(spark, store))
 
 
 def read_rollups(spark: SparkSession, store: str) -> DataFrame:
@@ -107,12 +130,13 @@ def read_rollups(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    """Append new files only; partition values include the attempt key, so nothing is replaced."""
+    df.write.mode("append").partitionBy(*partitions).parquet(path)
+
+
+def _mark(spark: SparkSession, store: str, version: str, key: str) -> None:
+    p, fs = _fs_path(spark, os.path.join(store, version, "commits", key))
+    fs.create(p, True).close()
 
 
 def ingest_fragments(
@@ -121,10 +145,11 @@ def ingest_fragments(
     """Add the fragments of ``lines`` not yet in the ledger to the store, as one batch.
 
     Fragments already ingested are skipped whole, so repeating input changes nothing;
-    within the batch each (fragment, line_no) counts once. Returns the batch id; pass the
-    same id to retry a batch that failed before its ledger rows were written.
+    within the batch each (fragment, line_no) counts once. Returns the attempt key. A
+    failed attempt stays uncommitted and is ignored; running the batch again ingests
+    exactly the fragments that are not yet committed.
     """
-    batch = batch_id or uuid.uuid4().hex
+    batch = f"{batch_id or uuid.uuid4().hex}.{uuid.uuid4().hex[:12]}"
     version = current_version(spark, store)
     done = read_ledger(spark, store).select("fragment")
     new_lines = lines.join(broadcast_if_small(done), "fragment", "left_anti")
@@ -142,6 +167,7 @@ def ingest_fragments(
         _write(unknown, _part(spark, store, "unknown_services", version), ["batch"])
         ledger = parsed.select("fragment").distinct().withColumn("batch", F.lit(batch))
         _write(ledger, _part(spark, store, "ledger", version), ["batch"])
+        _mark(spark, store, version, batch)
         aggregates.unpersist()
     finally:
         parsed.unpersist()
@@ -158,14 +184,16 @@ def rewrite(
     a failed rewrite leaves the live version as it was. Returns the new version.
     """
     old = current_version(spark, store)
-    new = _next_version(old)
+    new = _fresh_version(spark, store, old)
     ledger = ledger if ledger is not None else read_ledger(spark, store)
     if dimension is not None:
-        dimension.write.mode("overwrite").partitionBy("dimension").parquet(_part(spark, store, "dimension", new))
+        dimension.write.mode("append").partitionBy("dimension").parquet(_part(spark, store, "dimension", new))
     facts = facts.withColumn("day", F.to_date("period")) if "day" not in facts.columns else facts
     _write(facts.select(*[f.name for f in FACT_SCHEMA.fields]).repartition("rollup", "day"),
            _part(spark, store, "facts", new), ["rollup", "day", "batch"])
     _write(ledger.select("fragment", "batch"), _part(spark, store, "ledger", new), ["batch"])
+    for key in [r.batch for r in ledger.select("batch").distinct().collect()]:
+        _mark(spark, store, new, key)
     _commit(spark, store, new)
     return new
 
