@@ -27,13 +27,33 @@ def tag_requests(requests: DataFrame) -> DataFrame:
     return with_service_columns(requests, F.col("path"))
 
 
-def batch_aggregates(requests: DataFrame) -> DataFrame:
-    """One pass of partial sums for all rollups, before the catalog is applied.
+# The grouping columns of each rollup's grouping set.
+ROLLUP_SETS = {
+    "client": ["hour", "ip"],
+    "agent": ["hour", "user_agent"],
+    "referer": ["hour", "ref"],
+    "service": ["hour", "folder", "service", "service_type"],
+    "summary": ["hour"],
+    "minute": ["minute"],
+}
+
+
+def batch_aggregates(requests: DataFrame, names=ROLLUPS) -> DataFrame:
+    """One pass of partial sums for the named rollups (default all), before the catalog is applied.
 
     Service rows still carry the raw ``folder, service, service_type`` of the path so
-    that unknown services can be reported from the same aggregate.
+    that unknown services can be reported from the same aggregate. Only the expressions
+    the named rollups need are computed (the service regex, the referer split).
     """
-    tagged = with_referer_query_mode(tag_requests(requests), "referer", "ref").select(
+    names = [n for n in ROLLUPS if n in names]
+    rows = tag_requests(requests) if "service" in names else requests.withColumns(
+        {c: F.lit(None).cast("string") for c in ("folder", "service", "service_type")}
+        | {"export_draw": F.lit(False), "wms_draw": F.lit(False)}
+    )
+    rows = with_referer_query_mode(rows, "referer", "ref") if "referer" in names else rows.withColumn(
+        "ref", F.lit(None).cast("string")
+    )
+    tagged = rows.select(
         F.date_trunc("hour", "ts").alias("hour"),
         F.date_trunc("minute", "ts").alias("minute"),
         "ip",
@@ -42,15 +62,8 @@ def batch_aggregates(requests: DataFrame) -> DataFrame:
         "folder", "service", "service_type",
         "errors", "nbytes", "export_draw", "wms_draw",
     )
-    sets = [
-        ["hour", "ip"],
-        ["hour", "user_agent"],
-        ["hour", "ref"],
-        ["hour", "folder", "service", "service_type"],
-        ["hour"],
-        ["minute"],
-    ]
     cols = ["hour", "minute", "ip", "user_agent", "ref", "folder", "service", "service_type"]
+    sets = [ROLLUP_SETS[n] for n in names]
     agg = tagged.groupingSets(sets, *cols).agg(
         F.grouping_id(*cols).alias("gid"),
         F.count(F.lit(1)).alias("hits"),
@@ -59,18 +72,14 @@ def batch_aggregates(requests: DataFrame) -> DataFrame:
         F.count_if("export_draw").alias("export_mapdraws"),
         F.count_if("wms_draw").alias("wms_mapdraws"),
     )
+
     # grouping_id sets a bit for every column left out of the set (first column = highest bit).
     def gid(present: list[str]) -> int:
         return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in present)
 
-    rollup = (
-        F.when(F.col("gid") == gid(sets[0]), "client")
-        .when(F.col("gid") == gid(sets[1]), "agent")
-        .when(F.col("gid") == gid(sets[2]), "referer")
-        .when(F.col("gid") == gid(sets[3]), "service")
-        .when(F.col("gid") == gid(sets[4]), "summary")
-        .otherwise("minute")
-    )
+    rollup = F.lit(None).cast("string")
+    for name in reversed(names):
+        rollup = F.when(F.col("gid") == gid(ROLLUP_SETS[name]), F.lit(name)).otherwise(rollup)
     return agg.withColumn("rollup", rollup).drop("gid")
 
 
@@ -168,9 +177,15 @@ def finish_rollups(rows: DataFrame) -> DataFrame:
     return keyed.select(*ROLLUP_COLUMNS).unionByName(summary_rows).unionByName(minute_rows)
 
 
-def compute_rollups(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """All six rollups of a set of accepted requests, in one batch."""
-    return finish_rollups(stored_rows(batch_aggregates(requests), catalog))
+def compute_rollups(requests: DataFrame, catalog: DataFrame, names=ROLLUPS) -> DataFrame:
+    """The named rollups (default all six) of a set of accepted requests, in one pass.
+
+    Summary rows carry map draws from the service rows, so asking for the summary also
+    aggregates services; only the named rollups are returned.
+    """
+    needed = set(names) | ({"service"} if "summary" in names else set())
+    rows = finish_rollups(stored_rows(batch_aggregates(requests, needed), catalog))
+    return rows if set(names) >= set(ROLLUPS) else rows.filter(F.col("rollup").isin(*names))
 
 
 def rollup_rows(rollups: DataFrame, name: str) -> DataFrame:

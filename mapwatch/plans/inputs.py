@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapwatch.operators.rollups import compute_rollups, single_rollup
+from mapwatch.operators.rollups import ROLLUPS, compute_rollups, single_rollup
 from mapwatch.session import read_table, spread_small_input
 from mapwatch.sources.access import accepted_requests, parse_combined_log
 from mapwatch.sources.catalog import service_catalog
@@ -29,9 +29,9 @@ def catalog(spark: SparkSession, root: str) -> DataFrame:
     return service_catalog(read_table(spark, root, "service_listings"))
 
 
-def rollups(spark: SparkSession, root: str) -> DataFrame:
-    """All six rollups of the whole access log, computed in one batch."""
-    return compute_rollups(requests(spark, root), catalog(spark, root))
+def rollups(spark: SparkSession, root: str, names=ROLLUPS) -> DataFrame:
+    """The named rollups (default all six) of the whole access log, computed in one pass."""
+    return compute_rollups(requests(spark, root), catalog(spark, root), names)
 
 
 def rollup(spark: SparkSession, root: str, name: str) -> DataFrame:

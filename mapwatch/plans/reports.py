@@ -18,8 +18,11 @@ from mapwatch.plans import inputs
 from mapwatch.session import cut_lineage
 
 
-def _rollups(spark: SparkSession, root: str) -> DataFrame:
-    return cut_lineage(inputs.rollups(spark, root))
+KEYED = ("client", "referer", "agent")
+
+
+def _rollups(spark: SparkSession, root: str, names=inputs.ROLLUPS) -> DataFrame:
+    return cut_lineage(inputs.rollups(spark, root, names))
 
 
 def _rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,14 +40,14 @@ def share_table(spark: SparkSession, root: str, dimension: str = "referer") -> D
 
 def share_tables(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day share tables of referers, agents and clients, stacked."""
-    rolls = _rollups(spark, root)
+    rolls = _rollups(spark, root, KEYED)
     parts = [reports.share_table(rolls, d) for d in ("referer", "agent", "client")]
     return reduce(DataFrame.unionByName, parts)
 
 
 def top_keys(spark: SparkSession, root: str) -> DataFrame:
     """Top seven referers and agents by valid hits on the latest day."""
-    rolls = _rollups(spark, root)
+    rolls = _rollups(spark, root, ("referer", "agent"))
     return reports.top_keys(rolls, "referer").unionByName(reports.top_keys(rolls, "agent"))
 
 
@@ -54,7 +57,7 @@ def top_clients(spark: SparkSession, root: str) -> DataFrame:
 
 def top_key_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly history of the top referers, agents and clients."""
-    rolls = _rollups(spark, root)
+    rolls = _rollups(spark, root, KEYED)
     parts = [reports.top_key_series(rolls, d) for d in ("referer", "agent", "client")]
     return reduce(DataFrame.unionByName, parts)
 
@@ -76,11 +79,11 @@ def folder_service_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_with_map_draws(spark: SparkSession, root: str) -> DataFrame:
-    return reports.summary_with_map_draws(_rollups(spark, root))
+    return reports.summary_with_map_draws(_rollups(spark, root, ("summary", "service")))
 
 
 def daily_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_throughput(_rollups(spark, root))
+    return reports.daily_throughput(_rollups(spark, root, ("summary", "service")))
 
 
 def daily_bandwidth(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +99,7 @@ def peak_burst(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pad_to_minutes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pad_to_minutes(_rollups(spark, root))
+    return reports.pad_to_minutes(_rollups(spark, root, ("summary", "service")))
 
 
 def agent_family_rate(spark: SparkSession, root: str, prefix: str = "GeoEvent") -> DataFrame:
@@ -105,7 +108,7 @@ def agent_family_rate(spark: SparkSession, root: str, prefix: str = "GeoEvent")
 
 def dimension_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly series of every dimension by name, stacked."""
-    rolls = _rollups(spark, root)
+    rolls = _rollups(spark, root, reports.DIMENSIONS)
     parts = [reports.dimension_series(rolls, d) for d in reports.DIMENSIONS]
     return reduce(DataFrame.unionByName, parts)
 
