@@ -46,11 +46,22 @@ def _minute_of_day(ts: F.Column) -> F.Column:
     return (F.hour(ts) * 60 + F.minute(ts)).cast("int")
 
 
-def client_share_heatmap(cat_requests: DataFrame, catalog: DataFrame, client: str) -> DataFrame:
-    """Per minute of day and catalog service: the client's hits, all hits, share and 0-255 intensity."""
-    cells = cat_requests.groupBy(
-        _minute_of_day(F.col("ts")).alias("minute_of_day"), F.concat_ws("/", "folder", "service").alias("service")
-    ).agg(F.count_if(F.col("ip") == client).alias("client_hits"), F.count(F.lit(1)).alias("hits"))
+def client_cells(cat_requests: DataFrame) -> DataFrame:
+    """Requests per (minute of day, folder/service, client): the heat map's input, folded over days."""
+    return cat_requests.groupBy(
+        _minute_of_day(F.col("ts")).alias("minute_of_day"), F.concat_ws("/", "folder", "service").alias("service"), "ip"
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def client_share_heatmap(cat_requests: DataFrame, catalog: DataFrame, client, cells: DataFrame | None = None) -> DataFrame:
+    """Per minute of day and catalog service: the client's hits, all hits, share and 0-255 intensity.
+
+    ``cells`` may be given as :func:`client_cells` of the same requests, already computed.
+    """
+    per_ip = cells if cells is not None else client_cells(cat_requests)
+    cells = per_ip.groupBy("minute_of_day", "service").agg(
+        F.sum(F.when(F.col("ip") == client, F.col("n")).otherwise(0)).alias("client_hits"), F.sum("n").alias("hits")
+    )
     grid = _catalog_grid(catalog)
     joined = grid.join(cells, ["minute_of_day", "service"], "left")
     client_hits = F.coalesce(F.col("client_hits"), F.lit(0)).cast("bigint")

@@ -308,3 +308,15 @@ def write_usage_dumps(dumps: DataFrame, path: str) -> None:
         .partitionBy("dimension", "day")
         .parquet(path)
     )
+
+
+def status_classes_by_hour(requests: DataFrame) -> DataFrame:
+    """Hits per UTC hour and status class (1xx to 5xx, and 000 for dropped connections).
+
+    A compact health view of the whole site: one aggregate, at most six rows per hour.
+    """
+    status = F.col("status")
+    cls = F.when(status == 0, F.lit("000")).when(status.between(100, 599), F.concat(F.floor(status / 100).cast("string"), F.lit("xx"))).otherwise(F.lit("other"))
+    return requests.groupBy(F.date_trunc("hour", "ts").alias("hour"), cls.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("hits"), F.sum("nbytes").alias("nbytes")
+    )

@@ -153,6 +153,11 @@ def search_terms(spark: SparkSession, root: str) -> DataFrame:
     return traffic.search_terms(inputs.requests(spark, root, ["referer"]))
 
 
+def status_classes_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hits and bytes per hour and status class, for the site's health chart."""
+    return traffic.status_classes_by_hour(inputs.requests(spark, root, ["ts", "status", "nbytes"]))
+
+
 def referer_403_share(spark: SparkSession, root: str) -> DataFrame:
     return _referer_403_share(inputs.requests(spark, root, ["referer", "status"]))
 
@@ -304,3 +309,13 @@ WHERE t.folder <> '' AND NOT EXISTS (
 )
 GROUP BY ALL
 """
+
+STATUS_CLASSES_BY_HOUR_SQL = f"""
+WITH {inputs.REQUESTS_SQL}
+SELECT date_trunc('hour', ts) AS hour,
+       CASE WHEN status = 0 THEN '000'
+            WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx'
+            ELSE 'other' END AS status_class,
+       count(*)::BIGINT AS hits, sum(nbytes)::BIGINT AS nbytes
+FROM requests GROUP BY ALL
+"""
