@@ -114,17 +114,21 @@ def running_aggregate(
     name: str,
     exclusive: bool = False,
     bucket_rows: int = 1 << 16,
+    sequence: str | None = None,
 ) -> DataFrame:
     """Running ``max`` or ``sum`` of ``value`` over a global ``order``, without a single-task window.
 
     Rows are numbered (:func:`with_sequence`) and cut into buckets of ``bucket_rows``.
     Each bucket runs its own ordered window; a small per-bucket summary supplies the
-    aggregate of all earlier buckets. ``exclusive`` leaves the row itself out.
+    aggregate of all earlier buckets. ``exclusive`` leaves the row itself out. When the
+    rows already carry their 1-based position in ``order`` in column ``sequence``, it is
+    used instead of numbering them again.
     """
     if kind not in ("max", "sum"):
         raise ValueError("kind must be max or sum")
     agg = F.max if kind == "max" else F.sum
-    seq = with_sequence(df, order, "_seq").withColumn("_b", F.floor((F.col("_seq") - 1) / bucket_rows))
+    seq = with_sequence(df, order, "_seq") if sequence is None else df.withColumn("_seq", F.col(sequence))
+    seq = seq.withColumn("_b", F.floor((F.col("_seq") - 1) / bucket_rows))
     frame = Window.partitionBy("_b").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     local = seq.withColumn("_local", agg(value).over(frame))
     per_bucket = seq.groupBy("_b").agg(agg(value).alias("_bv"))

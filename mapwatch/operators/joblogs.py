@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapwatch.operators.common import running_aggregate
+from mapwatch.operators.common import running_aggregate, with_sequence
 from mapwatch.session import cut_lineage
 
 # The pandas functions below run in Python workers; pickling this module by value lets
@@ -132,11 +132,13 @@ def assign_lanes(runs: DataFrame) -> DataFrame:
     times is a distributed prefix scan, and each island is laned in its own task.
     """
     order = [F.col("start"), F.col("end"), F.col("job")]
-    scanned = running_aggregate(runs.select("job", "start", "end"), order, "end", "max", "_prev_end", exclusive=True)
+    # Number the runs once; both prefix scans below reuse the numbering.
+    numbered = with_sequence(runs.select("job", "start", "end"), order, "_n")
+    scanned = running_aggregate(numbered, order, "end", "max", "_prev_end", exclusive=True, sequence="_n")
     flagged = scanned.withColumn(
         "_new", (F.col("_prev_end").isNull() | (F.col("start") > F.col("_prev_end"))).cast("long")
     )
-    islands = running_aggregate(flagged, order, "_new", "sum", "_island", exclusive=False)
+    islands = running_aggregate(flagged, order, "_new", "sum", "_island", exclusive=False, sequence="_n")
     laned = islands.select("_island", "job", "start", "end").groupBy("_island").applyInPandas(
         _assign_lanes, "job string, start timestamp, end timestamp, lane int"
     )
