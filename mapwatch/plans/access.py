@@ -319,3 +319,33 @@ SELECT date_trunc('hour', ts) AS hour,
        count(*)::BIGINT AS hits, sum(nbytes)::BIGINT AS nbytes
 FROM requests GROUP BY ALL
 """
+
+CLASSIFY_STATUS_SQL = f"""
+WITH {inputs.REQUESTS_SQL}
+SELECT fragment, line_no, status, status BETWEEN 200 AND 399 AS success, NOT (status BETWEEN 200 AND 399) AS error
+FROM requests
+"""
+
+TAG_SERVICES_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+t AS (
+    SELECT fragment, line_no, regexp_matches(path, '{inputs.SERVICE_PATTERN_SQL}') AS m,
+           regexp_extract(path, '{inputs.SERVICE_PATTERN_SQL}', ['folder', 'service', 'service_type']) AS g
+    FROM requests
+)
+SELECT fragment, line_no,
+       CASE WHEN m THEN g.folder END AS folder,
+       CASE WHEN m THEN g.service END AS service,
+       CASE WHEN m THEN g.service_type END AS service_type
+FROM t
+"""
+
+FLAG_MAP_DRAWS_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+t AS (
+    SELECT fragment, line_no, regexp_matches(path, '{inputs.SERVICE_PATTERN_SQL}') AS m,
+           regexp_extract(path, '{inputs.SERVICE_PATTERN_SQL}', ['folder', 'service', 'service_type', 'exp', 'wms']) AS g
+    FROM requests
+)
+SELECT fragment, line_no, g.exp <> '' AS export_draw, g.wms <> '' AS wms_draw FROM t WHERE m
+"""

@@ -64,6 +64,7 @@ def assert_same_rows(spark_df, sql: str, root: str) -> None:
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows_of(got, list(got.columns)), rows_of(expected, list(got.columns))
     if g != e:
-        missing = [r for r in e if r not in set(g)][:5]
-        extra = [r for r in g if r not in set(e)][:5]
+        gs, es = set(g), set(e)
+        missing = [r for r in e if r not in gs][:5]
+        extra = [r for r in g if r not in es][:5]
         raise AssertionError(f"{len(g)} rows vs {len(e)} expected; missing {missing}; extra {extra}")
