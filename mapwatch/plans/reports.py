@@ -149,3 +149,48 @@ def daily_traffic_report(spark: SparkSession, root: str) -> DataFrame:
     add("mapdraws_per_minute", reports.pad_to_minutes(rolls), None, F.col("minute"), ["value"])
     add("geoevent_rate", reports.agent_family_rate(rolls), None, F.col("hour"), ["hits_per_second"])
     return reduce(DataFrame.unionByName, out)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_HOURLY_SUMMARY_SQL = f"""
+{inputs.REQUESTS_SQL}, {inputs.CATALOG_SQL},
+_tagged AS (
+    SELECT date_trunc('hour', ts) AS hour,
+           regexp_extract(path, '{inputs.SERVICE_PATTERN_SQL}', ['folder', 'service', 'service_type', 'exp', 'wms']) AS t
+    FROM requests
+),
+_draws AS (
+    SELECT hour, count(*) FILTER (WHERE t.exp <> '' OR t.wms <> '') AS mapdraws
+    FROM _tagged JOIN catalog c ON c.folder = t.folder AND c.service = t.service AND c.service_type = t.service_type
+    WHERE t.folder <> '' GROUP BY ALL
+),
+_hours AS (
+    SELECT unnest(range(min(date_trunc('hour', ts)), max(date_trunc('hour', ts)) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour
+    FROM requests
+),
+_totals AS (
+    SELECT date_trunc('hour', ts) AS hour, count(*) AS hits, count(*) FILTER (WHERE errors) AS errors, sum(nbytes) AS nbytes
+    FROM requests GROUP BY ALL
+),
+hourly AS (
+    SELECT h.hour, coalesce(t.hits, 0)::BIGINT AS hits, coalesce(t.errors, 0)::BIGINT AS errors,
+           coalesce(t.nbytes, 0)::BIGINT AS nbytes, coalesce(d.mapdraws, 0)::BIGINT AS mapdraws
+    FROM _hours h LEFT JOIN _totals t USING (hour) LEFT JOIN _draws d USING (hour)
+)"""
+
+SUMMARY_WITH_MAP_DRAWS_SQL = f"""
+WITH {_HOURLY_SUMMARY_SQL}
+SELECT hour, hits, errors, nbytes, mapdraws FROM hourly
+"""
+
+DAILY_THROUGHPUT_SQL = f"""
+WITH {_HOURLY_SUMMARY_SQL},
+days AS (
+    SELECT CAST(hour AS DATE) AS day, sum(hits)::BIGINT AS hits, sum(errors)::BIGINT AS errors,
+           sum(mapdraws)::BIGINT AS mapdraws
+    FROM hourly GROUP BY ALL
+)
+SELECT day, hits, errors, mapdraws, hits / 86400.0 AS hits_per_second, errors / 86400.0 AS errors_per_second,
+       mapdraws / 86400.0 AS mapdraws_per_second
+FROM days
+"""
