@@ -194,3 +194,19 @@ SELECT day, hits, errors, mapdraws, hits / 86400.0 AS hits_per_second, errors /
        mapdraws / 86400.0 AS mapdraws_per_second
 FROM days
 """
+
+DAILY_BANDWIDTH_SQL = f"""
+WITH {_HOURLY_SUMMARY_SQL},
+last24 AS (SELECT sum(nbytes) AS b FROM (SELECT nbytes FROM hourly ORDER BY hour DESC LIMIT 24))
+SELECT CAST(hour AS DATE) AS day, sum(nbytes)::BIGINT AS nbytes, sum(nbytes) / 1099511627776.0 AS tib,
+       any_value(last24.b) / 1073741824.0 AS last_24h_gib
+FROM hourly, last24 GROUP BY ALL
+"""
+
+AGENT_FAMILY_RATE_SQL = f"""
+WITH {inputs.REQUESTS_SQL}
+SELECT date_trunc('hour', ts) AS hour, count(*)::BIGINT AS hits, count(*) / 3600.0 AS hits_per_second
+FROM requests
+WHERE lower(substr(user_agent, 1, 8)) = 'geoevent'
+GROUP BY ALL
+"""
