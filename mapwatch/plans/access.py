@@ -349,3 +349,15 @@ t AS (
 )
 SELECT fragment, line_no, g.exp <> '' AS export_draw, g.wms <> '' AS wms_draw FROM t WHERE m
 """
+
+VISITS_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+marked AS (
+    SELECT ip, ts,
+           CASE WHEN lag(ts) OVER (PARTITION BY ip ORDER BY ts) IS NULL
+                  OR epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 1800 THEN 1 ELSE 0 END AS s
+    FROM requests
+),
+numbered AS (SELECT ip, ts, sum(s) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS v FROM marked)
+SELECT ip, min(ts) AS start, max(ts) AS "end", count(*)::BIGINT AS hits FROM numbered GROUP BY ip, v
+"""

@@ -305,3 +305,11 @@ FROM service_docs d JOIN metadata_config c ON c.folder = d.folder AND contains(d
 WHERE d.service_type IN ('MapServer', 'ImageServer')
 GROUP BY d.doc_id, d.folder, d.service
 """
+
+FILTER_SERVER_LOGS_SQL = f"""
+WITH {_MESSAGES_SQL},
+bounds AS (SELECT max(time) AS e FROM messages)
+SELECT server_id, query_start_ms, page_no, pos, time, level, machine, code, source, message
+FROM messages, bounds
+WHERE time BETWEEN bounds.e - INTERVAL 24 HOUR AND bounds.e AND level IN ('SEVERE', 'WARNING')
+"""

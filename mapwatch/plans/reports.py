@@ -210,3 +210,13 @@ FROM requests
 WHERE lower(substr(user_agent, 1, 8)) = 'geoevent'
 GROUP BY ALL
 """
+
+TOP_CLIENTS_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+day AS (SELECT ip, count(*)::BIGINT AS hits, sum(nbytes)::BIGINT AS nbytes FROM requests
+        WHERE CAST(ts AS DATE) = (SELECT max(CAST(ts AS DATE)) FROM requests) GROUP BY ip),
+h AS (SELECT ip FROM day ORDER BY hits DESC, ip LIMIT 5),
+b AS (SELECT ip FROM day ORDER BY nbytes DESC, ip LIMIT 5)
+SELECT ip, hits, nbytes, ip IN (SELECT ip FROM h) AS by_hits, ip IN (SELECT ip FROM b) AS by_bytes
+FROM day WHERE ip IN (SELECT ip FROM h) OR ip IN (SELECT ip FROM b)
+"""
