@@ -313,3 +313,31 @@ SELECT server_id, query_start_ms, page_no, pos, time, level, machine, code, sour
 FROM messages, bounds
 WHERE time BETWEEN bounds.e - INTERVAL 24 HOUR AND bounds.e AND level IN ('SEVERE', 'WARNING')
 """
+
+_INSTANCE_SERIES_SQL = f"""
+samples AS ({INSTANCE_SAMPLES_SQL}),
+series AS (
+    SELECT s.sample_id, s.sampled_at AS time, h.hostname, f.folder, f.service, f.service_type,
+           s.busy, s.free, s.max, s.transactions
+    FROM samples s JOIN fleet_services f USING (service_id) JOIN fleet_hosts h ON h.server_id = f.server_id
+    WHERE s.sampled_at > (SELECT max(sampled_at) FROM samples) - INTERVAL 168 HOUR
+      AND s.busy >= 0 AND s.free >= 0 AND s.not_created >= 0
+)"""
+
+INSTANCE_SERIES_SQL = f"""
+WITH {_INSTANCE_SERIES_SQL}
+SELECT * FROM series
+"""
+
+TRANSACTION_DELTAS_SQL = f"""
+WITH {_INSTANCE_SERIES_SQL},
+d AS (
+    SELECT sample_id, time, hostname, folder, service, service_type,
+           transactions - lag(transactions) OVER (
+               PARTITION BY hostname, folder, service, service_type ORDER BY time, sample_id) AS raw
+    FROM series
+)
+SELECT sample_id, time, hostname, service, CASE WHEN raw >= 0 THEN raw END AS delta,
+       max(CASE WHEN raw >= 0 THEN raw END) OVER (PARTITION BY folder, service, service_type) AS service_max_delta
+FROM d
+"""
