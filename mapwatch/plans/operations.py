@@ -341,3 +341,49 @@ SELECT sample_id, time, hostname, service, CASE WHEN raw >= 0 THEN raw END AS de
        max(CASE WHEN raw >= 0 THEN raw END) OVER (PARTITION BY folder, service, service_type) AS service_max_delta
 FROM d
 """
+
+_LOADTEST_REPORT_SQL = f"""
+results AS ({LOADTEST_RESULTS_SQL}),
+agg AS (
+    SELECT run_id, run_level, service, count(*)::BIGINT AS transactions,
+           (count(*) FILTER (WHERE success))::BIGINT AS successes,
+           (count(*) FILTER (WHERE is_image))::BIGINT AS images,
+           (count(*) FILTER (WHERE elapsed = -1 OR latency = -1 OR bytes = -1 OR response_code = -1
+                                OR grp_threads = -1 OR all_threads = -1))::BIGINT AS bad_values,
+           avg(elapsed) AS mean_elapsed, avg(latency) AS mean_latency, avg(bytes) AS mean_bytes
+    FROM results GROUP BY ALL
+),
+runs AS (SELECT DISTINCT run_id, plan_id FROM loadtest_samples),
+levels AS (
+    SELECT r.run_id, CAST(i - 1 AS INTEGER) AS run_level, p.intervals[i] AS minutes, p.testunits
+    FROM runs r JOIN loadtest_plans p USING (plan_id), range(1, len(p.intervals) + 1) AS t(i)
+),
+units AS (
+    SELECT run_id, run_level, minutes, unnest(testunits) AS u FROM levels
+),
+planned AS (
+    SELECT run_id, run_level, minutes, replace(u.service, '/', '_') AS service,
+           sum(u.num_threads[run_level + 1]) OVER (PARTITION BY run_id, run_level)::BIGINT AS threads
+    FROM units
+),
+report AS (
+    SELECT p.run_id, p.run_level, p.service, p.threads,
+           coalesce(a.transactions, 0)::BIGINT AS transactions, coalesce(a.successes, 0)::BIGINT AS successes,
+           coalesce(a.images, 0)::BIGINT AS images, coalesce(a.bad_values, 0)::BIGINT AS bad_values,
+           a.mean_elapsed, a.mean_latency, a.mean_bytes,
+           coalesce(coalesce(a.images, 0) / nullif(p.minutes * 60.0, 0), 0.0) AS throughput,
+           CASE WHEN coalesce(a.transactions, 0) > 0 THEN (1 - a.images / a.transactions) * 100.0 END AS error_rate
+    FROM planned p LEFT JOIN agg a USING (run_id, run_level, service)
+)"""
+
+LOADTEST_REPORT_SQL = f"""
+WITH {_LOADTEST_REPORT_SQL}
+SELECT * FROM report
+"""
+
+LOADTEST_OVERALL_SQL = f"""
+WITH {_LOADTEST_REPORT_SQL},
+levels_sum AS (SELECT run_id, run_level, max(threads) AS threads, sum(throughput) AS throughput FROM report GROUP BY ALL)
+SELECT run_id, run_level, threads, throughput, max(throughput) OVER (PARTITION BY run_id) AS peak_throughput
+FROM levels_sum
+"""
