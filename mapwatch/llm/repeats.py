@@ -31,7 +31,9 @@ PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
-NAME_BYTES = 7
+# Bytes sent of a name, besides what its range tells. A mistaken anchor only adds positions to look at.
+ANCHOR_BYTES = 5
+STRING_BYTES = 7
 
 BLOCK = "block string, doc_ids array<bigint>, sizes array<bigint>, text binary"
 _BASE = 0x9E3779B97F4A7C15
@@ -87,16 +89,17 @@ def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def repeated_names(asked: DataFrame, ranges: int) -> DataFrame:
+def repeated_names(asked: DataFrame, ranges: int, width: int) -> DataFrame:
     """``block, answers``: for each block's names in each range, a bit that tells if they occur in another block.
 
-    ``asked`` holds ``block, part, names``: distinct names without their leading part, packed in order.
+    ``asked`` holds ``block, part, names``: distinct names in order, as the
+    columns of their ``width`` low bytes. The high ones hardly change and compress well.
     """
 
     def answer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts = rows["names"].map(len).to_numpy() // NAME_BYTES
+        counts = rows["names"].map(len).to_numpy() // width
         octets = np.zeros((counts.sum(), 8), np.uint8)
-        octets[:, :NAME_BYTES] = np.frombuffer(b"".join(rows["names"]), np.uint8).reshape(-1, NAME_BYTES)
+        octets[:, :width] = np.concatenate([np.frombuffer(n, np.uint8).reshape(width, -1) for n in rows["names"]], axis=1).T
         names = octets.view("<u8").ravel()
         order = np.argsort(names, kind="stable")
         same = names[order][1:] == names[order][:-1]
@@ -109,13 +112,13 @@ def repeated_names(asked: DataFrame, ranges: int) -> DataFrame:
     return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "bits"))).alias("answers"))
 
 
-def ask(block: str, names: np.ndarray, ranges: int) -> pd.DataFrame:
+def ask(block: str, names: np.ndarray, ranges: int, width: int) -> pd.DataFrame:
     """A block's distinct names, split by range and packed."""
     distinct = np.unique(names)
     parts = _part(distinct, ranges)
     filled, starts = np.unique(parts, return_index=True)
-    packed = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES]
-    return pd.DataFrame({"block": block, "part": filled.astype(np.int32), "names": [p.tobytes() for p in np.split(packed, starts[1:])]})
+    packed = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    return pd.DataFrame({"block": block, "part": filled.astype(np.int32), "names": [p.T.tobytes() for p in np.split(packed, starts[1:])]})
 
 
 def _part(names: np.ndarray, ranges: int) -> np.ndarray:
@@ -173,7 +176,7 @@ def remove_repeats(documents: DataFrame, steps: Steps, length: int = 200) -> Dat
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in _rows(batches):
             at = sampled(row.sizes, length)
-            yield ask(row.block, Names(row.text).at(at, length - PERIOD + 1), ranges)
+            yield ask(row.block, Names(row.text).at(at, length - PERIOD + 1), ranges, ANCHOR_BYTES)
 
     def candidates(row) -> tuple[Names, np.ndarray]:
         names, at = Names(row.text), sampled(row.sizes, length)
@@ -183,7 +186,7 @@ def remove_repeats(documents: DataFrame, steps: Steps, length: int = 200) -> Dat
     def second(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in _rows(batches):
             names, starts = candidates(row)
-            yield ask(row.block, names.at(starts, length), ranges)
+            yield ask(row.block, names.at(starts, length), ranges, STRING_BYTES)
 
     def last(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in _rows(batches):
@@ -201,9 +204,9 @@ def remove_repeats(documents: DataFrame, steps: Steps, length: int = 200) -> Dat
             })
 
     asks = "block string, part int, names binary"
-    anchors = steps.keep(repeated_names(blocks.mapInPandas(first, asks), ranges), "anchors")
+    anchors = steps.keep(repeated_names(blocks.mapInPandas(first, asks), ranges, ANCHOR_BYTES), "anchors")
     known = blocks.join(anchors, "block", "left")
-    strings = steps.keep(repeated_names(known.mapInPandas(second, asks), ranges), "strings")
+    strings = steps.keep(repeated_names(known.mapInPandas(second, asks), ranges, STRING_BYTES), "strings")
     return known.join(strings.withColumnRenamed("answers", "later"), "block", "left").mapInPandas(
         last, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
