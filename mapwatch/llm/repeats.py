@@ -29,7 +29,7 @@ from mapwatch.llm.common import Steps
 
 PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 RANGE_BYTES = 16 << 20
 # Bytes sent of a name, besides what its range tells. A mistaken anchor only adds positions to look at.
 ANCHOR_BYTES = 5
