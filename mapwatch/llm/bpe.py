@@ -46,7 +46,7 @@ class WordPairCoder:
     pair are merged step by step.
     """
 
-    REMEMBERED = 300_000
+    REMEMBERED = 500_000
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -57,17 +57,19 @@ class WordPairCoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.letters = printable_bytes()
+        self.letters = dict(enumerate(printable_bytes()))
         ids = {t.removesuffix(end) + _END if t.endswith(end) and t != end else t: i for t, i in model["vocab"].items()}
         inner = lambda t: t.removesuffix(end) + _END if t.endswith(end) and t != end else t
-        self.rank: dict[tuple[int, int], tuple[int, int]] = {}
+        self.rank: dict[tuple[int, int], int] = {}
+        self.whole: list[int] = []
         size = max(self.names) + 1
         made = np.full(size, -1, np.int64)
         halves = np.full((size, 2), -1, np.int64)
         twice = set()
         for rank, (a, b) in enumerate(m if isinstance(m, list) else m.split(" ") for m in model["merges"]):
             pair, whole = (ids[inner(a)], ids[inner(b)]), ids[inner(a + b)]
-            self.rank[pair] = (rank, whole)
+            self.rank[pair] = rank
+            self.whole.append(whole)
             if made[whole] >= 0:
                 twice.add(whole)
             made[whole], halves[whole] = rank, pair
@@ -84,6 +86,7 @@ class WordPairCoder:
         self.pair_ranks = np.append(np.arange(len(pairs))[order], _NEVER)
         self.size = size
         self.known: dict[str, bytes] = {}
+        self.coded: dict[str, bytes] = {}
 
     @staticmethod
     def _borders(halves: np.ndarray, made: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,20 +132,17 @@ class WordPairCoder:
         return out
 
     def _merge(self, word: str) -> list[int]:
-        parts = [self.base[c] for c in [*word[:-2], word[-2:]]]
-        while len(parts) > 1:
-            rank, whole = min((self.rank.get(p, (_NEVER, -1)) for p in pairwise(parts)))
-            if whole < 0:
-                break
-            merged, i = [], 0
-            while i < len(parts):
-                if i + 1 < len(parts) and self.rank.get((parts[i], parts[i + 1]), (-1, -1))[0] == rank:
-                    merged.append(whole)
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
+        """Apply the first merge that fits, leftmost first, until none fits."""
+        parts, rank = [self.base[c] for c in [*word[:-2], word[-2:]]], self.rank.get
+        ranks = [rank(p, _NEVER) for p in pairwise(parts)]
+        while ranks and (first := min(ranks)) < _NEVER:
+            at = ranks.index(first)
+            parts[at : at + 2] = [self.whole[first]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((parts[at - 1], parts[at]), _NEVER)
+            if at < len(ranks):
+                ranks[at] = rank((parts[at], parts[at + 1]), _NEVER)
         return parts
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
@@ -151,25 +151,33 @@ class WordPairCoder:
         pairs = np.array([p[0] * self.size + p[1] for g in guesses for p in pairwise(g)], np.int64)
         distinct, place = np.unique(pairs, return_inverse=True)
         apart = self.compatible(distinct // self.size, distinct % self.size)[place] if len(pairs) else np.zeros(0, bool)
-        lengths = np.array([max(0, len(g) - 1) for g in guesses])
+        lengths = np.array([max(0, len(g) - 1) for g in guesses], np.int64)
         wrong = np.bincount(np.repeat(np.arange(len(words)), lengths), ~apart, minlength=len(words))
         return [g if g and not bad else self._merge(w) for w, g, bad in zip(words, guesses, wrong)]
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encode pieces of text without white space."""
-        found = [self.words.findall(_lower(unicodedata.normalize("NFC", c))) for c in chunks]
-        words = {w: "".join([self.letters[b] for b in w.encode()]) + _END for w in set(chain.from_iterable(found))}
-        ids = dict(zip(words, self.encode_words(list(words.values()))))
+        """Encode pieces of text without white space, each distinct word in them once."""
+        found = []
+        for chunk in chunks:
+            plain = chunk.lower() if chunk.isascii() else _lower(unicodedata.normalize("NFC", chunk))
+            found.append([plain] if plain.isalpha() else self.words.findall(plain))
+        fresh = list(set(chain.from_iterable(found)).difference(self.coded))
+        letters = [w if w.isascii() else w.encode().decode("latin-1").translate(self.letters) for w in fresh]
+        ids = self.encode_words([w + _END for w in letters])
+        ends = np.cumsum([4 * len(i) for i in ids]).tolist()
+        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        self.coded.update((w, packed[a:b]) for w, a, b in zip(fresh, [0, *ends], ends))
         for chunk, parts in zip(chunks, found):
-            self.known[chunk] = np.array([i for p in parts for i in ids[p]], "<u4").tobytes()
+            self.known[chunk] = self.coded[parts[0]] if len(parts) == 1 else b"".join([self.coded[p] for p in parts])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text as little-endian 32-bit numbers. Special tokens in a text keep their id."""
         parts = [self.cut.split(t) if "<|" in t else [t] for t in texts]
         chunks = [[p if p in self.special else _split(p) for p in text] for text in parts]
-        every = set(chain.from_iterable(c for text in chunks for c in text if isinstance(c, list)))
-        if len(self.known) + len(every) > self.REMEMBERED:
+        if len(self.known) > self.REMEMBERED:
             self.known.clear()
+            self.coded.clear()
+        every = set(chain.from_iterable(c for text in chunks for c in text if isinstance(c, list)))
         self._learn([c for c in every if c not in self.known])
         return [b"".join(self._joined(c) for c in text) for text in chunks]
 
