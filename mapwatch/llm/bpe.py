@@ -162,7 +162,7 @@ class WordPairCoder:
             plain = chunk.lower() if chunk.isascii() else _lower(unicodedata.normalize("NFC", chunk))
             found.append([plain] if plain.isalpha() else self.words.findall(plain))
         fresh = list(set(chain.from_iterable(found)).difference(self.coded))
-        letters = [w if w.isascii() else w.encode().decode("latin-1").translate(self.letters) for w in fresh]
+        letters = [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters) for w in fresh]
         ids = self.encode_words([w + _END for w in letters])
         ends = np.cumsum([4 * len(i) for i in ids]).tolist()
         packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()

@@ -66,10 +66,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, steps: St
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in _arrays(batch):
-                seen = np.bincount(ids)
-                totals = np.pad(totals, (0, max(0, len(seen) - len(totals))))
-                totals[: len(seen)] += seen
+            seen = np.bincount(np.frombuffer(b"".join(batch["ids"]), f"<u{batch['width'].iloc[0]}"))
+            totals = np.pad(totals, (0, max(0, len(seen) - len(totals))))
+            totals[: len(seen)] += seen
         yield pd.DataFrame({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     spark = documents.sparkSession
@@ -84,20 +83,21 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, steps: St
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, block, start = TaskContext.get().partitionId(), 0, 0
-        names, held, size = [], [], 0
+        names, held, size, width = [], [], 0, 2
 
         def close() -> pd.DataFrame:
-            control, data = pack(rank_of[np.concatenate(held)])
+            control, data = pack(rank_of[np.frombuffer(b"".join(held), f"<u{width}")])
             return pd.DataFrame({
                 "part": [part], "block": [block], "start": [start], "doc_ids": [names],
-                "counts": [[len(h) for h in held]], "control": [control], "data": [data],
+                "counts": [[len(h) // width for h in held]], "control": [control], "data": [data],
             })
 
         for batch in batches:
-            for name, ids in zip(batch["doc_id"], _arrays(batch)):
-                names.append(None if pd.isna(name) else int(name))
-                held.append(np.append(ids, END_ID))
-                size += len(held[-1])
+            width = int(batch["width"].iloc[0])
+            for name, ids in zip(batch["doc_id"].astype("Int64").astype(object), batch["ids"]):
+                names.append(None if name is pd.NA else name)
+                held.append(ids + END_ID.to_bytes(width, "little"))
+                size += len(held[-1]) // width
                 if size >= BLOCK_IDS:
                     yield close()
                     names, held, block, start, size = [], [], block + 1, start + size, 0
@@ -109,10 +109,6 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, steps: St
     steps.drop("ids")
 
 
-def _arrays(batch: pd.DataFrame) -> Iterator[np.ndarray]:
-    return (np.frombuffer(ids, f"<u{width}") for ids, width in zip(batch["ids"], batch["width"]))
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document, from the files alone.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from itertools import chain
 
 import numpy as np
 import regex
@@ -53,18 +54,23 @@ class TextTokenizer:
         self.plain = re.compile(r" ?[^\s\x01]+")
         self.line = self.library.encode("\n", add_special_tokens=False).ids[0]
         self.known = _Known()
+        self.coded: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         """Encode plain words as lines of one text, and whatever else holds white space by itself."""
         lines = [w for w in words if self.plain.fullmatch(w)]
-        if lines:
-            cut = "\x01\n\x01".join([w if w.lstrip(" ").isalpha() else "\x01".join(self.PATTERN.findall(w)) for w in lines])
-            letters = cut.encode().decode("latin-1").translate(self.letters)
+        cut = [[w] if w.lstrip(" ").isalpha() else self.PATTERN.findall(w) for w in lines]
+        fresh = list(set(chain.from_iterable(cut)).difference(self.coded))
+        if fresh:
+            letters = "\x01\n\x01".join(fresh).encode().decode("latin-1").translate(self.letters)
             ids = np.array(self.model.encode_batch_fast([letters], add_special_tokens=False)[0].ids, dtype=self.dtype)
             packed, width = ids.tobytes(), self.dtype.itemsize
             ends = (np.flatnonzero(ids == self.line) * width).tolist()
-            for word, start, end in zip(lines, [0, *(e + width for e in ends)], [*ends, len(packed)], strict=True):
-                self.known[word] += packed[start:end]
+            spans = zip(fresh, [0, *(e + width for e in ends)], [*ends, len(packed)], strict=True)
+            self.coded.update((part, packed[start:end]) for part, start, end in spans)
+        for word, parts in zip(lines, cut):
+            for part in parts:
+                self.known[word] += self.coded[part]
         rest = [w for w in words if w and not self.known[w]]
         for word, found in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] += np.array(found.ids, dtype=self.dtype).tobytes()
@@ -79,6 +85,7 @@ class TextTokenizer:
         """The ids of each text as packed little-endian numbers of ``self.dtype``."""
         if len(self.known) > self.REMEMBERED:
             self.known = _Known()
+            self.coded.clear()
         parts = [self._parts(t) for t in texts]
         self._learn(self.known.new)
         self.known.new = []
