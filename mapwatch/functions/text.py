@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Separator placed between captured groups. Log lines never hold this control character.
+# Separator placed between captured groups. Texts that hold it have their groups extracted one by one.
 _SEP = "\u0001"
 
 
@@ -16,8 +16,12 @@ def decode_utf8(raw: Column) -> Column:
 
 def _rewritten_parts(text: Column, pattern: str, n_groups: int, anchored: bool) -> Column:
     prefix = "(?s)^" if anchored else "(?s)^.*?"
+    whole = prefix + "(?:" + pattern + ").*$"
     rewrite = _SEP + _SEP.join(f"${i}" for i in range(1, n_groups + 1))
-    return F.split(F.regexp_replace(text, F.lit(prefix + "(?:" + pattern + ").*$"), F.lit(rewrite)), _SEP)
+    one_by_one = F.when(
+        text.rlike(whole), F.array(F.lit(""), *[F.regexp_extract(text, whole, i) for i in range(1, n_groups + 1)])
+    ).otherwise(F.array(text))
+    return F.when(text.contains(_SEP), one_by_one).otherwise(F.split(F.regexp_replace(text, F.lit(whole), F.lit(rewrite)), _SEP))
 
 
 def _groups_of(parts: Column, n_groups: int) -> Column:

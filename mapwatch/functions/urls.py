@@ -45,19 +45,13 @@ def with_service_columns(df: DataFrame, path: Column) -> DataFrame:
     return tagged.withColumns(service_columns_from(F.col("_svc"))).drop("_svc")
 
 
-# Schemes for which a ';params' tail of the last path segment is split off.
-_PARAM_SCHEMES = [
-    "", "ftp", "hdl", "prospero", "http", "imap", "https", "shttp", "rtsp", "rtsps",
-    "rtspu", "sip", "sips", "mms", "sftp", "tel",
-]
-
 _URL_PATTERN = "([A-Za-z][A-Za-z0-9+.\\-]*:)?(//[^/?#]*)?([^?#]*)(?:\\?([^#]*))?"
 
 
 def _query_mode_from(ref: Column, g: Column) -> Column:
-    scheme = F.lower(F.regexp_replace(g[0], ":$", ""))
+    scheme = F.regexp_replace(g[0], ":$", "")
     netloc = F.regexp_replace(g[1], "^//", "")
-    path = F.when(scheme.isin(_PARAM_SCHEMES), F.regexp_replace(g[2], ";[^/]*$", "")).otherwise(g[2])
+    path = F.regexp_replace(g[2], ";[^/]*$", "")
     short = F.concat(scheme, F.lit("://"), netloc, path)
     return F.when(g.isNotNull() & (g[3] != ""), short).otherwise(ref)
 

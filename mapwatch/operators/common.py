@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapwatch.session import broadcast_if_small
+from mapwatch.session import cut_lineage
+
 
 GIB = 1024.0 ** 3
 MIB = 1024.0 ** 2
@@ -62,13 +63,14 @@ def time_spine(periods: DataFrame, column: str, unit: str, name: str) -> DataFra
 def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
     """Add a gap-free 1-based position in ``order`` without a single-task window.
 
-    Rows are range-partitioned by ``order`` and sorted within partitions; each row's
+    Rows are range-partitioned by ``order``, sorted within partitions and stored once, so
+    that positions and partition sizes come from the same partitions. Each row's
     position inside its partition comes from ``monotonically_increasing_id`` (partition
     id in the high bits, row index in the low 33 bits), and each partition adds the row
     counts of all earlier partitions (one small row per partition). ``order`` must be a
     total order (break ties on a unique column) for the positions to be deterministic.
     """
-    ordered = (
+    ordered = cut_lineage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -135,7 +137,7 @@ def running_aggregate(
     prior = per_bucket.select(
         "_b", agg("_bv").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior")
     )
-    joined = local.join(broadcast_if_small(prior), "_b")
+    joined = local.join(prior, "_b")
     if kind == "max":
         combined = F.greatest(F.col("_prior"), F.col("_local"))
     else:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapwatch.session import broadcast_if_small
 
 SERVICE_ROOT = "/arcgis/rest/services/"
 EXCLUDED_UNDER_ROOT = ("System", "Utilities", "admin", "tokens", "info")
@@ -28,7 +27,7 @@ def catalog_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         path.startswith(SERVICE_ROOT).alias("_under"),
         excluded.alias("_excluded"),
     ).filter(F.col("_under") & ~F.col("_excluded") & F.col("service").isNotNull())
-    folders = broadcast_if_small(catalog.filter(F.col("folder").isNotNull()).select("folder").distinct())
+    folders = catalog.filter(F.col("folder").isNotNull()).select("folder").distinct()
     return rows.join(folders, "folder", "left_semi").select(
         "fragment", "line_no", "ts", "ip", "folder", "service", "status"
     )

@@ -89,14 +89,17 @@ def job_intervals(
         F.col("line").startswith("Executing at").alias("_x"), when.alias("_t"),
     )
     w = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_seg", F.sum(F.col("_s").cast("int")).over(w)).filter(F.col("_seg") > 0)
+    last = lambda flag: F.max(F.when(F.col(flag), F.col("line_no"))).over(w)
+    # An end banner closes the run only after a line that shows the job executing.
+    rows = rows.withColumns(
+        {"_seg": F.sum(F.col("_s").cast("int")).over(w), "_closes": F.col("_e") & (last("_x") > last("_s"))}
+    ).filter(F.col("_seg") > 0)
     segs = rows.groupBy("path", "job", "_seg").agg(
         F.min_by("_t", F.when(F.col("_s"), F.col("line_no"))).alias("start"),
-        F.min(F.when(F.col("_e"), F.col("line_no"))).alias("_end_line"),
-        F.min_by("_t", F.when(F.col("_e"), F.col("line_no"))).alias("end"),
-        F.min(F.when(F.col("_x"), F.col("line_no"))).alias("_first_exec"),
+        F.min(F.when(F.col("_closes"), F.col("line_no"))).alias("_end_line"),
+        F.min_by("_t", F.when(F.col("_closes"), F.col("line_no"))).alias("end"),
     )
-    ok = F.col("start").isNotNull() & F.col("_end_line").isNotNull() & (F.col("_first_exec") < F.col("_end_line"))
+    ok = F.col("start").isNotNull() & F.col("_end_line").isNotNull()
     if start is not None:
         ok = ok & (F.col("start") >= F.lit(start))
     if stop is not None:

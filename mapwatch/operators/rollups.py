@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mapwatch.functions.urls import with_referer_query_mode, with_service_columns
 from mapwatch.operators.common import time_spine
-from mapwatch.session import broadcast_if_small
 
 ROLLUPS = ("client", "referer", "agent", "service", "summary", "minute")
 MEASURES = ("hits", "errors", "nbytes", "export_mapdraws", "wms_mapdraws")
@@ -97,21 +96,21 @@ def service_hourly(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if("export_draw").alias("export_mapdraws"),
         F.count_if("wms_draw").alias("wms_mapdraws"),
     )
-    known = broadcast_if_small(catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type").distinct())
+    known = catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type").distinct()
     return agg.join(known, ["folder", "service", "service_type"], "inner")
 
 
 def known_service_rows(aggregates: DataFrame, catalog: DataFrame) -> DataFrame:
     """Service rows of known services, keyed ``folder/service/type`` (case-sensitive match)."""
     svc = aggregates.filter((F.col("rollup") == "service") & F.col("folder").isNotNull())
-    known = broadcast_if_small(catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type"))
+    known = catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type")
     return svc.join(known, ["folder", "service", "service_type"], "inner")
 
 
 def unknown_service_rows(aggregates: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hits per hour and service triple that the catalog lacks; the catalog never grows."""
     svc = aggregates.filter((F.col("rollup") == "service") & F.col("folder").isNotNull())
-    known = broadcast_if_small(catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type"))
+    known = catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type")
     return svc.join(known, ["folder", "service", "service_type"], "left_anti").select(
         F.col("hour"), "folder", "service", "service_type", "hits"
     )
@@ -249,7 +248,7 @@ def unknown_service_requests(requests: DataFrame, catalog: DataFrame) -> DataFra
     agg = tagged.groupBy(F.date_trunc("hour", "ts").alias("hour"), "folder", "service", "service_type").agg(
         F.count(F.lit(1)).alias("hits")
     )
-    known = broadcast_if_small(catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type").distinct())
+    known = catalog.filter(F.col("folder").isNotNull()).select("folder", "service", "service_type").distinct()
     return agg.join(known, ["folder", "service", "service_type"], "left_anti").select(
         "hour", "folder", "service", "service_type", "hits"
     )

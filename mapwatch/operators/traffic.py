@@ -275,21 +275,19 @@ def visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def search_terms(requests: DataFrame, engines: Sequence[tuple[str, str]] = (("search.example.com", "q"),)) -> DataFrame:
     """Search phrases in referers from known engines: (host text, query parameter) pairs.
 
-    The engine list is a parameter of fixed, small size, so matching it against each
-    referer is a broadcast nested-loop join with no shuffle of the requests.
+    Each referer is matched against the short engine list in place, without a join.
     """
-    spark = requests.sparkSession
-    eng = spark.createDataFrame(list(engines), "engine_host string, engine_param string")
+    known = F.array(*[F.struct(F.lit(h).alias("engine_host"), F.lit(p).alias("engine_param")) for h, p in engines])
     ref = F.col("referer")
     host = F.regexp_extract(ref, "^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)", 1)
     refs = requests.select(ref.alias("referer"), host.alias("host")).filter(F.col("host") != "")
-    matched = refs.join(F.broadcast(eng), F.col("host").contains(F.col("engine_host")))
+    matched = refs.select("*", F.inline(F.filter(known, lambda e: F.col("host").contains(e["engine_host"]))))
     query = F.regexp_extract(F.col("referer"), "\\?([^#]*)", 1)
     pieces = F.split(query, "&")
     hits = F.filter(pieces, lambda p: F.substring_index(p, "=", 1) == F.col("engine_param"))
     raw = F.substring(F.get(hits, 0), F.length(F.col("engine_param")) + 2, 1 << 30)
     decoded = F.coalesce(F.try_url_decode(raw), F.regexp_replace(raw, "\\+", " "))
-    phrase = F.trim(decoded)
+    phrase = F.regexp_replace(decoded, "(?U)^\\s+|\\s+$", "")
     return (
         matched.select(phrase.alias("phrase"))
         .filter(F.col("phrase").isNotNull() & (F.col("phrase") != ""))

@@ -7,12 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Small dimension tables (catalogs, fleets, configuration) are broadcast only
-# after a row count proves them below this bound; larger ones take a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def use_utc(spark: SparkSession) -> None:
     """All log times are UTC; pin the session zone so truncation and epochs agree."""
@@ -38,12 +32,6 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 

@@ -3,7 +3,7 @@
 Layout under a store folder (a shared folder on a cluster)::
 
     v0000/facts/rollup=R/day=D/batch=K/   partial sums of one batch attempt K (a table per rollup)
-    v0000/ledger/batch=K/           fragments the attempt ingested
+    v0000/ledger/batch=K/           line ranges of the fragments that the attempt ingested
     v0000/rejects/batch=K/          lines the grammar rejected
     v0000/unknown_services/batch=K/ hourly hits of services the catalog lacks
     v0000/commits/K                 empty marker: attempt K is committed
@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,6 @@ from mapwatch.operators.rollups import (
     stored_rows,
     unknown_service_rows,
 )
-from mapwatch.session import broadcast_if_small
 from mapwatch.sources.access import parse_access_log
 
 FACT_SCHEMA = T.StructType([
@@ -45,7 +44,28 @@ FACT_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("batch", T.StringType()),
 ])
-LEDGER_SCHEMA = T.StructType([T.StructField("fragment", T.StringType()), T.StructField("batch", T.StringType())])
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("fragment", T.StringType()),
+    T.StructField("first_line", T.IntegerType()),
+    T.StructField("last_line", T.IntegerType()),
+    T.StructField("batch", T.StringType()),
+])
+
+
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """``fragment, first_line, last_line`` of each unbroken run of line numbers in ``lines``."""
+    numbers = lines.select("fragment", "line_no").distinct()
+    run = F.col("line_no") - F.row_number().over(Window.partitionBy("fragment").orderBy("line_no"))
+    return numbers.withColumn("_run", run).groupBy("fragment", "_run").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
+    ).drop("_run")
+
+
+def undelivered(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows of ``lines`` that lie in none of ``ranges`` (see :func:`line_ranges`)."""
+    done = ranges.select(F.col("fragment").alias("_fragment"), "first_line", "last_line")
+    inside = (F.col("fragment") == F.col("_fragment")) & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
+    return lines.join(done, inside, "left_anti")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -105,7 +125,7 @@ def committed_batches(spark: SparkSession, store: str, version: str | None = Non
 
 def _committed(spark: SparkSession, df: DataFrame, keys: list[str]) -> DataFrame:
     marks = spark.createDataFrame([(k,) for k in keys], "batch string")
-    return df.join(broadcast_if_small(marks), "batch", "left_semi")
+    return df.join(marks, "batch", "left_semi")
 
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
@@ -142,17 +162,17 @@ def _mark(spark: SparkSession, store: str, version: str, key: str) -> None:
 def ingest_fragments(
     spark: SparkSession, lines: DataFrame, catalog: DataFrame, store: str, batch_id: str | None = None
 ) -> str:
-    """Add the fragments of ``lines`` not yet in the ledger to the store, as one batch.
+    """Add the lines not yet in the ledger to the store, as one batch.
 
-    Fragments already ingested are skipped whole, so repeating input changes nothing;
+    The ledger knows the line ranges of each fragment that were ingested, so a fragment may
+    arrive in parts and repeating input changes nothing;
     within the batch each (fragment, line_no) counts once. Returns the attempt key. A
     failed attempt stays uncommitted and is ignored; running the batch again ingests
-    exactly the fragments that are not yet committed.
+    exactly the lines that are not yet committed.
     """
     batch = f"{batch_id or uuid.uuid4().hex}.{uuid.uuid4().hex[:12]}"
     version = current_version(spark, store)
-    done = read_ledger(spark, store).select("fragment")
-    new_lines = lines.join(broadcast_if_small(done), "fragment", "left_anti")
+    new_lines = undelivered(lines, read_ledger(spark, store))
     parsed = parse_access_log(new_lines).persist()
     try:
         requests = parsed.filter("accepted").drop("accepted", "raw_text")
@@ -165,7 +185,7 @@ def ingest_fragments(
         _write(rejects, _part(spark, store, "rejects", version), ["batch"])
         unknown = unknown_service_rows(aggregates, catalog).withColumn("batch", F.lit(batch))
         _write(unknown, _part(spark, store, "unknown_services", version), ["batch"])
-        ledger = parsed.select("fragment").distinct().withColumn("batch", F.lit(batch))
+        ledger = line_ranges(parsed).withColumn("batch", F.lit(batch))
         _write(ledger, _part(spark, store, "ledger", version), ["batch"])
         _mark(spark, store, version, batch)
         aggregates.unpersist()
@@ -191,7 +211,7 @@ def rewrite(
     facts = facts.withColumn("day", F.to_date("period")) if "day" not in facts.columns else facts
     _write(facts.select(*[f.name for f in FACT_SCHEMA.fields]).repartition("rollup", "day"),
            _part(spark, store, "facts", new), ["rollup", "day", "batch"])
-    _write(ledger.select("fragment", "batch"), _part(spark, store, "ledger", new), ["batch"])
+    _write(ledger.select(*LEDGER_SCHEMA.names), _part(spark, store, "ledger", new), ["batch"])
     for key in [r.batch for r in ledger.select("batch").distinct().collect()]:
         _mark(spark, store, new, key)
     _commit(spark, store, new)
@@ -257,5 +277,5 @@ def compact_store(spark: SparkSession, store: str) -> str:
     from mapwatch.operators.maintenance import compact
 
     facts = compact(read_facts(spark, store).select(*ROLLUP_COLUMNS)).withColumn("batch", F.lit("compacted"))
-    ledger = read_ledger(spark, store).select("fragment").distinct().withColumn("batch", F.lit("compacted"))
+    ledger = read_ledger(spark, store).drop("batch").distinct().withColumn("batch", F.lit("compacted"))
     return rewrite(spark, store, facts, ledger=ledger, dimension=read_dimension(spark, store))

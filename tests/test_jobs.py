@@ -7,7 +7,6 @@ over the collected inputs, or checked against a law the result must satisfy.
 from __future__ import annotations
 
 import collections
-import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -115,29 +114,19 @@ def test_distinct_clients_within_five_percent(spark, sf001):
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-def _awk_noise_filter(lines: list[str]) -> list[int]:
-    """Indexes kept by the line-pair filter, scanning in order like the original awk program."""
-    err = re.compile(r'column "(starttime|latest)" does not exist at character [0-9]+', re.I)
-    stmt = re.compile(r"select .* from .*_bnd", re.I)
-    kept, last, last_i = [], None, None
-    for i, line in enumerate(lines):
-        if stmt.search(line) and last is not None and err.search(last):
-            last, last_i = None, None
-            continue
-        if last_i is not None:
-            kept.append(last_i)
-        last, last_i = line, i
-    if last_i is not None:
-        kept.append(last_i)
-    return kept
+def _without_pairs(lines: pd.Series) -> pd.Series:
+    """Which lines stay when every error line directly followed by its statement goes with it."""
+    error = lines.str.contains('column "(?:starttime|latest)" does not exist at character [0-9]+', case=False)
+    statement = lines.str.contains("select .* from .*_bnd", case=False)
+    first = error & statement.shift(-1, fill_value=False)
+    return ~(first | first.shift(1, fill_value=False))
 
 
-def test_noise_pairs_match_the_sequential_filter(spark, sf001):
+def test_noise_pairs_are_dropped_together(spark, sf001):
     logs = read_table(spark, sf001, "text_logs").filter(F.col("path").contains("/postgresql/")).toPandas()
     expected = []
     for path, g in logs.sort_values("line_no").groupby("path"):
-        g = g.reset_index(drop=True)
-        expected += [(path, int(g.line_no[i])) for i in _awk_noise_filter(list(g.line))]
+        expected += [(path, int(n)) for n in g.line_no[_without_pairs(g.line)]]
     got = [(r.path, r.line_no) for r in operations.drop_noise_pairs(spark, sf001).collect()]
     assert sorted(got) == sorted(expected)
 

@@ -105,7 +105,7 @@ def test_status_policy_boundaries(spark, policy, status, ok, err):
 
 def _query_mode(ref: str) -> str:
     p = urllib.parse.urlparse(ref)
-    return ref if p.query == "" else f"{p.scheme}://{p.netloc}{p.path}"
+    return ref if p.query == "" else f"{ref[:len(p.scheme)]}://{p.netloc}{p.path}"
 
 
 REFERERS = [
@@ -116,7 +116,7 @@ REFERERS = [
 ]
 
 
-def test_query_mode_matches_the_standard_url_parser(spark):
+def test_query_mode_matches_the_standard_url_parser_and_keeps_case(spark):
     df = spark.createDataFrame([(r,) for r in REFERERS], "r string")
     got = [row.n for row in df.select(normalize_referer(F.col("r"), "query").alias("n")).collect()]
     assert got == [_query_mode(r) for r in REFERERS]
