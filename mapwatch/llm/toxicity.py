@@ -72,8 +72,10 @@ def train(
 
     A text is the mean of its words and a word the mean of its subwords. Subwords of fewer
     than ``min_texts`` texts keep a zero vector. Steps are scaled by past gradients, so rare
-    subwords learn as fast as common ones. Small samples are gone through more often.
+    subwords learn as fast as common ones. Without texts every score is ``share``. Small samples are gone through more often.
     """
+    if not texts:
+        return ToxicityModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
     random = np.random.default_rng(seed)
     bags = []
     for text in texts:
