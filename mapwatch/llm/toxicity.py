@@ -77,15 +77,17 @@ def train(
     if not texts:
         return ToxicityModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
     random = np.random.default_rng(seed)
-    bags = []
+    bags, seen = [], np.zeros(BUCKETS, np.int32)
     for text in texts:
         words = Counter(text.lower().split() or [""])
         buckets, counts = subwords(list(words))
         weight = np.repeat(np.fromiter(words.values(), float) / words.total() / counts, counts)
         index, place = np.unique(buckets, return_inverse=True)
-        bags.append((index, np.bincount(place, weight)))
-    seen = np.bincount(np.concatenate([i for i, _ in bags]), minlength=BUCKETS) >= min_texts
-    bags = [(i[seen[i]], w[seen[i]]) for i, w in bags]
+        seen[index] += 1
+        bags.append((index.astype(np.int32), np.bincount(place, weight).astype(np.float32)))
+    seen = seen >= min_texts
+    for i, (index, weight) in enumerate(bags):
+        bags[i] = index[seen[index]], weight[seen[index]]
     vectors = np.where(seen[:, None], random.normal(0, 0.1, (BUCKETS, width)), 0.0)
     softmax = random.normal(0, 0.5, (width, 2))
     bias = np.zeros(2)
