@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapwatch.operators import joblogs, loadtest, metadata, servers, wms
+from mapwatch.operators import joblogs, loadtest, metadata, record_refresh, servers, wms
 from mapwatch.plans import inputs
 from mapwatch.session import read_table
 from mapwatch.sources import loadtest as loadtest_source
@@ -184,10 +184,9 @@ def metadata_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_records(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh records built without configuration with a full build: derived fields update, the rest stays."""
-    docs, config = _docs(spark, root)
-    fresh = metadata.iso_documents(metadata.metadata_records(docs, config))
-    return metadata.refresh_records(fresh.select("path", "xml"), fresh.select("path", "xml"))
+    """The stored metadata records with their derived fields brought up to date."""
+    fresh = metadata.iso_documents(metadata.metadata_records(*_docs(spark, root)))
+    return record_refresh.refresh_records(read_table(spark, root, "stored_records"), fresh)
 
 
 def audit_records(spark: SparkSession, root: str) -> DataFrame:
