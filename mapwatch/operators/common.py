@@ -15,6 +15,11 @@ TIB = 1024.0 ** 4
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
+def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Gather rows by ``columns`` for writing; Spark splits values too large for one task and joins small ones."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def truncate(ts: Column, grain: str) -> Column:
     """Period start of ``ts`` at ``grain`` (UTC session)."""
     if grain not in _UNIT_SECONDS:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mapwatch.functions.status import below_300_error
 from mapwatch.functions.urls import normalize_referer
-from mapwatch.operators.common import GIB, MIB, first_per_group, grain_seconds, truncate, with_sequence
+from mapwatch.operators.common import GIB, MIB, first_per_group, grain_seconds, spread_by, truncate, with_sequence
 
 
 def _check_grain(grain: str, allowed: Sequence[str]) -> None:
@@ -301,7 +301,7 @@ def write_usage_dumps(dumps: DataFrame, path: str) -> None:
     ``path`` must be a new folder: existing files are never replaced.
     """
     (
-        dumps.repartition("dimension", "day")
+        spread_by(dumps, "dimension", "day")
         .write.mode("errorifexists")
         .partitionBy("dimension", "day")
         .parquet(path)

@@ -13,6 +13,7 @@ from mapwatch.operators.reports import service_share_table
 from mapwatch.operators.rollups import service_hourly
 from mapwatch.operators.rollups import unknown_service_requests as _unknown_service_requests
 from mapwatch.plans import inputs
+from mapwatch.session import new_run_dir
 from mapwatch.sources.access import parse_access_log as _parse_access_log
 from mapwatch.sources.access import parse_combined_log as _parse_combined_log
 
@@ -136,7 +137,11 @@ def distinct_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_usage_dumps(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.daily_usage_dumps(inputs.requests(spark, root))
+    """Daily hits per client, referer and agent, stored as one dump per dimension and day and read back."""
+    dumps = traffic.daily_usage_dumps(inputs.requests(spark, root, ["ts", "ip", "referer", "user_agent"]))
+    path = new_run_dir(spark, "usage-dumps")
+    traffic.write_usage_dumps(dumps, path)
+    return spark.read.schema(dumps.schema).parquet(path).select(*dumps.columns)
 
 
 def top_share_history(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mapwatch.operators import joblogs, loadtest, metadata, record_refresh, servers, wms
 from mapwatch.plans import inputs
-from mapwatch.session import read_table
+from mapwatch.session import cut_lineage, new_run_dir, read_table
 from mapwatch.sources import loadtest as loadtest_source
 from mapwatch.sources import servers as server_source
 from mapwatch.sources.captures import read_cdn_reports as _read_cdn_reports
@@ -124,7 +124,10 @@ def wms_replay_wgs84(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_replay_requests(spark: SparkSession, root: str) -> DataFrame:
-    return loadtest.export_replay_requests(inputs.requests(spark, root, ["path", "status"]))
+    """The export-map replay set, also written as pipe-delimited files, one folder per service."""
+    replay = cut_lineage(loadtest.export_replay_requests(inputs.requests(spark, root, ["path", "status"])))
+    loadtest.write_replay_files(replay, new_run_dir(spark, "export-replay"))
+    return replay
 
 
 def wms_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +135,10 @@ def wms_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_probes(spark: SparkSession, root: str) -> DataFrame:
-    return wms.score_probes(read_table(spark, root, "captures"))
+    """Scores of the captured probes, appended to a probe log and read back from it."""
+    scores, path = wms.score_probes(read_table(spark, root, "captures")), new_run_dir(spark, "probe-log")
+    wms.append_probe_log(scores, path)
+    return spark.read.schema(scores.schema).parquet(path)
 
 
 def wms_check(spark: SparkSession, root: str) -> DataFrame:

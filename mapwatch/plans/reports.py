@@ -29,11 +29,6 @@ def _rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
     return cut_lineage(inputs.rollup(spark, root, name))
 
 
-def ingest_rollups(spark: SparkSession, root: str) -> DataFrame:
-    """All six rollups of the whole access log as one long table, computed in one batch."""
-    return _rollups(spark, root)
-
-
 def share_table(spark: SparkSession, root: str, dimension: str = "referer") -> DataFrame:
     return reports.share_table(_rollup(spark, root, dimension), dimension)
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mapwatch.operators.common import spread_by
 from mapwatch.operators.rollups import (
     MEASURES,
     ROLLUP_COLUMNS,
@@ -180,7 +181,7 @@ def ingest_fragments(
         rows = stored_rows(aggregates, catalog).withColumns(
             {"day": F.to_date("period"), "batch": F.lit(batch)}
         )
-        _write(rows.repartition("rollup", "day"), _part(spark, store, "facts", version), ["rollup", "day", "batch"])
+        _write(spread_by(rows, "rollup", "day"), _part(spark, store, "facts", version), ["rollup", "day", "batch"])
         rejects = parsed.filter(~F.col("accepted")).select("fragment", "line_no", "raw_text", F.lit(batch).alias("batch"))
         _write(rejects, _part(spark, store, "rejects", version), ["batch"])
         unknown = unknown_service_rows(aggregates, catalog).withColumn("batch", F.lit(batch))
@@ -194,13 +195,24 @@ def ingest_fragments(
     return batch
 
 
+def add_rollups(spark: SparkSession, rollups: DataFrame, store: str, batch_id: str) -> None:
+    """Add computed rollup rows to the store as batch ``batch_id``; a batch that is committed already is left alone."""
+    version = current_version(spark, store)
+    if any(key.rpartition(".")[0] == batch_id for key in committed_batches(spark, store, version)):
+        return
+    batch = f"{batch_id}.{uuid.uuid4().hex[:12]}"
+    rows = rollups.select(*ROLLUP_COLUMNS).withColumns({"day": F.to_date("period"), "batch": F.lit(batch)})
+    _write(spread_by(rows, "rollup", "day"), _part(spark, store, "facts", version), ["rollup", "day", "batch"])
+    _mark(spark, store, version, batch)
+
+
 def rewrite(
     spark: SparkSession, store: str, facts: DataFrame, ledger: DataFrame | None = None,
-    dimension: DataFrame | None = None,
+    dimension: DataFrame | None = None, batches: list[str] | None = None,
 ) -> str:
     """Write ``facts`` (ledger and dimension carried over unless given) as a new version, then commit it.
 
-    Everything is materialized in the new folder before the commit marker is written, so
+    ``batches`` names the batch keys of the new rows where they differ from the live ones. Everything is materialized in the new folder before the commit marker is written, so
     a failed rewrite leaves the live version as it was. Returns the new version.
     """
     old = current_version(spark, store)
@@ -209,10 +221,10 @@ def rewrite(
     if dimension is not None:
         dimension.write.mode("append").partitionBy("dimension").parquet(_part(spark, store, "dimension", new))
     facts = facts.withColumn("day", F.to_date("period")) if "day" not in facts.columns else facts
-    _write(facts.select(*[f.name for f in FACT_SCHEMA.fields]).repartition("rollup", "day"),
+    _write(spread_by(facts.select(*FACT_SCHEMA.names), "rollup", "day"),
            _part(spark, store, "facts", new), ["rollup", "day", "batch"])
     _write(ledger.select(*LEDGER_SCHEMA.names), _part(spark, store, "ledger", new), ["batch"])
-    for key in [r.batch for r in ledger.select("batch").distinct().collect()]:
+    for key in batches or committed_batches(spark, store, old):
         _mark(spark, store, new, key)
     _commit(spark, store, new)
     return new
@@ -263,19 +275,26 @@ def retain(spark: SparkSession, store: str, as_of, days: int = 30) -> str:
 
 
 def rollback(spark: SparkSession, store: str, cutoff) -> DataFrame:
-    """Remove every stored row at or after ``cutoff``; returns rows removed and kept per rollup."""
+    """Remove every row at or after ``cutoff``; returns rows removed and kept per rollup.
+
+    Counts and stored rows are those of the read view, so the kept rows are stored as one batch.
+    """
     from mapwatch.operators.maintenance import rollback_counts, rollback_to
 
-    facts = read_facts(spark, store)
-    counts = rollback_counts(facts, cutoff).collect()
-    rewrite(spark, store, rollback_to(facts, cutoff), dimension=read_dimension(spark, store))
+    rows = read_rollups(spark, store)
+    counts = rollback_counts(rows, cutoff).collect()
+    _rewrite_as_one_batch(spark, store, rollback_to(rows, cutoff))
     return spark.createDataFrame(counts, "rollup string, removed bigint, kept bigint")
 
 
+def _rewrite_as_one_batch(spark: SparkSession, store: str, rows: DataFrame) -> str:
+    ledger = read_ledger(spark, store).drop("batch").distinct().withColumn("batch", F.lit("compacted"))
+    return rewrite(spark, store, rows.withColumn("batch", F.lit("compacted")), ledger=ledger,
+                   dimension=read_dimension(spark, store), batches=["compacted"])
+
+
 def compact_store(spark: SparkSession, store: str) -> str:
     """Collapse all committed batches into one batch by summing duplicate keys, as a new version."""
     from mapwatch.operators.maintenance import compact
 
-    facts = compact(read_facts(spark, store).select(*ROLLUP_COLUMNS)).withColumn("batch", F.lit("compacted"))
-    ledger = read_ledger(spark, store).drop("batch").distinct().withColumn("batch", F.lit("compacted"))
-    return rewrite(spark, store, facts, ledger=ledger, dimension=read_dimension(spark, store))
+    return _rewrite_as_one_batch(spark, store, compact(read_facts(spark, store).select(*ROLLUP_COLUMNS)))

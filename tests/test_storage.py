@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from mapwatch.operators import maintenance, monthly, traffic, wms
 from mapwatch.operators.loadtest import export_replay_requests, write_replay_files
 from mapwatch.operators.rollups import compute_rollups
-from mapwatch.plans import inputs
+from mapwatch.plans import inputs, operations
+from mapwatch.plans import maintenance as jobs
 from mapwatch.session import read_table
 from mapwatch.sources import store
 from mapwatch.sources.access import accepted_requests, read_access_lines
+from mapwatch.sources.catalog import listed_services
 from mapwatch.streaming.ingest import stream_rollups
 
 ROLLUP_COLS = ["rollup", "period", "key", "hits", "errors", "nbytes", "export_mapdraws", "wms_mapdraws"]
@@ -161,3 +163,55 @@ def test_restarted_stream_resumes_without_loss_or_double_counting(spark, sf0001,
     first.write.parquet(os.path.join(incoming, "part-c"))  # a re-delivery of fragments already ingested
     result = stream_rollups(spark, os.path.join(incoming, "*"), catalog, target, checkpoint)
     assert _rows(result, ROLLUP_COLS) == _rows(compute_rollups(accepted_requests(lines), catalog), ROLLUP_COLS)
+
+
+def test_an_added_batch_counts_once_however_often_it_is_retried(spark, sf0001, scratch):
+    rollups = inputs.rollups(spark, sf0001)
+    for _ in range(2):
+        store.add_rollups(spark, rollups, scratch, "b1")
+    assert _rows(store.read_facts(spark, scratch), ROLLUP_COLS) == _rows(rollups, ROLLUP_COLS)
+
+
+def _new_folder(root, label, before):
+    return next(os.path.join(root, d) for d in os.listdir(root) if d.startswith(label + "-") and d not in before)
+
+
+def test_jobs_leave_their_stored_tables_behind(spark, sf0001):
+    root = spark.conf.get("spark.checkpoint.dir")
+    os.makedirs(root, exist_ok=True)
+    before = set(os.listdir(root))
+    counts = {r.rollup: r for r in jobs.rollback_to(spark, sf0001, dt.datetime(2025, 3, 1)).collect()}
+    kept = store.read_facts(spark, _new_folder(root, "rollups", before))
+    assert kept.filter(F.col("period") >= F.lit(dt.datetime(2025, 3, 1))).count() == 0
+    assert {r.rollup: r["count"] for r in kept.groupBy("rollup").count().collect()} == {
+        k: r.kept for k, r in counts.items() if r.kept}
+
+    before = set(os.listdir(root))
+    monday = dt.datetime(2025, 3, 31, 12)
+    left = jobs.apply_retention(spark, sf0001, monday)
+    target = _new_folder(root, "rollups", before)
+    assert {r.rollup for r in left.select("rollup").distinct().collect()} <= {"service", "summary", "minute"}
+    assert store.read_dimension(spark, target).count() == 0
+    assert left.filter((F.col("rollup") == "service") & (F.col("period") < F.lit(monday - dt.timedelta(days=30)))).count() == 0
+
+    before = set(os.listdir(root))
+    services = jobs.backfill_service_type(spark, sf0001)
+    facts = spark.read.parquet(os.path.join(_new_folder(root, "services", before), "service_facts"))
+    assert {r.service_id for r in facts.collect()} == {r.id for r in services.collect()}
+
+    before = set(os.listdir(root))
+    replay = operations.export_replay_requests(spark, sf0001)
+    files = spark.read.option("sep", "|").csv(_new_folder(root, "export-replay", before))
+    assert files.count() == replay.count() > 0
+
+
+def test_the_last_listed_type_wins(spark):
+    listings = spark.createDataFrame(
+        [(1, [("Sea/Ice", "MapServer"), ("Sea/Ice", "FeatureServer")]), (2, None)],
+        "listing_id long, services array<struct<name:string,type:string>>")
+    services = spark.createDataFrame([(7, "Sea", "Ice", None), (8, "Sea", "Gone", None)],
+                                     "id long, folder string, service string, service_type string")
+    facts = spark.createDataFrame([(7, 1), (8, 1)], "service_id long, hits long")
+    kept, kept_facts = maintenance.backfill_service_type(services, facts, listed_services(listings))
+    assert [(r.id, r.service_type) for r in kept.collect()] == [(7, "FeatureServer")]
+    assert [r.service_id for r in kept_facts.collect()] == [7]
