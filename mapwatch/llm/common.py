@@ -52,7 +52,7 @@ def words(text: Column) -> Column:
 def spread_join(left: DataFrame, right: DataFrame, keys: list[str], spread: str, salts: int = 32) -> DataFrame:
     """Left join on null-safe ``keys`` where one key may hold a large share of ``left``.
 
-    ``right`` has one small row per key. It is repeated once per salt, and ``left`` rows of
+    ``right`` has one small row for each of few keys. It is repeated once per salt, and ``left`` rows of
     one key are dealt over the salts by the hash of column ``spread``, so no task gets all
     rows of a key. Spark still broadcasts ``right`` where its size statistics allow it.
     """
@@ -68,6 +68,17 @@ def spread_join(left: DataFrame, right: DataFrame, keys: list[str], spread: str,
     return left.join(right, on, "left").drop("_salt", "_right_salt", *[f"_right_{k}" for k in keys])
 
 
+def lookup_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` with a ``right`` that has one row per key and grows with the corpus.
+
+    The null-safe comparison hashes the key anew, so both sides come straight from a shuffle
+    made for this join. Adaptive execution can then deal the rows of a hot key over several
+    tasks, and no row of ``right`` has to be repeated in advance.
+    """
+    right = right.withColumnRenamed(key, "_right")
+    return left.join(right, F.col(key).eqNullSafe(F.col("_right")), "left").drop("_right")
+
+
 def running_total(df: DataFrame, order: list[Column], value: str, name: str, steps: Steps) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows before this one in ``order``.
 

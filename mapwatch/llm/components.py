@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapwatch.llm.common import Steps, spread_join
+from mapwatch.llm.common import Steps, lookup_join
 
 
 def _lowest(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def components(links: DataFrame, steps: Steps) -> DataFrame:
 
     Each round first links the larger neighbours of every node to its smallest neighbour,
     then the smaller ones, until only stars around the roots are left. The number of links
-    never grows, and a node with very many neighbours is joined in shares.
+    never grows, and a node with very many neighbours is split by :func:`lookup_join`.
     """
     links = steps.keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct(), "links-0")
     seen, step = None, 0
@@ -28,11 +28,11 @@ def components(links: DataFrame, steps: Steps) -> DataFrame:
         seen, step = state, step + 1
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         up = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
-        large = spread_join(up, _lowest(both), ["a"], "b").select(
+        large = lookup_join(up, _lowest(both), "a").select(
             F.col("b").alias("a"), F.least("a", "low").alias("b")
         ).distinct()
         large = steps.keep(large, f"large-{step}")
-        joined = spread_join(large, _lowest(large), ["a"], "b")
+        joined = lookup_join(large, _lowest(large), "a")
         small = joined.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l")).select("l.*")
         links = steps.keep(small.filter("a > b").distinct(), f"links-{step}")
     return links.groupBy("a").agg(F.min("b").alias("root")).select(F.col("a").alias("node"), "root").unionByName(

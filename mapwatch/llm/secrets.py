@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapwatch.llm.common import Steps, let, spread_join
+from mapwatch.llm.common import Steps, let, lookup_join
 
 # Kinds in their order of listing. The last is only reported where one owner alone uses the value.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -89,7 +89,7 @@ def scan_secrets(documents: DataFrame, steps: Steps, owner: str = "source", repo
     owners = places.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories")).groupBy("value").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")
     )
-    live = spread_join(candidates.select("_id", "value"), owners, ["value"], "_id").groupBy("_id").agg(
+    live = lookup_join(candidates.select("_id", "value"), owners, "value").groupBy("_id").agg(
         F.collect_set(F.when(F.col("owners") <= most_owners, F.col("value"))).alias("_live")
     ).withColumnRenamed("_id", "_of")
     is_live = lambda s: F.array_contains(F.coalesce("_live", F.array().cast("array<bigint>")), s["value"])

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapwatch.llm.common import Steps, spread_join
+from mapwatch.llm.common import Steps, lookup_join
 from mapwatch.llm.components import components
 
 # For each byte value, its eight bits in the eight byte lanes of one 64-bit number.
@@ -100,7 +100,7 @@ def close_pairs(prints: DataFrame, steps: Steps) -> DataFrame:
     ])
     postings = prints.select("print", F.explode(keys).alias("key"))
     lists = postings.groupBy("key").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
-    shared = steps.keep(postings.join(lists, "key"), "postings")
+    shared = steps.keep(lookup_join(postings, lists, "key").filter("length is not null"), "postings")
 
     short = shared.filter(F.col("length") <= PAIRWISE)
     met = short.select("key", F.col("print").alias("a")).join(short.select("key", F.col("print").alias("b")), "key").filter("a > b")
@@ -125,7 +125,7 @@ def name_groups(printed: DataFrame, steps: Steps) -> DataFrame:
         "print", "least_id", F.coalesce("root", "print").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return rooted.select("print", "root").join(named, "root").select("print", "component_id")
+    return lookup_join(rooted.select("print", "root"), named, "root").select("print", "component_id")
 
 
 def near_duplicate_groups(documents: DataFrame, steps: Steps, width: int = 3) -> DataFrame:
@@ -137,7 +137,7 @@ def near_duplicate_groups(documents: DataFrame, steps: Steps, width: int = 3) ->
     no other.
     """
     printed = steps.keep(documents.select("doc_id", fingerprint(F.col("text"), width).alias("print")), "prints")
-    return spread_join(printed, name_groups(printed, steps), ["print"], "doc_id")
+    return lookup_join(printed, name_groups(printed, steps), "print")
 
 
 def drop_near_duplicates(documents: DataFrame, steps: Steps, width: int = 3) -> DataFrame:
@@ -151,7 +151,7 @@ def drop_near_duplicates(documents: DataFrame, steps: Steps, width: int = 3) ->
     )
     printed = rows.select("doc_id", "row", "print")
     kept = (
-        spread_join(printed, name_groups(printed, steps), ["print"], "row")
+        lookup_join(printed, name_groups(printed, steps), "print")
         .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("component_id").agg(F.min("row").alias("row"))
     )
