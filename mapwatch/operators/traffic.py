@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapwatch.functions.status import below_300_error
-from mapwatch.functions.urls import normalize_referer
+from mapwatch.functions.urls import normalize_referer, with_referer_query_mode
 from mapwatch.operators.common import GIB, MIB, first_per_group, grain_seconds, spread_by, truncate, with_sequence
 
 
@@ -308,6 +308,48 @@ def write_usage_dumps(dumps: DataFrame, path: str) -> None:
     )
 
 
+def unrefused_referer_hits(requests: DataFrame) -> DataFrame:
+    """Hits other than 403 per day and referer; 0 where all of a day's requests were refused."""
+    rows = with_referer_query_mode(requests, "referer", "_ref")
+    return rows.groupBy(F.to_date("ts").alias("day"), F.col("_ref").alias("referer")).agg(
+        F.count_if(F.col("status") != 403).alias("hits")
+    )
+
+
+def leading_referer_history(daily: DataFrame, n: int = 7) -> DataFrame:
+    """All days of the ``n`` referers with the most hits on the newest day; ties go to the smaller referer."""
+    newest = daily.filter(F.col("day") == daily.select(F.max("day")).scalar())
+    leading = newest.orderBy(F.desc("hits"), F.asc("referer")).limit(n).select("referer")
+    return daily.join(leading, "referer", "left_semi").select("day", "referer", "hits")
+
+
+def monthly_usage(requests: DataFrame) -> DataFrame:
+    """Site usage per month: volume, visits, distinct clients, URLs, referers and agents, busiest day and hour.
+
+    A visit counts in the month it starts in. ``requests`` is read several times.
+    """
+    month = F.trunc("ts", "month").alias("month")
+    hours = requests.groupBy(F.date_trunc("hour", "ts").alias("ts")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == 200).alias("files"), F.sum("nbytes").alias("nbytes")
+    )
+    days = hours.groupBy(month, F.to_date("ts").alias("day")).agg(
+        F.sum("n").alias("n"), F.sum("files").alias("files"), F.sum("nbytes").alias("nbytes"), F.max("n").alias("hour")
+    )
+    totals = days.groupBy("month").agg(
+        F.sum("n").alias("hits"), F.sum("files").alias("files"), (F.sum("nbytes") / 1024).alias("kbytes"),
+        F.avg("n").alias("avg_hits_per_day"), F.max("n").alias("max_hits_per_day"), F.max("hour").alias("max_hits_per_hour"),
+    )
+    names = requests.groupBy(month).agg(
+        F.count_distinct("ip").alias("sites"), F.count_distinct(F.substring_index("path", "?", 1)).alias("urls"),
+        F.count_distinct("referer").alias("referers"), F.count_distinct("user_agent").alias("agents"),
+    )
+    started = visits(requests).groupBy(F.trunc("start", "month").alias("month")).agg(F.count(F.lit(1)).alias("visits"))
+    return totals.join(names, "month").join(started, "month", "left").select(
+        "month", "hits", "files", "kbytes", F.coalesce("visits", F.lit(0)).alias("visits"), "sites", "urls", "referers",
+        "agents", "avg_hits_per_day", "max_hits_per_day", "max_hits_per_hour",
+    )
+
+
 def status_classes_by_hour(requests: DataFrame) -> DataFrame:
     """Hits per UTC hour and status class (1xx to 5xx, and 000 for dropped connections).
 

@@ -13,7 +13,7 @@ from mapwatch.operators.reports import service_share_table
 from mapwatch.operators.rollups import service_hourly
 from mapwatch.operators.rollups import unknown_service_requests as _unknown_service_requests
 from mapwatch.plans import inputs
-from mapwatch.session import new_run_dir
+from mapwatch.session import cut_lineage, new_run_dir
 from mapwatch.sources.access import parse_access_log as _parse_access_log
 from mapwatch.sources.access import parse_combined_log as _parse_combined_log
 
@@ -154,6 +154,18 @@ def visits(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame
     return traffic.visits(inputs.requests(spark, root, ["ts", "ip"]), gap_seconds)
 
 
+def non403_referer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily hits that were not refused, for the seven leading referers of the newest day."""
+    daily = traffic.unrefused_referer_hits(inputs.requests(spark, root, ["ts", "referer", "status"]))
+    return traffic.leading_referer_history(cut_lineage(daily))
+
+
+def monthly_usage_report(spark: SparkSession, root: str, ignored_clients: tuple[str, ...] = ()) -> DataFrame:
+    """The monthly site-usage figures, without the requests of ``ignored_clients``."""
+    rows = inputs.requests(spark, root, ["ts", "ip", "status", "nbytes", "path", "referer", "user_agent"])
+    return traffic.monthly_usage(cut_lineage(rows.filter(~F.col("ip").isin(*ignored_clients)) if ignored_clients else rows))
+
+
 def search_terms(spark: SparkSession, root: str) -> DataFrame:
     return traffic.search_terms(inputs.requests(spark, root, ["referer"]))
 
@@ -355,6 +367,30 @@ t AS (
 SELECT fragment, line_no, g.exp <> '' AS export_draw, g.wms <> '' AS wms_draw FROM t WHERE m
 """
 
+MONTHLY_USAGE_REPORT_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+marked AS (
+    SELECT ts, coalesce(epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 1800, true) AS starts FROM requests
+),
+started AS (SELECT date_trunc('month', ts)::DATE AS month, count(*)::BIGINT AS visits FROM marked WHERE starts GROUP BY 1),
+hourly AS (SELECT date_trunc('hour', ts) AS hour, count(*)::BIGINT AS n FROM requests GROUP BY 1),
+daily AS (SELECT hour::DATE AS day, sum(n)::BIGINT AS n, max(n) AS busiest FROM hourly GROUP BY 1),
+peaks AS (
+    SELECT date_trunc('month', day)::DATE AS month, avg(n) AS avg_hits_per_day, max(n) AS max_hits_per_day,
+           max(busiest) AS max_hits_per_hour
+    FROM daily GROUP BY 1
+),
+totals AS (
+    SELECT date_trunc('month', ts)::DATE AS month, count(*)::BIGINT AS hits,
+           (count(*) FILTER (status = 200))::BIGINT AS files, sum(nbytes) / 1024 AS kbytes,
+           count(DISTINCT ip)::BIGINT AS sites, count(DISTINCT split_part(path, '?', 1))::BIGINT AS urls,
+           count(DISTINCT referer)::BIGINT AS referers, count(DISTINCT user_agent)::BIGINT AS agents
+    FROM requests GROUP BY 1
+)
+SELECT month, hits, files, kbytes, visits, sites, urls, referers, agents, avg_hits_per_day, max_hits_per_day, max_hits_per_hour
+FROM totals JOIN peaks USING (month) JOIN started USING (month)
+"""
+
 VISITS_SQL = f"""
 WITH {inputs.REQUESTS_SQL},
 marked AS (

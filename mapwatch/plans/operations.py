@@ -200,7 +200,7 @@ def audit_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables registered as views under their names), one per query.
-_MESSAGES_SQL = """
+MESSAGES_SQL = """
 _pages AS (
     SELECT * FROM log_pages
     QUALIFY row_number() OVER (PARTITION BY server_id, query_start_ms, page_no ORDER BY fetched_at) = 1
@@ -214,25 +214,25 @@ messages AS (
 )"""
 
 SERVER_LOG_MESSAGES_SQL = f"""
-WITH {_MESSAGES_SQL}
+WITH {MESSAGES_SQL}
 SELECT * FROM messages
 """
 
 ERRORS_BY_MACHINE_CODE_SQL = f"""
-WITH {_MESSAGES_SQL}
+WITH {MESSAGES_SQL}
 SELECT machine, code, grouping(code) = 0 AS code_level, count(*)::BIGINT AS messages
 FROM messages WHERE elapsed IS NOT NULL
 GROUP BY GROUPING SETS ((machine, code), (machine))
 """
 
 ERRORS_BY_HOUR_SQL = f"""
-WITH {_MESSAGES_SQL}
+WITH {MESSAGES_SQL}
 SELECT date_trunc('hour', time) AS hour, count(*)::BIGINT AS messages
 FROM messages WHERE code IS NOT NULL GROUP BY ALL
 """
 
 TOP_ERROR_SOURCES_SQL = f"""
-WITH {_MESSAGES_SQL},
+WITH {MESSAGES_SQL},
 c AS (SELECT source, count(*)::BIGINT AS errors FROM messages WHERE code IS NOT NULL GROUP BY ALL)
 SELECT source, errors, (row_number() OVER (ORDER BY errors DESC, source NULLS LAST))::INTEGER AS rank
 FROM c QUALIFY rank <= 10
@@ -312,7 +312,7 @@ GROUP BY d.doc_id, d.folder, d.service
 """
 
 FILTER_SERVER_LOGS_SQL = f"""
-WITH {_MESSAGES_SQL},
+WITH {MESSAGES_SQL},
 bounds AS (SELECT max(time) AS e FROM messages)
 SELECT server_id, query_start_ms, page_no, pos, time, level, machine, code, source, message
 FROM messages, bounds
