@@ -113,12 +113,12 @@ def repeated_names(asked: DataFrame, ranges: int, width: int) -> DataFrame:
 
 
 def ask(block: str, names: np.ndarray, ranges: int, width: int) -> pd.DataFrame:
-    """A block's distinct names, split by range and packed."""
+    """A block's distinct names, split by range and packed; no rows without names."""
     distinct = np.unique(names)
     parts = _part(distinct, ranges)
     filled, starts = np.unique(parts, return_index=True)
     packed = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return pd.DataFrame({"block": block, "part": filled.astype(np.int32), "names": [p.T.tobytes() for p in np.split(packed, starts[1:])]})
+    return pd.DataFrame({"block": block, "part": filled.astype(np.int32), "names": [p.T.tobytes() for p in np.split(packed, starts)[1:]]})
 
 
 def _part(names: np.ndarray, ranges: int) -> np.ndarray:
