@@ -14,6 +14,20 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 OWNED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}+"
 KINDS = ["assign", "access", "hex", "owned"]
 
+# A letter and those that often follow it in English, French, German or Spanish words.
+FOLLOWERS = """
+    abcdeghijklmnopqrstuvy baeiloruy caehiklortuy dadehinorstuwy eabcdefghijklmnopqrstuvwxyz faefilortuy gaehinorsuy
+    habceghiklnoprstuvwz iabcdefgilmnopqrstuvz jaeou kaeisy lacdeilmorstuy mabeimopsuy nabcdefghijklmnopqrstuvwyz
+    oabcdefgijlmnopqrstuvw paefhiloprst qu rabcdeghijklmnopqrstuvwyz sabcdeghijlmopqrstu tabceghiklnoprstuvwyz
+    uabceilmnopqrstvx vaeio waehios xaeort yeopt zaceu
+"""
+_RARE = "|".join(f"{pair[0]}(?![{pair[1:]}])(?=[a-z])" for pair in FOLLOWERS.split())
+# Characters whose successor is unusual in words and numbers, unless a capitalized word begins there.
+ODD = rf"(?!.[A-Z][a-z][a-z])(?:[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])|[+]|(?i:{_RARE}))"
+CODE = r"(?<![A-Za-z0-9])(?:[0-9A-F]{20,}|[0-9A-F]{8}(?:-[0-9A-F]{4}){3}-[0-9A-F]{12})(?![A-Za-z0-9])"
+MIN_ODD = 6
+MIN_ODD_SHARE = 0.3
+
 
 def find_spans(text: Column, pattern: str, kind: str) -> Column:
     """All matches of ``pattern`` as ``start, kind, end, value``, in code points.
@@ -43,6 +57,20 @@ def find_spans(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), place(pairs)).otherwise(none)
 
 
+def looks_random(value: Column) -> Column:
+    """Whether a long mixed string has the form of a credential, not of a link, a path or a name.
+
+    Links and names consist of words and numbers between separators. A part counts as random
+    if at least 0.3 of its steps from one character to the next are unusual in these, and all
+    such parts together need six of those steps. Abbreviations of up to five letters never
+    count. Hexadecimal codes in capitals always look random.
+    """
+    odd = lambda part: F.regexp_count(part, F.lit(ODD))
+    parts = F.filter(F.split(value, "[-/_]+"), lambda part: ~part.rlike("^[A-Za-z]{0,5}$"))
+    add = lambda total, part: total + F.when(odd(part) >= MIN_ODD_SHARE * (F.length(part) - 1), odd(part)).otherwise(0)
+    return value.rlike(CODE) | (F.aggregate(parts, F.lit(0), add) >= MIN_ODD)
+
+
 def count_kind(spans: Column, kind: int) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
@@ -63,7 +91,7 @@ def scan_secrets(documents: DataFrame, steps: Steps, owner: str = "source", repo
     ``most_owners`` owners is a copied example, any other is specific to its owner and
     looks live. ``base`` holds assigned values of 8 characters or more, access keys and
     long hexadecimal strings, always. Long mixed strings that no base span overlaps are
-    added to ``spans`` only if they look live.
+    added to ``spans`` only if they look random and live, so links, paths and names stay.
 
     A null text is empty, missing owners count as one owner, and repeated rows give no
     further owners. Added columns replace columns of the same name.
@@ -73,7 +101,8 @@ def scan_secrets(documents: DataFrame, steps: Steps, owner: str = "source", repo
     value = lambda s: F.when(s["kind"] == 0, F.regexp_extract(s["value"], ASSIGN, 2)).otherwise(s["value"])
     with_hash = lambda spans: F.transform(spans, lambda s: s.withField("value", F.xxhash64(value(s))))
     base = F.sort_array(F.concat(assigned, find_spans(text, ACCESS, "access"), find_spans(text, HEX, "hex")))
-    found = F.struct(with_hash(base).alias("base"), with_hash(find_spans(text, OWNED, "owned")).alias("more"))
+    owned = F.filter(find_spans(text, OWNED, "owned"), lambda s: looks_random(s["value"]))
+    found = F.struct(with_hash(base).alias("base"), with_hash(owned).alias("more"))
     apart = lambda f: F.struct(
         f["base"].alias("base"),
         F.filter(f["more"], lambda m: ~F.exists(f["base"], lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))).alias("more"),
