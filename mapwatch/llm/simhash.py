@@ -118,14 +118,17 @@ def close_pairs(prints: DataFrame, steps: Steps) -> DataFrame:
 
 
 def name_groups(printed: DataFrame, steps: Steps) -> DataFrame:
-    """``print, component_id`` for each distinct ``print`` in rows of ``doc_id`` and ``print``."""
+    """``print, root, component_id`` for each distinct ``print`` in rows of ``doc_id`` and ``print``.
+
+    ``root`` is a fingerprint that tells groups apart, also those whose smallest ids are equal or null.
+    """
     distinct = steps.keep(printed.groupBy("print").agg(F.min("doc_id").alias("least_id")), "distinct")
     roots = components(close_pairs(distinct.select("print"), steps), steps)
     rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "least_id", F.coalesce("root", "print").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return lookup_join(rooted.select("print", "root"), named, "root").select("print", "component_id")
+    return lookup_join(rooted.select("print", "root"), named, "root").select("print", "root", "component_id")
 
 
 def near_duplicate_groups(documents: DataFrame, steps: Steps, width: int = 3) -> DataFrame:
@@ -137,7 +140,7 @@ def near_duplicate_groups(documents: DataFrame, steps: Steps, width: int = 3) ->
     no other.
     """
     printed = steps.keep(documents.select("doc_id", fingerprint(F.col("text"), width).alias("print")), "prints")
-    return lookup_join(printed, name_groups(printed, steps), "print")
+    return lookup_join(printed, name_groups(printed, steps).drop("root"), "print")
 
 
 def drop_near_duplicates(documents: DataFrame, steps: Steps, width: int = 3) -> DataFrame:
@@ -153,6 +156,6 @@ def drop_near_duplicates(documents: DataFrame, steps: Steps, width: int = 3) ->
     kept = (
         lookup_join(printed, name_groups(printed, steps), "print")
         .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id").agg(F.min("row").alias("row"))
+        .groupBy("root").agg(F.min("row").alias("row"))
     )
     return rows.join(kept, "row", "left_semi").select("document.*")
