@@ -19,29 +19,22 @@ MAX_HOST_RATE = 0.75
 def repeated_words(found: Column) -> Column:
     """Words that lie in a window of three words found twice or more in the array.
 
-    Every window becomes one long: its hash in the high bits, its position in as many low
-    bits as the array needs. In the sorted longs, copies of a window are neighbours and
-    ascend by position. The positions of windows with an equal neighbour are sorted, and
-    each adds three words less what it overlaps with the one before.
+    Every window becomes its 64-bit hash and its position. Sorted, copies of a window are
+    neighbours and ascend by position. The positions of windows with an equal neighbour are
+    sorted, and each adds three words less what it overlaps with the one before.
     """
 
-    def positions(args: Column) -> Column:
-        text, bits = args["words"], args["bits"]
-        packed = F.sort_array(F.transform(
+    def windows(text: Column) -> Column:
+        return F.sort_array(F.transform(
             F.slice(text, 1, F.greatest(F.size(text) - 2, F.lit(0))),
-            lambda word, i: _shift_up(
-                F.xxhash64(word, F.get(text, i + 1), F.get(text, i + 2)), bits
-            ).bitwiseOR(i.cast("long")),
+            lambda word, i: F.struct(F.xxhash64(word, F.get(text, i + 1), F.get(text, i + 2)).alias("hash"), i.alias("at")),
         ))
-        return F.struct(packed.alias("packed"), bits.alias("bits"))
 
-    def covered(args: Column) -> Column:
-        packed, bits = args["packed"], args["bits"]
-        window = lambda value: _shift_down(value, bits)
-        repeated = F.filter(packed, lambda value, i: (
-            (window(value) == window(F.get(packed, i + 1))) | ((i > 0) & (window(value) == window(F.get(packed, i - 1))))
+    def covered(placed: Column) -> Column:
+        repeated = F.filter(placed, lambda window, i: (
+            (window["hash"] == F.get(placed, i + 1)["hash"]) | ((i > 0) & (window["hash"] == F.get(placed, i - 1)["hash"]))
         ))
-        return F.sort_array(F.transform(repeated, lambda value: value.bitwiseAND(_shift_up(F.lit(1).cast("long"), bits) - 1)))
+        return F.sort_array(F.transform(repeated, lambda window: window["at"].cast("long")))
 
     def total(starts: Column) -> Column:
         return F.aggregate(
@@ -49,16 +42,7 @@ def repeated_words(found: Column) -> Column:
             F.lit(0).cast("long"), lambda a, b: a + b,
         )
 
-    bits = F.length(F.bin(F.size(found)))
-    return let(let(let(F.struct(found.alias("words"), bits.alias("bits")), positions), covered), total)
-
-
-def _shift_up(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits)
-
-
-def _shift_down(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftrightunsigned", value, bits)
+    return let(let(let(found, windows), covered), total)
 
 
 def measures(text: Column) -> Column:
