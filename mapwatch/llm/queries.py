@@ -39,13 +39,13 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets found in each document: counts by kind, and all spans."""
+    """Secrets found in each document: counts by kind, all spans, and how far they are spread."""
     documents = read_table(spark, root, "documents").select("doc_id", "text", "source", "lang")
     found = scan_secrets(documents, Steps(spark, "secrets"))
     counts = [count_kind(F.col("base"), k).alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select(
         "doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
-        "n_live", "n_examples",
+        "n_live", "n_examples", "n_repositories",
     )
 
 

@@ -82,7 +82,7 @@ def listed(spans: Column) -> Column:
 
 
 def scan_secrets(documents: DataFrame, steps: Steps, owner: str = "source", repository: str = "lang", most_owners: int = 1) -> DataFrame:
-    """The columns of ``documents`` but for ``text``, with its secrets: ``base, spans, n_live, n_examples``.
+    """The columns of ``documents`` but for ``text``, with its secrets: ``base, spans, n_live, n_examples, n_repositories``.
 
     ``base`` and ``spans`` are arrays of ``start, kind, end, value``, the value as a hash.
 
@@ -93,6 +93,9 @@ def scan_secrets(documents: DataFrame, steps: Steps, owner: str = "source", repo
     long hexadecimal strings, always. Long mixed strings that no base span overlaps are
     added to ``spans`` only if they look random and live, so links, paths and names stay.
 
+    ``n_repositories`` is the number of repositories that hold the most widespread secret in
+    ``spans``, 0 without any: how many places have to change if it is replaced.
+
     A null text is empty, missing owners count as one owner, and repeated rows give no
     further owners. Added columns replace columns of the same name.
     """
@@ -110,16 +113,18 @@ def scan_secrets(documents: DataFrame, steps: Steps, owner: str = "source", repo
     scanned = steps.keep(
         documents.withColumns({"_id": F.monotonically_increasing_id(), "_found": let(found, apart)}).drop("text"), "scanned"
     )
+    in_base = lambda s: F.struct(s["value"].alias("value"), (s["kind"] < KINDS.index("owned")).alias("in_base"))
     candidates = scanned.select(
         "_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"),
-        F.explode(F.array_distinct(F.transform(F.concat("_found.base", "_found.more"), lambda s: s["value"]))).alias("value"),
-    )
+        F.explode(F.array_distinct(F.transform(F.concat("_found.base", "_found.more"), in_base))).alias("found"),
+    ).select("_id", "owner", "repository", "found.*")
     places = candidates.groupBy("value", "owner", "repository").agg(F.count(F.lit(1)).alias("rows"))
     owners = places.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories")).groupBy("value").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")
     )
-    live = lookup_join(candidates.select("_id", "value"), owners, "value").groupBy("_id").agg(
-        F.collect_set(F.when(F.col("owners") <= most_owners, F.col("value"))).alias("_live")
+    live = lookup_join(candidates.select("_id", "value", "in_base"), owners, "value").groupBy("_id").agg(
+        F.collect_set(F.when(F.col("owners") <= most_owners, F.col("value"))).alias("_live"),
+        F.max(F.when(F.col("in_base") | (F.col("owners") <= most_owners), F.col("repositories"))).alias("_repositories"),
     ).withColumnRenamed("_id", "_of")
     is_live = lambda s: F.array_contains(F.coalesce("_live", F.array().cast("array<bigint>")), s["value"])
     spans = F.sort_array(F.concat("_found.base", F.filter("_found.more", is_live)))
@@ -129,7 +134,8 @@ def scan_secrets(documents: DataFrame, steps: Steps, owner: str = "source", repo
         .withColumn("spans", spans)
         .withColumn("n_live", F.size(F.filter("spans", is_live)).cast("long"))
         .withColumn("n_examples", F.size("spans") - F.col("n_live"))
-        .drop("_id", "_of", "_found", "_live")
+        .withColumn("n_repositories", F.coalesce("_repositories", F.lit(0)).cast("long"))
+        .drop("_id", "_of", "_found", "_live", "_repositories")
     )
 
 
