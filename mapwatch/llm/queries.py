@@ -77,10 +77,23 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, kept as a rollup of signed changes."""
-    path = f"{Steps(spark, 'token-totals').path}/rollup"
+    """Documents and tokens by source, language and tokenizer version, kept as a rollup of signed changes.
+
+    The documents are committed in four parts, as deliveries would be: one arrives twice,
+    one without languages until a revision adds them, and one is withdrawn and restored.
+    The totals are those of all documents, each counted once.
+    """
+    steps = Steps(spark, "token-totals")
     counted = count_tokens(read_table(spark, root, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"))
-    commit_changes(spark, path, "all-documents", after=counted)
+    counted = steps.keep(counted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(4))), "counted")
+    plain, twice, revised, restored = (counted.filter(F.col("part") == n) for n in range(4))
+    unfiled = revised.withColumn("lang", F.lit(None).cast("string"))
+    path = f"{steps.path}/rollup"
+    for batch, before, after in [
+        ("plain", None, plain), ("twice", None, twice), ("twice", None, twice), ("unfiled", None, unfiled), ("filed", unfiled, revised),
+        ("delivered", None, restored), ("withdrawn", restored, None), ("restored", None, restored),
+    ]:
+        commit_changes(spark, path, batch, before, after)
     return token_rollup(spark, path)
 
 
