@@ -1,7 +1,7 @@
 """Ingest-job and database logs: noise removal, job run intervals and their lane timeline.
 
-Line order matters here, so every input row carries ``(path, line_no)`` and ordered
-work is windowed per file: one file is the largest unit any task holds.
+Line order matters here, so every input row carries ``(path, line_no)``. Job runs are
+windowed per file, so one file is the largest unit any of their tasks holds.
 """
 
 from __future__ import annotations
@@ -36,20 +36,19 @@ def drop_noise_pairs(lines: DataFrame, path_filter: str = "/postgresql/") -> Dat
     Scanning in line order, a line pairs with the one before it when that one is an error
     line not already consumed by a pair. Runs of lines that are both kinds therefore
     pair alternately; every other line, the last one included, is kept.
+    Lines are numbered over all files, so a huge file is dealt over many tasks.
     """
     rows = lines.filter(F.col("path").contains(path_filter)).select("path", "line_no", "line")
-    w = Window.partitionBy("path").orderBy("line_no")
-    err = F.col("line").rlike(NOISE_ERROR)
-    stmt = F.col("line").rlike(NOISE_STATEMENT)
-    rows = rows.withColumn("_p", stmt & F.coalesce(F.lag(err).over(w), F.lit(False)))
-    # Consecutive candidate pairs chain; within a chain only every other one is taken.
-    rows = rows.withColumn(
-        "_grp", F.sum(F.when(F.col("_p"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    k = F.row_number().over(Window.partitionBy("path", "_grp").orderBy("line_no")) - 1
-    rows = rows.withColumn("_second", F.col("_p") & (k % 2 == 1))
-    rows = rows.withColumn("_first", F.coalesce(F.lead("_second").over(w), F.lit(False)))
-    return rows.filter(~(F.col("_second") | F.col("_first"))).select("path", "line_no", "line")
+    rows = with_sequence(rows, [F.col("path"), F.col("line_no")], "_n")
+    errors = rows.filter(F.col("line").rlike(NOISE_ERROR)).select((F.col("_n") + 1).alias("_n"), "path")
+    candidates = cut_lineage(rows.filter(F.col("line").rlike(NOISE_STATEMENT)).select("_n", "path").join(errors, ["_n", "path"], "left_semi").select("_n"))
+    # Consecutive candidates chain; from a chain's start on, only every other one ends a pair.
+    follows = candidates.select((F.col("_n") + 1).alias("_n"), F.lit(True).alias("_follows"))
+    chained = candidates.join(follows, "_n", "left").withColumn("_start", F.when(F.col("_follows").isNull(), F.col("_n")))
+    chained = running_aggregate(chained, [F.col("_n")], "_start", "max", "_chain")
+    pairs = chained.filter((F.col("_n") - F.col("_chain")) % 2 == 0)
+    noise = pairs.select(F.explode(F.array(F.col("_n") - 1, F.col("_n"))).alias("_n"))
+    return rows.join(noise, "_n", "left_anti").select("path", "line_no", "line")
 
 
 def job_name(path: Column) -> Column:

@@ -7,6 +7,7 @@ over the collected inputs, or checked against a law the result must satisfy.
 from __future__ import annotations
 
 import collections
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -122,6 +123,27 @@ def _without_pairs(lines: pd.Series) -> pd.Series:
     return ~(first | first.shift(1, fill_value=False))
 
 
+def test_noise_pairs_of_one_long_log_use_many_tasks(spark):
+    error, statement = 'column "latest" does not exist at character 8', "select latest from wind_bnd"
+    kinds = ["ok", error, statement, f"{error} {statement}"]
+    draw = random.Random(4)
+    lines = [draw.choice(kinds) for _ in range(3000)]
+    kept = []
+    for number, line in enumerate(lines):
+        if kept and kept[-1][0] == number - 1 and error in kept[-1][1] and statement in line:
+            kept.pop()
+        else:
+            kept.append((number, line))
+    logs = spark.createDataFrame([("/postgresql/a.log", i, line) for i, line in enumerate(lines)], "path string, line_no long, line string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = joblogs.drop_noise_pairs(logs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.line_no, r.line) for r in got) == kept
+    assert len({r.task for r in got}) > 1
+
+
 def test_noise_pairs_are_dropped_together(spark, sf001):
     logs = read_table(spark, sf001, "text_logs").filter(F.col("path").contains("/postgresql/")).toPandas()
     expected = []
