@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwatch.llm.bpe import in_groups
-from mapwatch.llm.tokens import TextTokenizer
+from mapwatch.llm.tokens import text_tokenizer
 
 KEYS = ["source", "lang", "tokenizer"]
 _CHANGES = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
@@ -27,7 +27,7 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = TextTokenizer(tokenizer)
+        coder = text_tokenizer(tokenizer)
         for texts in batches:
             yield pd.Series([len(i) // coder.dtype.itemsize for group in in_groups(texts) for i in coder.encode(group)], dtype="int64")
 

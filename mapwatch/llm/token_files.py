@@ -21,7 +21,7 @@ from pyspark.sql import Window
 
 from mapwatch.llm.common import Steps
 from mapwatch.llm.bpe import in_groups
-from mapwatch.llm.tokens import TextTokenizer
+from mapwatch.llm.tokens import text_tokenizer
 
 BLOCK_IDS = 1 << 18
 END_ID = 0
@@ -58,10 +58,12 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, steps: St
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = TextTokenizer(tokenizer)
+        coder = text_tokenizer(tokenizer)
         for batch in batches:
-            ids = [i for group in in_groups(batch["text"]) for i in coder.encode(group)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids, "width": coder.dtype.itemsize})
+            names, at = batch["doc_id"].astype("Int64"), 0
+            for group in in_groups(batch["text"]):
+                yield pd.DataFrame({"doc_id": names.iloc[at : at + len(group)], "ids": coder.encode(group), "width": coder.dtype.itemsize})
+                at += len(group)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros(1, np.int64)

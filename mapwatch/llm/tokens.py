@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -15,15 +16,22 @@ from mapwatch.llm.bpe import printable_bytes
 
 
 class _Known(dict):
-    """Packed ids by word. A new word gets an empty array at once, to be filled with all others."""
+    """Packed ids by word. A new word gets an empty array at once, to be filled with all others.
 
-    def __init__(self) -> None:
+    ``older`` holds the words known before; those met again are taken over, the rest goes with it.
+    """
+
+    def __init__(self, older: dict[str, bytearray] | None = None) -> None:
         super().__init__()
+        self.older = dict(older or {})
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> bytearray:
-        self.new.append(word)
-        self[word] = found = bytearray()
+        found = self.older.pop(word, None)
+        if found is None:
+            self.new.append(word)
+            found = bytearray()
+        self[word] = found
         return found
 
 
@@ -37,7 +45,8 @@ class TextTokenizer:
     or that hold a special token, are encoded by the library as a whole.
     """
 
-    REMEMBERED = 500_000
+    # Beyond this number, words not met again since the last time are forgotten.
+    REMEMBERED = 700_000
     PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+")
 
     def __init__(self, path: str):
@@ -84,9 +93,15 @@ class TextTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian numbers of ``self.dtype``."""
         if len(self.known) > self.REMEMBERED:
-            self.known = _Known()
+            self.known = _Known(self.known)
             self.coded.clear()
         parts = [self._parts(t) for t in texts]
         self._learn(self.known.new)
         self.known.new = []
         return [b"".join(p) for p in parts]
+
+
+@lru_cache(maxsize=1)
+def text_tokenizer(path: str) -> TextTokenizer:
+    """The tokenizer of this Python process, so that later tasks find the words of earlier ones."""
+    return TextTokenizer(path)
