@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapwatch.llm.bpe import encode_documents
+from mapwatch.llm.clusters import cluster_vectors
 from mapwatch.llm.common import Steps
 from mapwatch.llm.mixing import mix_sources
+from mapwatch.llm.packing import pack_documents
 from mapwatch.llm.quality import judge_documents
 from mapwatch.llm.repeats import remove_repeats
 from mapwatch.llm.search import top_products
@@ -116,3 +118,21 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats in strings of 200 bytes, and a digest of what stays."""
     found = remove_repeats(read_table(spark, root, "documents"), Steps(spark, "repeats"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens, with a checksum of its ids."""
+    packed = pack_documents(read_table(spark, root, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"), Steps(spark, "packing"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding among eight, its squared distance, and how tight the clusters are."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    assigned, centroids = cluster_vectors(vectors, drawn, Steps(spark, "clusters"))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
+    # One row for each of the eight clusters.
+    return assigned.join(F.broadcast(centroids.withColumn("centroid_sha256", digest)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

@@ -14,15 +14,23 @@ QUERY_ROWS = 512
 SCALE = 256
 
 
-def whole_vector(vector: Column) -> Column:
-    """``floor(256 * x)`` of each component; null for a vector with a null or non-finite component."""
+def whole_vector(vector: Column, scale: int = SCALE) -> Column:
+    """``floor(scale * x)`` of each component; null for a vector with a null or non-finite component."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     return F.when(
         F.forall(vector, lambda x: F.coalesce(finite(x.cast("double")), F.lit(False))),
-        F.transform(vector, lambda x: F.floor(F.lit(SCALE) * x.cast("double"))),
+        F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double"))),
     )
 
 
+def exact_product(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The matrix product of whole numbers; in floating point, which is faster, where that is exact."""
+    largest = [float(np.abs(m).max(initial=0)) for m in (rows, columns)]
+    if largest[0] * largest[1] * rows.shape[1] < 2**52:
+        return (rows.astype(float) @ columns.astype(float)).astype(np.int64)
+    return rows.astype(np.int64) @ columns
+
+
 def best_rows(query: np.ndarray, rows: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """Positions and scores of the ``k`` rows with the highest products, equal scores by position.
 
