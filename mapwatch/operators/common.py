@@ -20,6 +20,17 @@ def spread_by(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *[F.col(c) for c in columns])
 
 
+def as_they_are(sep: str, quoted: bool = True) -> dict[str, str]:
+    """Options to write and read delimited text without changing it: outer blanks and empty values stay.
+
+    Quoted values may hold anything but a line feed, and a null is written as ``\\N``.
+    Without quotes a null and an empty value look the same.
+    """
+    options = {"sep": sep, "lineSep": "\n", "escape": '"', "emptyValue": ""}
+    options |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return options | ({"quoteAll": "true", "nullValue": "\\N"} if quoted else {})
+
+
 def truncate(ts: Column, grain: str) -> Column:
     """Period start of ``ts`` at ``grain`` (UTC session)."""
     if grain not in _UNIT_SECONDS:

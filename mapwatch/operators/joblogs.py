@@ -1,7 +1,6 @@
 """Ingest-job and database logs: noise removal, job run intervals and their lane timeline.
 
-Line order matters here, so every input row carries ``(path, line_no)``. Job runs are
-windowed per file, so one file is the largest unit any of their tasks holds.
+Line order matters here, so every input row carries ``(path, line_no)``.
 """
 
 from __future__ import annotations
@@ -60,50 +59,76 @@ def job_name(path: Column) -> Column:
     return F.when(F.size(parts) == 2, parent).when(F.size(parts) >= 3, F.get(parts, 1))
 
 
+def job_runs(lines: DataFrame) -> DataFrame:
+    """``path, job, start, end, state`` of every run that a start banner begins.
+
+    A banner's fourth word says whether it is a start or an end. A run reaches to the file's
+    next start banner. It is ``finished`` if an end banner follows a line beginning
+    'Executing at', and ends at the first such banner; else ``idle`` if it has an end banner,
+    or ``unfinished``. Banners and 'Executing at' lines are numbered over all files, so the
+    lines of one huge log are dealt over many tasks.
+    """
+    path, line = F.col("path"), F.col("line")
+    rows = lines.filter(path.contains("/logs/") & ~path.contains(".snapshot") & ~path.contains("wine"))
+    words = F.split(F.trim(line), "\\s+")
+    banner = F.when(line.startswith(BANNER), F.get(words, 3))
+    kind = F.when(banner.isin("start", "end"), banner).when(line.startswith("Executing at"), "executing")
+    when = F.try_to_timestamp(F.concat_ws(" ", F.get(words, 4), F.get(words, 5)), F.lit(TIME_FORMAT))
+    marks = rows.select("path", "line_no", kind.alias("kind"), when.alias("time")).filter(F.col("kind").isNotNull())
+    order = [F.col("path"), F.col("line_no")]
+    marks = with_sequence(marks, order, "_n")
+    last = lambda marks, kind: running_aggregate(
+        marks.withColumn("_at", F.when(F.col("kind") == kind, F.col("_n"))), order, "_at", "max", f"_{kind}", sequence="_n"
+    )
+    marks = last(last(marks, "start"), "executing")
+    ends = F.col("kind") == "end"
+    closes = ends & (F.col("_executing") > F.col("_start"))
+    starts = F.col("kind") == "start"
+    # Ends before a file's first start fall to the last run of another file, hence the path in the key.
+    runs = marks.groupBy("path", "_start").agg(
+        F.count_if(starts).alias("_starts"), F.max(F.when(starts, F.col("time"))).alias("start"),
+        F.min_by("time", F.when(closes, F.col("_n"))).alias("end"),
+        F.when(F.count_if(closes) > 0, "finished").when(F.count_if(ends) > 0, "idle").otherwise("unfinished").alias("state"),
+    )
+    return runs.filter(F.col("_starts") > 0).select("path", job_name(path).alias("job"), "start", "end", "state")
+
+
 def job_intervals(
     lines: DataFrame,
     start: datetime | None = None,
     stop: datetime | None = None,
     exclude: Sequence[str] = (),
 ) -> DataFrame:
-    """Runs bracketed by start and end banners that really executed, starting within [start, stop].
-
-    Each start banner begins a segment of its file (an out-of-range start cancels the
-    open run). A segment's run closes at its first end banner, and only when a line
-    beginning 'Executing at' lies between the start and that end. Unclosed runs are dropped.
-    """
-    path = F.col("path")
-    rows = lines.filter(
-        path.contains("/logs/") & ~path.contains(".snapshot") & ~path.contains("wine")
-    ).select("path", "line_no", "line", job_name(path).alias("job"))
+    """The finished runs of :func:`job_runs` that start within [start, stop], without jobs in ``exclude``."""
+    runs = job_runs(lines).filter((F.col("state") == "finished") & F.col("start").isNotNull())
     if exclude:
-        rows = rows.filter(~F.col("job").isin(list(exclude)))
-    words = F.split(F.trim(F.col("line")), "\\s+")
-    banner = F.col("line").startswith(BANNER)
-    is_start = banner & F.array_contains(words, "start")
-    is_end = banner & F.array_contains(words, "end") & ~is_start
-    when = F.try_to_timestamp(F.concat_ws(" ", F.get(words, 4), F.get(words, 5)), F.lit(TIME_FORMAT))
-    rows = rows.select(
-        "path", "job", "line_no", is_start.alias("_s"), is_end.alias("_e"),
-        F.col("line").startswith("Executing at").alias("_x"), when.alias("_t"),
-    )
-    w = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    last = lambda flag: F.max(F.when(F.col(flag), F.col("line_no"))).over(w)
-    # An end banner closes the run only after a line that shows the job executing.
-    rows = rows.withColumns(
-        {"_seg": F.sum(F.col("_s").cast("int")).over(w), "_closes": F.col("_e") & (last("_x") > last("_s"))}
-    ).filter(F.col("_seg") > 0)
-    segs = rows.groupBy("path", "job", "_seg").agg(
-        F.min_by("_t", F.when(F.col("_s"), F.col("line_no"))).alias("start"),
-        F.min(F.when(F.col("_closes"), F.col("line_no"))).alias("_end_line"),
-        F.min_by("_t", F.when(F.col("_closes"), F.col("line_no"))).alias("end"),
-    )
-    ok = F.col("start").isNotNull() & F.col("_end_line").isNotNull()
+        runs = runs.filter(~F.col("job").isin(list(exclude)))
     if start is not None:
-        ok = ok & (F.col("start") >= F.lit(start))
+        runs = runs.filter(F.col("start") >= F.lit(start))
     if stop is not None:
-        ok = ok & (F.col("start") <= F.lit(stop))
-    return segs.filter(ok).select("path", "job", "start", "end")
+        runs = runs.filter(F.col("start") <= F.lit(stop))
+    return runs.select("path", "job", "start", "end")
+
+
+def job_health(lines: DataFrame) -> DataFrame:
+    """Per job: runs by how they went, how long finished ones took, and the longest time between two of their ends.
+
+    Ends are compared in order over all runs, so a job with very many runs is no single task.
+    """
+    runs = cut_lineage(job_runs(lines))
+    seconds = F.unix_seconds("end") - F.unix_seconds("start")
+    finished = F.col("state") == "finished"
+    totals = runs.groupBy("job").agg(
+        F.count(F.lit(1)).alias("runs"),
+        *[F.count_if(F.col("state") == s).alias(s) for s in ("finished", "idle", "unfinished")],
+        F.avg(F.when(finished, seconds)).alias("mean_seconds"), F.max(F.when(finished, seconds)).alias("max_seconds"),
+        F.max("end").alias("last_finished"),
+    )
+    ends = runs.filter(F.col("end").isNotNull()).select("job", "end", F.struct("job", "end").alias("_done"))
+    order = [F.col("job"), F.col("end")]
+    ends = running_aggregate(ends, order, "_done", "max", "_before", exclusive=True).filter(F.col("_before.job") == F.col("job"))
+    gaps = ends.groupBy("job").agg(F.max(F.unix_seconds("end") - F.unix_seconds("_before.end")).alias("longest_gap_seconds"))
+    return totals.join(gaps, "job", "left")
 
 
 def _assign_lanes(pdf: pd.DataFrame) -> pd.DataFrame:

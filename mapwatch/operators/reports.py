@@ -207,15 +207,10 @@ def folder_service_series(rollups: DataFrame) -> DataFrame:
 
 
 def summary_with_map_draws(rollups: DataFrame) -> DataFrame:
-    """Each summary hour with the map draws of that hour's known-service rows (0 when none)."""
-    summary = rows_of(rollups, "summary").select(
-        F.col("period").alias("hour"), "hits", "errors", "nbytes"
-    )
-    draws = rows_of(rollups, "service").groupBy(F.col("period").alias("hour")).agg(
-        F.sum(F.coalesce("export_mapdraws", F.lit(0)) + F.coalesce("wms_mapdraws", F.lit(0))).alias("mapdraws")
-    )
-    return summary.join(draws, "hour", "left").select(
-        "hour", "hits", "errors", "nbytes", F.coalesce("mapdraws", F.lit(0)).cast("bigint").alias("mapdraws")
+    """Each summary hour with its map draws of known services (0 when none)."""
+    return rows_of(rollups, "summary").select(
+        F.col("period").alias("hour"), "hits", "errors", "nbytes",
+        (F.coalesce("export_mapdraws", F.lit(0)) + F.coalesce("wms_mapdraws", F.lit(0))).cast("bigint").alias("mapdraws"),
     )
 
 

@@ -117,7 +117,11 @@ def unknown_service_rows(aggregates: DataFrame, catalog: DataFrame) -> DataFrame
 
 
 def stored_rows(aggregates: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Long-form rows of one batch as they are stored: no zero fill, no summary draws."""
+    """Long-form rows of one batch as they are stored, without zero fill.
+
+    Each hour's map draws of known services are stored as a summary row of their own, which
+    adds to that hour, so site totals do not depend on how long service rows are kept.
+    """
     null_long = F.lit(None).cast("bigint")
     base = aggregates.filter(F.col("rollup") != "service")
     key = (
@@ -135,7 +139,14 @@ def stored_rows(aggregates: DataFrame, catalog: DataFrame) -> DataFrame:
         F.concat_ws("/", "folder", "service", "service_type").alias("key"),
         "hits", "errors", "nbytes", "export_mapdraws", "wms_mapdraws",
     )
-    return others.unionByName(services)
+    zero = F.lit(0).cast("bigint")
+    draws = services.groupBy("period").agg(
+        F.sum("export_mapdraws").alias("export_mapdraws"), F.sum("wms_mapdraws").alias("wms_mapdraws")
+    ).select(
+        F.lit("summary").alias("rollup"), "period", F.lit(None).cast("string").alias("key"),
+        zero.alias("hits"), zero.alias("errors"), zero.alias("nbytes"), "export_mapdraws", "wms_mapdraws",
+    )
+    return others.unionByName(services).unionByName(draws)
 
 
 def sum_rollups(rows: DataFrame) -> DataFrame:
@@ -146,21 +157,14 @@ def sum_rollups(rows: DataFrame) -> DataFrame:
 def finish_rollups(rows: DataFrame) -> DataFrame:
     """Stored rows to the read view.
 
-    Sums over batches, zero-fills summary hours and minutes over the whole range, and
-    gives each summary hour the map draws of that hour's known-service rows.
+    Sums over batches and zero-fills summary hours and minutes over the whole range.
     """
     summed = sum_rollups(rows)
     keyed = summed.filter(F.col("rollup").isin("client", "referer", "agent", "service"))
-    draws = (
-        summed.filter(F.col("rollup") == "service")
-        .groupBy(F.col("period"))
-        .agg(F.sum("export_mapdraws").alias("export_mapdraws"), F.sum("wms_mapdraws").alias("wms_mapdraws"))
-    )
-    summary = summed.filter(F.col("rollup") == "summary").select("period", "hits", "errors", "nbytes")
+    summary = summed.filter(F.col("rollup") == "summary").select("period", *MEASURES)
     hours = time_spine(summary, "period", "hour", "period")
     summary_rows = (
-        hours.join(summary, "period", "left").join(draws, "period", "left")
-        .select(
+        hours.join(summary, "period", "left").select(
             F.lit("summary").alias("rollup"), "period", F.lit(None).cast("string").alias("key"),
             *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES],
         )

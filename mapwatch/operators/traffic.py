@@ -196,14 +196,15 @@ def daily_usage_dumps(requests: DataFrame, ignored_clients: Sequence[str] = ())
 def top_share_history(dumps: DataFrame, dimension: str, days: int | None = None, n: int = 10) -> DataFrame:
     """For the newest day's top ``n`` keys, their percentage of each recent day's hits.
 
-    ``days`` defaults to 60 for agents and 20 for clients. Days are those of the dumps
-    within ``days`` days ending at the newest one; a key absent on a day gets null.
+    ``days`` defaults to 60 for agents and 20 for clients and counts days that have dumps,
+    from the newest one back. A key absent on such a day gets null.
     """
     if days is None:
         days = {"agent": 60, "client": 20}.get(dimension, 20)
     rows = dumps.filter(F.col("dimension") == dimension)
     newest = rows.select(F.max("day")).scalar()
-    recent = rows.filter(F.col("day") > F.date_sub(newest, days))
+    counted = rows.select("day").distinct().orderBy(F.desc("day")).limit(days)
+    recent = rows.join(F.broadcast(counted), "day", "left_semi")
     top = (
         recent.filter(F.col("day") == newest)
         .groupBy("key").agg(F.sum("hits").alias("h"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapwatch.operators import joblogs, loadtest, metadata, record_refresh, servers, wms
+from mapwatch.operators import caching, joblogs, loadtest, metadata, record_refresh, servers, tiles, wms
 from mapwatch.plans import inputs
 from mapwatch.session import cut_lineage, new_run_dir, read_table
 from mapwatch.sources import loadtest as loadtest_source
@@ -130,6 +130,23 @@ def export_replay_requests(spark: SparkSession, root: str) -> DataFrame:
     return replay
 
 
+def tile_seed_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Tiles to render ahead by service and demand, also written as one seed list for each service."""
+    plan = cut_lineage(tiles.tile_seed_plan(loadtest.export_replay_requests(inputs.requests(spark, root, ["path", "status"]))))
+    tiles.write_seed_lists(plan, new_run_dir(spark, "tile-seeds"))
+    return plan
+
+
+def cache_savings(spark: SparkSession, root: str, lifetime: int = 600) -> DataFrame:
+    """What a cache keeping each answer for ``lifetime`` seconds would have saved, per service."""
+    return caching.cache_savings(inputs.requests(spark, root, ["ts", "method", "path", "status", "nbytes"]), lifetime)
+
+
+def ingest_job_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per ingest job: how its runs went, how long they took, and the longest time without fresh data."""
+    return joblogs.job_health(read_table(spark, root, "text_logs"))
+
+
 def wms_layers(spark: SparkSession, root: str) -> DataFrame:
     return wms.wms_layers(read_table(spark, root, "captures"))
 

@@ -74,11 +74,11 @@ def folder_service_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_with_map_draws(spark: SparkSession, root: str) -> DataFrame:
-    return reports.summary_with_map_draws(_rollups(spark, root, ("summary", "service")))
+    return reports.summary_with_map_draws(_rollup(spark, root, "summary"))
 
 
 def daily_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_throughput(_rollups(spark, root, ("summary", "service")))
+    return reports.daily_throughput(_rollup(spark, root, "summary"))
 
 
 def daily_bandwidth(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +94,7 @@ def peak_burst(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pad_to_minutes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pad_to_minutes(_rollups(spark, root, ("summary", "service")))
+    return reports.pad_to_minutes(_rollup(spark, root, "summary"))
 
 
 def agent_family_rate(spark: SparkSession, root: str, prefix: str = "GeoEvent") -> DataFrame:
@@ -109,12 +109,12 @@ def dimension_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_traffic_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every table behind the daily page, as one long table of (table, key, time, metric, value).
+    """The daily page of the whole access log; the rollups are computed and materialized once."""
+    return daily_page(_rollups(spark, root))
 
-    The rollups are computed and materialized once, then each report table is derived
-    from them and unpivoted to a common shape.
-    """
-    rolls = _rollups(spark, root)
+
+def daily_page(rolls: DataFrame) -> DataFrame:
+    """Every table behind the daily page, from rollups, as one long table of (table, key, time, metric, value)."""
     out = []
 
     def add(name: str, df: DataFrame, key: F.Column | None, time: F.Column | None, metrics: list[str]) -> None:

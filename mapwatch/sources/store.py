@@ -7,6 +7,7 @@ Layout under a store folder (a shared folder on a cluster)::
     v0000/rejects/batch=K/          lines the grammar rejected
     v0000/unknown_services/batch=K/ hourly hits of services the catalog lacks
     v0000/commits/K                 empty marker: attempt K is committed
+    v0000/retained/YYYY-MM-DD       empty marker: retention was applied as of that day
 
 Every attempt of a batch writes under its own key ``K`` (batch id and attempt), only
 appending new files, and is committed by creating its marker, one atomic file, after all
@@ -160,6 +161,12 @@ def _mark(spark: SparkSession, store: str, version: str, key: str) -> None:
     fs.create(p, True).close()
 
 
+def retained_to(spark: SparkSession, store: str, version: str | None = None) -> str:
+    """The newest day (``YYYY-MM-DD``) as of which retention was applied; empty before the first time."""
+    path, fs = _fs_path(spark, _part(spark, store, "retained", version))
+    return max((st.getPath().getName() for st in fs.listStatus(path)), default="") if fs.exists(path) else ""
+
+
 def ingest_fragments(
     spark: SparkSession, lines: DataFrame, catalog: DataFrame, store: str, batch_id: str | None = None
 ) -> str:
@@ -208,12 +215,14 @@ def add_rollups(spark: SparkSession, rollups: DataFrame, store: str, batch_id: s
 
 def rewrite(
     spark: SparkSession, store: str, facts: DataFrame, ledger: DataFrame | None = None,
-    dimension: DataFrame | None = None, batches: list[str] | None = None,
+    dimension: DataFrame | None = None, batches: list[str] | None = None, retained: str = "",
 ) -> str:
     """Write ``facts`` (ledger and dimension carried over unless given) as a new version, then commit it.
 
-    ``batches`` names the batch keys of the new rows where they differ from the live ones. Everything is materialized in the new folder before the commit marker is written, so
-    a failed rewrite leaves the live version as it was. Returns the new version.
+    ``batches`` names the batch keys of the new rows where they differ from the live ones, and
+    ``retained`` the day as of which the new rows had retention applied. Everything is
+    materialized in the new folder before the commit marker is written, so a failed rewrite
+    leaves the live version as it was. Returns the new version.
     """
     old = current_version(spark, store)
     new = _fresh_version(spark, store, old)
@@ -226,6 +235,9 @@ def rewrite(
     _write(ledger.select(*LEDGER_SCHEMA.names), _part(spark, store, "ledger", new), ["batch"])
     for key in batches or committed_batches(spark, store, old):
         _mark(spark, store, new, key)
+    if day := max(retained, retained_to(spark, store, old)):
+        p, fs = _fs_path(spark, os.path.join(store, new, "retained", day))
+        fs.create(p, True).close()
     _commit(spark, store, new)
     return new
 
@@ -271,7 +283,7 @@ def retain(spark: SparkSession, store: str, as_of, days: int = 30) -> str:
     dim = read_dimension(spark, store)
     if monday:
         dim = dim.filter(~F.col("dimension").isin("client", "referer", "agent"))
-    return rewrite(spark, store, kept, dimension=dim)
+    return rewrite(spark, store, kept, dimension=dim, retained=f"{as_of:%Y-%m-%d}")
 
 
 def rollback(spark: SparkSession, store: str, cutoff) -> DataFrame:
