@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 # Stands for the end of a word inside token texts; white space never occurs in a word.
 _END = "\n"
@@ -43,7 +45,8 @@ class WordPairCoder:
     A word's ids are guessed as the longest vocabulary entries from left to right. The guess
     is the exact encoding if and only if no two neighbours would have merged across their
     border, which is checked for all new pairs of neighbours together. Words with a failing
-    pair are merged step by step.
+    pair are merged step by step. Pieces of text with characters that Unicode versions treat
+    differently go to the library that defines the ids.
     """
 
     REMEMBERED = 500_000
@@ -87,6 +90,9 @@ class WordPairCoder:
         self.size = size
         self.known: dict[str, bytes] = {}
         self.coded: dict[str, bytes] = {}
+        self.library = Tokenizer.from_file(path)
+        self.library.no_truncation()
+        self.library.no_padding()
 
     @staticmethod
     def _borders(halves: np.ndarray, made: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,6 +163,10 @@ class WordPairCoder:
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode pieces of text without white space, each distinct word in them once."""
+        disputed = [c for c in chunks if not c.isascii() and not _settled(c)]
+        for chunk, coded in zip(disputed, self.library.encode_batch_fast(disputed, add_special_tokens=False)):
+            self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
+        chunks = [c for c in chunks if c not in self.known] if disputed else chunks
         found = []
         for chunk in chunks:
             plain = chunk.lower() if chunk.isascii() else _lower(unicodedata.normalize("NFC", chunk))
@@ -191,6 +201,11 @@ class WordPairCoder:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def _settled(text: str) -> bool:
+    """Whether all characters were assigned long ago, so that every Unicode table agrees on them."""
+    return all(unicodedata.ucd_3_2_0.category(c) != "Cn" for c in text)
+
+
 def _lower(text: str) -> str:
     """Letter by letter: a sigma at the end of a word has no form of its own."""
     return text.replace("Σ", "σ").lower()
@@ -201,6 +216,11 @@ def _split(text: str) -> list[str]:
     return regex.split(r"[^\S\x1c-\x1f]+", text) if regex.search("[\x1c-\x1f]", text) else text.split()
 
 
+@lru_cache(maxsize=1)
+def word_pair_coder(path: str) -> WordPairCoder:
+    """The coder of this Python process, so that later tasks find the words of earlier ones."""
+    return WordPairCoder(path)
+
 
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, ids, decoded`` of each document: packed 32-bit ids of the whole text, and their text again.
@@ -210,7 +230,7 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = WordPairCoder(tokenizer)
+        coder = word_pair_coder(tokenizer)
         for batch in batches:
             at = 0
             for group in in_groups(batch["text"]):
