@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,23 +32,24 @@ ACCESS_LINE_SCHEMA = T.StructType([
 def read_access_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Plain or gzipped log fragments as ``(fragment, line_no, line)``.
 
-    Each file is read whole (gzip does not split), so one fragment must fit in a task.
-    The fragment is the file name; ``line_no`` counts from 1; ``line`` keeps the raw bytes.
+    The fragment is the file name; ``line_no`` counts from 1; ``line`` keeps the raw bytes
+    without the line end. A large plain file is read by many tasks; a gzipped one, which
+    cannot be split, by one task that streams it.
+
+    A first pass counts the lines of each piece of a file. A line's number is then the count
+    of all pieces before its own plus its place there, so no text is sorted or shuffled.
     """
-    raw = (
-        spark.read.format("text").option("wholetext", "true").load(paths)
-        .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("fragment"),
-                F.col("value").alias("text"))
-    )
-    lines = raw.select(
-        "fragment",
-        F.posexplode(F.split(F.regexp_replace("text", "\n$", ""), "\n")).alias("pos", "text"),
-    )
-    return lines.select(
-        "fragment",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("text", "\r$", "").cast("binary").alias("line"),
+    pieces = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("value").cast("binary").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("fragment"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("row"),
     )
+    counts = pieces.groupBy("file", "piece").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("file", "piece", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before"))
+    numbered = pieces.join(starts, ["file", "piece"])
+    bare = F.when(F.endswith("line", F.lit(b"\r")), F.substring("line", F.lit(1), F.length("line") - 1)).otherwise(F.col("line"))
+    return numbered.select("fragment", (F.col("before") + F.col("row") - F.col("first") + 1).cast("int").alias("line_no"), bare.alias("line"))
 
 
 def distinct_lines(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:

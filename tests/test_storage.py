@@ -52,6 +52,38 @@ def test_reads_plain_and_gzipped_fragments(spark, scratch):
     assert reqs.count() == 3 and reqs.filter("errors").count() == 1
 
 
+def test_lines_of_a_split_file_are_numbered_through(spark, scratch):
+    texts = [b"%d " % n + bytes([65 + n % 26]) * (n * 7 % 90) + (b"\xff\r" if n % 5 == 0 else b"") for n in range(30_000)]
+    for name in ("cdnlog-a.log", "cdnlog-b.log"):
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(b"\n".join(texts))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        lines = read_access_lines(spark, scratch)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 10
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 60_000
+    assert {(r.line_no, bytes(r.line)) for r in rows if r.fragment == "cdnlog-a.log"} == {(n, t.removesuffix(b"\r")) for n, t in enumerate(texts, 1)}
+
+
+def test_log_files_give_the_rollups_of_the_table(spark, sf0001, scratch):
+    lines, catalog = inputs.access_lines(spark, sf0001), inputs.catalog(spark, sf0001)
+    fragments = lines.distinct().toPandas().sort_values("line_no").groupby("fragment")
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    for n, (name, own) in enumerate(fragments):
+        opened = gzip.open(os.path.join(incoming, name), "wb") if n % 2 else open(os.path.join(incoming, name.replace(".gz", ".log")), "wb")
+        with opened as f:
+            f.write(b"".join(bytes(line) + b"\n" for line in own.line))
+    expected = _rows(compute_rollups(accepted_requests(lines), catalog), ROLLUP_COLS)
+    store.ingest_fragments(spark, read_access_lines(spark, incoming), catalog, os.path.join(scratch, "batch"))
+    assert _rows(store.read_rollups(spark, os.path.join(scratch, "batch")), ROLLUP_COLS) == expected
+    streamed = stream_rollups(spark, incoming, catalog, os.path.join(scratch, "stream"), os.path.join(scratch, "checkpoint"), logs=True)
+    assert _rows(streamed, ROLLUP_COLS) == expected
+
+
 def _stored(spark, sf0001, scratch):
     target = os.path.join(scratch, "store")
     store.ingest_fragments(spark, inputs.access_lines(spark, sf0001), inputs.catalog(spark, sf0001), target)
