@@ -42,9 +42,8 @@ def top_client_by_bytes(combined: DataFrame, grain: str = "hour") -> DataFrame:
     sums = combined.groupBy(truncate(F.col("ts"), grain).alias("period"), "ip").agg(
         F.count(F.lit(1)).alias("hits"), F.sum("nbytes").alias("nbytes")
     )
-    total = F.sum("nbytes").over(Window.partitionBy("period"))
-    best = first_per_group(sums.withColumn("_total", total), ["period"], [F.desc("nbytes"), F.asc("ip")])
-    return best.filter(F.col("_total") > 0).select(
+    best = first_per_group(sums, ["period"], [F.desc("nbytes"), F.asc("ip")])
+    return best.filter(F.col("nbytes") > 0).select(
         "period", "ip", "hits", "nbytes", (F.col("nbytes") / MIB).alias("mib")
     )
 

@@ -10,7 +10,6 @@ from mapwatch.functions.urls import normalize_referer, query_params, with_servic
 from mapwatch.operators import traffic
 from mapwatch.operators.reports import referer_403_share as _referer_403_share
 from mapwatch.operators.reports import service_share_table
-from mapwatch.operators.rollups import service_hourly
 from mapwatch.operators.rollups import unknown_service_requests as _unknown_service_requests
 from mapwatch.plans import inputs
 from mapwatch.session import cut_lineage, new_run_dir
@@ -76,7 +75,10 @@ def unknown_service_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def service_share_latest_day(spark: SparkSession, root: str) -> DataFrame:
     """Per service on the latest day: shares of hits, bytes and errors, and map-draw share."""
-    return service_share_table(service_hourly(inputs.requests(spark, root, ["ts", "path", "errors", "nbytes"]), inputs.catalog(spark, root)))
+    rows, parts = inputs.stored_rollups(spark, root, "service", newest_day=True), F.split("key", "/")
+    return service_share_table(rows.withColumns({
+        "hour": F.col("period"), "folder": parts[0], "service": parts[1], "service_type": parts[2],
+    }))
 
 
 def top_client_by_hits(spark: SparkSession, root: str, grain: str = "hour") -> DataFrame:

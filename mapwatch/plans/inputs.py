@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapwatch.operators.rollups import ROLLUPS, compute_rollups, single_rollup
-from mapwatch.session import read_table, spread_small_input
+from mapwatch.operators.rollups import ROLLUP_COLUMNS, ROLLUPS, compute_rollups, finish_rollups, single_rollup
+from mapwatch.session import read_table, spread_small_input, storage_root
+from mapwatch.sources import store
 from mapwatch.sources.access import accepted_requests, parse_combined_log
 from mapwatch.sources.catalog import service_catalog
 
@@ -39,6 +44,28 @@ def rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
     return single_rollup(requests(spark, root), catalog(spark, root), name)
 
 
+def report_store(spark: SparkSession, root: str) -> str:
+    """The folder of the rollups behind all reports on ``root``, after adding the lines that are not in it yet.
+
+    The first report of an application ingests the log; later ones only compare line numbers
+    with the ledger.
+    """
+    application = f"{spark.sparkContext.applicationId} {root}"
+    target = os.path.join(storage_root(spark), f"reports-{hashlib.sha256(application.encode()).hexdigest()[:16]}")
+    lines = access_lines(spark, root)
+    if not store.undelivered(lines.select("fragment", "line_no"), store.read_ledger(spark, target)).isEmpty():
+        store.ingest_fragments(spark, lines, catalog(spark, root), target)
+    return target
+
+
+def stored_rollups(spark: SparkSession, root: str, *names: str, newest_day: bool = False) -> DataFrame:
+    """The named rollups (default all six) as stored for the reports, or only their newest day."""
+    facts = store.read_facts(spark, report_store(spark, root)).filter(F.col("rollup").isin(*(names or ROLLUPS)))
+    if newest_day:
+        facts = facts.filter(F.col("day") == F.lit(facts.select(F.max("day")).first()[0]))
+    return finish_rollups(facts.select(*ROLLUP_COLUMNS)).filter(F.col("rollup").isin(*(names or ROLLUPS)))
+
+
 # Reference SQL (DuckDB) restating the inputs above, shared by the queries' reference SQL.
 # Lines are decoded as UTF-8; a line with invalid bytes falls back to DuckDB's escaped
 # text with the double quote restored, so it parses into the same fields and only its

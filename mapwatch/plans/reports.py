@@ -1,9 +1,7 @@
 """The daily report's jobs, each reading the rollups it needs.
 
-Reports read rollups several times (the latest day, day totals, top keys, then the rows
-themselves). Each job therefore materializes the rollups it computes once, with a
-reliable checkpoint in the shared checkpoint folder, exactly as the stored rollups would
-be read back; every later pass scans that copy instead of re-parsing the log.
+All read the stored rollups, which the first of them fills from the log, and only the
+rollups and days that they show.
 """
 
 from __future__ import annotations
@@ -17,100 +15,91 @@ from mapwatch.operators import reports
 from mapwatch.plans import inputs
 from mapwatch.session import cut_lineage
 
-
 KEYED = ("client", "referer", "agent")
 
 
-def _rollups(spark: SparkSession, root: str, names=inputs.ROLLUPS) -> DataFrame:
-    return cut_lineage(inputs.rollups(spark, root, names))
-
-
-def _rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return cut_lineage(inputs.rollup(spark, root, name))
-
-
 def share_table(spark: SparkSession, root: str, dimension: str = "referer") -> DataFrame:
-    return reports.share_table(_rollup(spark, root, dimension), dimension)
+    return reports.share_table(inputs.stored_rollups(spark, root, dimension, newest_day=True), dimension)
 
 
 def share_tables(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day share tables of referers, agents and clients, stacked."""
-    rolls = _rollups(spark, root, KEYED)
+    rolls = inputs.stored_rollups(spark, root, *KEYED, newest_day=True)
     parts = [reports.share_table(rolls, d) for d in ("referer", "agent", "client")]
     return reduce(DataFrame.unionByName, parts)
 
 
 def top_keys(spark: SparkSession, root: str) -> DataFrame:
     """Top seven referers and agents by valid hits on the latest day."""
-    rolls = _rollups(spark, root, ("referer", "agent"))
+    rolls = inputs.stored_rollups(spark, root, "referer", "agent", newest_day=True)
     return reports.top_keys(rolls, "referer").unionByName(reports.top_keys(rolls, "agent"))
 
 
 def top_clients(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_clients(_rollup(spark, root, "client"))
+    return reports.top_clients(inputs.stored_rollups(spark, root, "client", newest_day=True))
 
 
 def top_key_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly history of the top referers, agents and clients."""
-    rolls = _rollups(spark, root, KEYED)
+    rolls = inputs.stored_rollups(spark, root, *KEYED)
     parts = [reports.top_key_series(rolls, d) for d in ("referer", "agent", "client")]
     return reduce(DataFrame.unionByName, parts)
 
 
 def top_with_others(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_with_others(_rollup(spark, root, "referer"))
+    return reports.top_with_others(inputs.stored_rollups(spark, root, "referer", newest_day=True))
 
 
 def referer_byte_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.referer_byte_share(_rollup(spark, root, "referer"))
+    return reports.referer_byte_share(inputs.stored_rollups(spark, root, "referer"))
 
 
 def pivot_by_peak(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pivot_by_peak(_rollup(spark, root, "referer"), "referer")
+    return reports.pivot_by_peak(inputs.stored_rollups(spark, root, "referer"), "referer")
 
 
 def folder_service_series(spark: SparkSession, root: str) -> DataFrame:
-    return reports.folder_service_series(_rollup(spark, root, "service"))
+    return reports.folder_service_series(inputs.stored_rollups(spark, root, "service"))
 
 
 def summary_with_map_draws(spark: SparkSession, root: str) -> DataFrame:
-    return reports.summary_with_map_draws(_rollup(spark, root, "summary"))
+    return reports.summary_with_map_draws(inputs.stored_rollups(spark, root, "summary"))
 
 
 def daily_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_throughput(_rollup(spark, root, "summary"))
+    return reports.daily_throughput(inputs.stored_rollups(spark, root, "summary"))
 
 
 def daily_bandwidth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_bandwidth(_rollup(spark, root, "summary"))
+    return reports.daily_bandwidth(inputs.stored_rollups(spark, root, "summary"))
 
 
 def rolling_rates(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rolling_rates(_rollup(spark, root, "minute"))
+    return reports.rolling_rates(inputs.stored_rollups(spark, root, "minute"))
 
 
 def peak_burst(spark: SparkSession, root: str) -> DataFrame:
-    return reports.peak_burst(reports.rolling_rates(_rollup(spark, root, "minute")))
+    return reports.peak_burst(reports.rolling_rates(inputs.stored_rollups(spark, root, "minute")))
 
 
 def pad_to_minutes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pad_to_minutes(_rollup(spark, root, "summary"))
+    return reports.pad_to_minutes(inputs.stored_rollups(spark, root, "summary"))
 
 
 def agent_family_rate(spark: SparkSession, root: str, prefix: str = "GeoEvent") -> DataFrame:
-    return reports.agent_family_rate(_rollup(spark, root, "agent"), prefix)
+    return reports.agent_family_rate(inputs.stored_rollups(spark, root, "agent"), prefix)
 
 
 def dimension_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly series of every dimension by name, stacked."""
-    rolls = _rollups(spark, root, reports.DIMENSIONS)
+    rolls = inputs.stored_rollups(spark, root, *reports.DIMENSIONS)
     parts = [reports.dimension_series(rolls, d) for d in reports.DIMENSIONS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def daily_traffic_report(spark: SparkSession, root: str) -> DataFrame:
     """The daily page of the whole access log; the rollups are computed and materialized once."""
-    return daily_page(_rollups(spark, root))
+    return daily_page(cut_lineage(inputs.stored_rollups(spark, root)))
 
 
 def daily_page(rolls: DataFrame) -> DataFrame:

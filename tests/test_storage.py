@@ -12,6 +12,7 @@ import os
 from pyspark.sql import functions as F
 
 from mapwatch.operators import maintenance, monthly, traffic, wms
+from mapwatch.operators.common import as_they_are
 from mapwatch.operators.loadtest import export_replay_requests, write_replay_files
 from mapwatch.operators.rollups import compute_rollups
 from mapwatch.plans import inputs, operations
@@ -247,3 +248,41 @@ def test_the_last_listed_type_wins(spark):
     kept, kept_facts = maintenance.backfill_service_type(services, facts, listed_services(listings))
     assert [(r.id, r.service_type) for r in kept.collect()] == [(7, "FeatureServer")]
     assert [r.service_id for r in kept_facts.collect()] == [7]
+
+
+def test_reports_follow_a_log_that_grows(spark, sf0001, scratch):
+    """Lines that arrive between two reports are added once, and latest-day reports read one day."""
+    lines, folder = inputs.access_lines(spark, sf0001), os.path.join(scratch, "data")
+    late = F.col("fragment") > "cdnlog-maps-20250301"
+    read_table(spark, sf0001, "service_listings").write.parquet(os.path.join(folder, "service_listings.parquet"))
+    for part in (lines.filter(~late), lines.filter(late), lines.limit(50)):
+        part.write.mode("append").parquet(os.path.join(folder, "access_lines.parquet"))
+        found = _rows(inputs.stored_rollups(spark, folder), ROLLUP_COLS)
+        arrived = inputs.requests(spark, folder)
+        assert found == _rows(compute_rollups(arrived, inputs.catalog(spark, folder)), ROLLUP_COLS)
+    newest = inputs.stored_rollups(spark, folder, "client", newest_day=True)
+    assert newest.select(F.to_date("period")).distinct().count() == 1 and "PartitionFilters: [" in newest._jdf.queryExecution().toString()
+    assert "access_lines" not in newest._jdf.queryExecution().toString()
+
+
+def test_dated_files_keep_blanks_and_empty_values(spark, scratch):
+    keys = [" lead", "trail ", "", "  ", None, '"quoted"', 'a"b', "tab\there", "back\\slash", "\\", "#x"]
+    rows = spark.createDataFrame([(k, n) for n, k in enumerate(keys)], "key string, n int").withColumn("d", F.lit("2025-03-01"))
+    rows.write.partitionBy("d").options(**as_they_are("\t")).csv(os.path.join(scratch, "dumps"))
+    back = maintenance.read_dated_tables(spark, os.path.join(scratch, "dumps", "d=*", "*.csv"), "key string, n int", sep="\t").collect()
+    assert [r.key for r in sorted(back, key=lambda r: r.n)] == keys and {r.date for r in back} == {dt.date(2025, 3, 1)}
+
+
+def test_share_history_counts_days_that_have_rows(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(weeks=n) for n in range(25)]
+    dumps = spark.createDataFrame([(d, "client", k, h) for d in days for k, h in (("a", 3), ("b", 1))], "day date, dimension string, key string, hits long")
+    shares = traffic.top_share_history(dumps, "client").collect()
+    assert {r.day for r in shares} == set(days[-20:]) and {(r.key, r.pct) for r in shares} == {("a", 75.0), ("b", 25.0)}
+
+
+def test_retention_leaves_site_totals_alone(spark, sf0001, scratch):
+    target = _stored(spark, sf0001, scratch)
+    totals = lambda: _rows(store.read_rollups(spark, target).filter(F.col("rollup").isin("summary", "minute")), ROLLUP_COLS)
+    before = totals()
+    store.retain(spark, target, dt.datetime(2025, 3, 31))
+    assert totals() == before and sum(r[6] or 0 for r in before) > 0
