@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from itertools import chain
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapwatch.functions.urls import query_pairs, with_service_columns
+from mapwatch.operators.chains import chain_sums
 
-# Lets executors run the functions below without the package being installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DAY = 86400
 _ANSWER_PATH = "(?i)/arcgis(?:/rest)?/services/[A-Za-z0-9_]+/[A-Za-z0-9_]+/[A-Za-z0-9_]+[^?]*"
-CHAIN = "answer binary, service string, time long, last long, misses long, missed long"
 
 
 def answer_key(path: Column) -> Column:
@@ -30,55 +19,6 @@ def answer_key(path: Column) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(place.alias("place"), params.alias("params"))), 256))
 
 
-def follow(group: np.ndarray, rows: pd.DataFrame, lifetime: int) -> pd.DataFrame:
-    """For each row, the sums over the chain of misses that begins with it.
-
-    Rows are sorted by group and ``time``. The miss after a row is the first row of its group
-    at least ``lifetime`` after the row's ``last`` miss. Each step doubles the length
-    of all chains, so a chain of n misses takes log n steps.
-    """
-    first = rows["time"].min()
-    span = int(max(rows["time"].max(), rows["last"].max()) - first) + lifetime + 1
-    place = group * span + (rows["time"].to_numpy() - first)
-    after = np.searchsorted(place, group * span + (rows["last"].to_numpy() - first) + lifetime)
-    end = len(rows)
-    inside = after < end
-    inside[inside] = group[after[inside]] == group[inside]
-    after = np.append(np.where(inside, after, end), end)
-    sums = {name: np.append(rows[name].to_numpy(), 0) for name in ("last", "misses", "missed")}
-    while (after < end).any():
-        sums["last"] = np.where(after < end, sums["last"][after], sums["last"])
-        for name in ("misses", "missed"):
-            sums[name] = sums[name] + sums[name][after]
-        after = after[after]
-    return rows.assign(**{name: values[:end] for name, values in sums.items()})
-
-
-def _chains(batches: Iterator[pd.DataFrame], lifetime: int, span: int | None) -> Iterator[pd.DataFrame]:
-    """Chains within each answer and, if given, each ``span`` of seconds, whose rows come together and in order.
-
-    Within spans, a chain is kept for every row that the cache's state at the start of the
-    span can make the first miss; without them, only the chain from each answer's first row.
-    """
-    held = None
-    for batch in chain(batches, [None]):
-        rows = batch if held is None else held if batch is None else pd.concat([held, batch], ignore_index=True)
-        if rows is None or not len(rows):
-            continue
-        part = rows["time"].to_numpy() // span if span else np.zeros(len(rows), np.int64)
-        answer = rows["answer"].to_numpy()
-        new = np.append(True, (answer[1:] != answer[:-1]) | (part[1:] != part[:-1]))
-        whole = len(rows) if batch is None else int(np.flatnonzero(new)[-1])
-        held = rows.iloc[whole:]
-        if whole:
-            rows, new = rows.iloc[:whole], new[:whole]
-            found = follow(np.cumsum(new), rows, lifetime)
-            wanted = new.copy()
-            if span:
-                wanted[1:] |= rows["time"].to_numpy()[:-1] % span < lifetime
-            yield found[wanted]
-
-
 def cache_savings(requests: DataFrame, lifetime: int = 600) -> DataFrame:
     """``service, requests, hits, hit_pct, nbytes, saved_nbytes`` of a cache in front of the map services.
 
@@ -87,8 +27,7 @@ def cache_savings(requests: DataFrame, lifetime: int = 600) -> DataFrame:
     hits. With a lifetime of 0 nothing is a hit.
 
     Each fetch decides the next, so an answer's requests form one chain. They are summed by
-    second first. Chains are then followed day by day in parallel, from every second that
-    can be the day's first fetch, and one pass over these few rows joins the days.
+    second first.
     """
     rows = with_service_columns(requests.filter((F.col("method") == "GET") & (F.col("status") == 200)), F.col("path"))
     rows = rows.filter(F.col("folder").isNotNull())
@@ -96,19 +35,15 @@ def cache_savings(requests: DataFrame, lifetime: int = 600) -> DataFrame:
     seconds = rows.groupBy(service.alias("service"), answer_key(F.col("path")).alias("answer"), F.unix_seconds("ts").alias("time")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum("nbytes").alias("nbytes"), F.min_by("nbytes", F.struct("fragment", "line_no")).alias("first"),
     )
-    fetched = ("requests", "nbytes") if lifetime <= 0 else (F.lit(1).cast("bigint"), "first")
-    lifetime = max(lifetime, 1)
-    span = DAY * -(-lifetime // DAY)
-    fetches = seconds.select("answer", "service", "time", F.col("time").alias("last"), *[
-        F.col(c).alias(n) if isinstance(c, str) else c.alias(n) for c, n in zip(fetched, ("misses", "missed"))
+    misses, missed = ("requests", "nbytes") if lifetime <= 0 else (F.lit(1).cast("bigint"), "first")
+    fetches = seconds.select("answer", "service", "time", *[
+        (F.col(c) if isinstance(c, str) else c).alias(n) for c, n in ((misses, "misses"), (missed, "missed"))
     ])
-    days = fetches.repartition("answer", F.floor(F.col("time") / span)).sortWithinPartitions("answer", "time")
-    chains = days.mapInPandas(lambda batches: _chains(batches, lifetime, span), CHAIN)
-    whole = chains.repartition("answer").sortWithinPartitions("answer", "time").mapInPandas(lambda batches: _chains(batches, lifetime, None), CHAIN)
-    misses = whole.groupBy("service").agg(F.sum("misses").alias("misses"), F.sum("missed").alias("missed"))
+    whole = chain_sums(fetches, "answer", max(lifetime, 1), ["misses", "missed"])
+    fetched = whole.groupBy("service").agg(F.sum("misses").alias("misses"), F.sum("missed").alias("missed"))
     totals = seconds.groupBy("service").agg(F.sum("requests").alias("requests"), F.sum("nbytes").alias("nbytes"))
     hits = F.col("requests") - F.col("misses")
-    return totals.join(misses, "service").select(
+    return totals.join(fetched, "service").select(
         "service", "requests", hits.alias("hits"), (hits / F.col("requests") * 100).alias("hit_pct"), "nbytes",
         (F.col("nbytes") - F.col("missed")).alias("saved_nbytes"),
     )

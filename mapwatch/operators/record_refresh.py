@@ -38,6 +38,26 @@ keyword type thesaurusName
 """.split()
 RANK = {name: i for i, name in enumerate(PART_ORDER)}
 
+# The derived elements of a record: where their parts lie, and the element within a part that holds the value.
+_SERVICE = ".//{*}SV_ServiceIdentification/"
+_BOX = _SERVICE + "{*}extent//{*}EX_GeographicBoundingBox/{*}"
+BOUNDS = ("westBoundLongitude", "eastBoundLongitude", "southBoundLatitude", "northBoundLatitude")
+DERIVED = {
+    "fileIdentifier": ("./{*}fileIdentifier", "."),
+    "title": (_SERVICE + "{*}citation/{*}CI_Citation/{*}title", "."),
+    "date": (_SERVICE + "{*}citation/{*}CI_Citation/{*}date", "./{*}CI_Date/{*}date"),
+    "abstract": (_SERVICE + "{*}abstract", "."),
+    "keyword": (_SERVICE + "{*}descriptiveKeywords", ".//{*}keyword"),
+    "serviceTypeVersion": (_SERVICE + "{*}serviceTypeVersion", "."),
+    **{name: (_BOX + name, ".") for name in BOUNDS},
+    "beginPosition": (_SERVICE + "{*}extent//{*}TimePeriod/{*}beginPosition", "."),
+    "endPosition": (_SERVICE + "{*}extent//{*}TimePeriod/{*}endPosition", "."),
+    "URL": (_SERVICE + "{*}containsOperations", ".//{*}URL"),
+    "statement": (".//{*}LI_Lineage/{*}statement", "."),
+}
+SAME_BOUND = 0.000001
+CHANGES_SCHEMA = "path string, status string, changes array<string>"
+
 REFRESHED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("xml", T.StringType()),
@@ -132,3 +152,52 @@ def refresh_records(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return newest.join(built, "path", "full").select("path", "stored", "usable", "fresh").mapInPandas(
         _refreshed, REFRESHED_SCHEMA
     )
+
+
+def derived_values(record: ElementTree.Element) -> dict[str, list[tuple[str | None, str]]]:
+    """The values of each derived element, white space evened out, with the type or title of the part they lie in."""
+    found = {}
+    for name, (parts, value) in DERIVED.items():
+        found[name] = [
+            (_identity(part)[1], " ".join("".join(element.itertext()).split()))
+            for part in record.iterfind(parts) for element in part.iterfind(value)
+        ]
+    return found
+
+
+def _differ(name: str, fresh: list[tuple[str | None, str]], stored: list[tuple[str | None, str]]) -> bool:
+    if name in BOUNDS and len(fresh) == len(stored):
+        try:
+            return any(abs(float(a) - float(b)) > SAME_BOUND for (_, a), (_, b) in zip(fresh, stored))
+        except ValueError:
+            return fresh != stored
+    return fresh != stored
+
+
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path, is_stored, stored, fresh in zip(batch["path"], batch["is_stored"], batch["stored"], batch["fresh"]):
+            status, changes = "new" if not is_stored else "orphan" if fresh is None else "unreadable", []
+            if is_stored and fresh is not None and (record := parse_record(stored)) is not None:
+                old, new = derived_values(record), derived_values(parse_record(fresh))
+                changes = sorted(name for name, values in new.items() if values and _differ(name, values, old[name]))
+                status = "changed" if changes else "same"
+            rows.append((path, status, changes))
+        yield pd.DataFrame(rows, columns=["path", "status", "changes"])
+
+
+def record_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What a refresh would change, as ``(path, status, changes)``; inputs are those of :func:`refresh_records`.
+
+    ``status`` is ``new`` (nothing stored), ``orphan`` (no service any more), ``unreadable`` (the stored
+    XML is ill-formed), ``changed`` or ``same``. ``changes`` names the elements of the fresh
+    record (keys of ``DERIVED``) whose values differ. Of a path's stored records the newest counts.
+    """
+    newest = stored.groupBy("path").agg(F.max_by(F.struct("xml"), F.struct("stored_at", "record_id")).alias("r")).select(
+        "path", F.lit(True).alias("is_stored"), F.col("r.xml").alias("stored")
+    )
+    built = fresh.filter(F.col("path").isNotNull()).groupBy("path").agg(F.min_by("xml", "doc_id").alias("fresh"))
+    return newest.join(built, "path", "full").select(
+        "path", F.coalesce("is_stored", F.lit(False)).alias("is_stored"), "stored", "fresh"
+    ).mapInPandas(_compared, CHANGES_SCHEMA)

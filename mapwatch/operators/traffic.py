@@ -242,15 +242,9 @@ def _gap_starts(df: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     return joined.withColumn("_start", prev.isNull() | (F.col("t") - prev > gap_seconds))
 
 
-def visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Client visits: a new one starts when more than ``gap_seconds`` pass between requests.
-
-    Requests first collapse to one row per (client, second), which bounds the work of any
-    client by the seconds it was active rather than by its request count.
-    """
-    per_second = requests.groupBy("ip", F.unix_seconds("ts").alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    per_second = per_second.withColumn("_day", F.floor(F.col("t") / 86400))
-    marked = _gap_starts(per_second, "ip", gap_seconds)
+def _with_visits(per_second: DataFrame, gap_seconds: int) -> DataFrame:
+    """Number each client's visits from 1 over distinct (``ip``, second ``t``) rows."""
+    marked = _gap_starts(per_second.withColumn("_day", F.floor(F.col("t") / 86400)), "ip", gap_seconds)
     # Visit number = starts so far for the client: within the day bucket, plus all earlier buckets.
     local_id = F.sum(F.col("_start").cast("int")).over(
         Window.partitionBy("ip", "_day").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
@@ -264,8 +258,17 @@ def visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             F.lit(0),
         ),
     ).select("ip", "_day", "_off")
-    numbered = marked.join(offsets, ["ip", "_day"]).withColumn("visit", F.col("_off") + F.col("_local"))
-    return numbered.groupBy("ip", "visit").agg(
+    return marked.join(offsets, ["ip", "_day"]).withColumn("visit", F.col("_off") + F.col("_local"))
+
+
+def visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Client visits: a new one starts when more than ``gap_seconds`` pass between requests.
+
+    Requests first collapse to one row per (client, second), which bounds the work of any
+    client by the seconds it was active rather than by its request count.
+    """
+    per_second = requests.groupBy("ip", F.unix_seconds("ts").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    return _with_visits(per_second, gap_seconds).groupBy("ip", "visit").agg(
         F.timestamp_seconds(F.min("t")).alias("start"),
         F.timestamp_seconds(F.max("t")).alias("end"),
         F.sum("n").alias("hits"),
@@ -350,6 +353,42 @@ def monthly_usage(requests: DataFrame) -> DataFrame:
     )
 
 
+def is_page(url: Column) -> Column:
+    """Whether a URL without its query is a page to look at, not an image, script or other file."""
+    name = F.lower(F.substring_index(url, "/", -1))
+    ending = F.substring_index(name, ".", -1)
+    return ~name.contains(".") | ending.startswith("htm") | ending.isin("cgi", "php", "shtml")
+
+
+def monthly_pages(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``month, url, hits, kbytes, entries, exits``: how often each URL was asked for, and where visits begin and end.
+
+    A visit's first request for a page is an entry and its last one an exit, each counted in
+    the month of that request; visits without pages have neither. URLs lose their query.
+    """
+    url = F.substring_index("path", "?", 1)
+    hits = requests.groupBy(F.trunc("ts", "month").alias("month"), url.alias("url")).agg(
+        F.count(F.lit(1)).alias("hits"), F.sum("nbytes").alias("nbytes")
+    )
+    page = F.when(is_page(url), F.struct("fragment", "line_no", url.alias("url")))
+    per_second = requests.groupBy("ip", F.unix_seconds("ts").alias("t")).agg(F.min(page).alias("first"), F.max(page).alias("last"))
+    at = lambda name: F.when(F.col(name).isNotNull(), F.struct("t", F.col(f"{name}.url").alias("url")))
+    ends = _with_visits(per_second, gap_seconds).groupBy("ip", "visit").agg(
+        F.min(at("first")).alias("first"), F.max(at("last")).alias("last")
+    ).filter(F.col("first").isNotNull())
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    seen = lambda name, entries, exits: F.struct(
+        F.trunc(F.timestamp_seconds(f"{name}.t"), "month").alias("month"), F.col(f"{name}.url").alias("url"),
+        zero.alias("hits"), zero.alias("nbytes"), entries.alias("entries"), exits.alias("exits"),
+    )
+    counted = ends.select(F.inline(F.array(seen("first", one, zero), seen("last", zero, one))))
+    both = hits.select("*", zero.alias("entries"), zero.alias("exits")).unionByName(counted)
+    return both.groupBy("month", "url").agg(
+        F.sum("hits").alias("hits"), (F.sum("nbytes") / 1024).alias("kbytes"),
+        F.sum("entries").alias("entries"), F.sum("exits").alias("exits"),
+    )
+
+
 def status_classes_by_hour(requests: DataFrame) -> DataFrame:
     """Hits per UTC hour and status class (1xx to 5xx, and 000 for dropped connections).
 

@@ -11,7 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapwatch.functions.urls import first_value, query_pairs
+from mapwatch.functions.urls import first_value, query_pairs, with_service_columns
+from mapwatch.operators.common import first_per_group
 
 # The pandas functions below run in Python workers; pickling this module by value lets
 # executors run them without the package being installed on every machine.
@@ -20,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PNG_SIGNATURE = "89504E47"
 EXCLUDED_TITLE_WORDS = ("Boundary", "Footprint", "Label")
 LAYERS_SCHEMA = "capture_id bigint, service string, layer int, bbox string, ok boolean"
+OFFERED_SCHEMA = "capture_id bigint, service string, fetched_at timestamp, names array<string>"
 
 
 def _local(tag: str) -> str:
@@ -132,3 +134,56 @@ def wms_check(captures: DataFrame) -> DataFrame:
         F.coalesce("successes", F.lit(0)).cast("bigint").alias("successes"),
         "last_ts", "last_success",
     )
+
+
+def _offered_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for cid, service, fetched, body in zip(pdf["capture_id"], pdf["service"], pdf["fetched_at"], pdf["body"]):
+            try:
+                layers = [e for e in ET.fromstring(bytes(body)).iter() if _local(e.tag) == "Layer" and not _children(e, "Layer")]
+            except ET.ParseError:
+                continue
+            rows.append((cid, service, fetched, [(n.text or "").strip() for e in layers for n in _children(e, "Name")[:1]]))
+        yield pd.DataFrame(rows, columns=["capture_id", "service", "fetched_at", "names"])
+
+
+def offered_layers(captures: DataFrame) -> DataFrame:
+    """``service, names``: the drawable layers in each service's newest readable capabilities document."""
+    service = F.lower(F.regexp_extract("url", "(?i)/services/([^?#]*)/WMSServer", 1))
+    documents = captures.filter((F.col("kind") == "capabilities") & (F.col("http_status") == 200) & F.col("body").isNotNull())
+    documents = documents.select("capture_id", service.alias("service"), "fetched_at", "body").filter("service != ''")
+    read = documents.mapInPandas(_offered_batches, OFFERED_SCHEMA)
+    return first_per_group(read, ["service"], [F.desc("fetched_at"), F.desc("capture_id")]).select("service", "names")
+
+
+def _layer_numbers(names: F.Column) -> F.Column:
+    """The distinct numbers among layer names; other names are left out."""
+    return F.array_distinct(F.transform(F.filter(names, lambda n: n.rlike("\\A[0-9]{1,9}\\z")), lambda n: n.cast("int")))
+
+
+def wms_layer_demand(requests: DataFrame, captures: DataFrame) -> DataFrame:
+    """``service, layer, offered, draws, failed, clients, last_draw`` of each layer offered or drawn.
+
+    ``offered`` is null for a service without a readable capabilities document. A request that
+    names a layer twice draws it once. Clients are counted after reducing draws to one row
+    per layer and client, so a popular layer is spread over tasks.
+    """
+    offers = offered_layers(captures)
+    offered = offers.select("service", F.explode(_layer_numbers(F.col("names"))).alias("layer"), F.lit(True).alias("_offered"))
+    drawn = with_service_columns(requests, F.col("path")).filter("wms_draw").select(
+        F.lower(F.concat_ws("/", "folder", "service", "service_type")).alias("service"), "ip", "ts", "errors",
+        F.explode(_layer_numbers(F.split(first_value(query_pairs(F.col("path")), "layers"), ","))).alias("layer"),
+    )
+    by_client = drawn.groupBy("service", "layer", "ip").agg(
+        F.count(F.lit(1)).alias("draws"), F.count_if("errors").alias("failed"), F.max("ts").alias("last_draw")
+    )
+    draws = by_client.groupBy("service", "layer").agg(
+        F.sum("draws").alias("draws"), F.sum("failed").alias("failed"), F.count(F.lit(1)).alias("clients"),
+        F.max("last_draw").alias("last_draw"),
+    )
+    known = offers.select("service", F.lit(False).alias("_known"))
+    return offered.join(draws, ["service", "layer"], "full").join(known, "service", "left").select(
+        "service", "layer", F.coalesce("_offered", "_known").alias("offered"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("draws", "failed", "clients")], "last_draw",
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mapwatch.functions.status import status_flags
 from mapwatch.functions.urls import normalize_referer, query_params, with_service_columns
 from mapwatch.operators import traffic
+from mapwatch.operators.rate_control import rate_control_trial as _rate_control_trial
 from mapwatch.operators.reports import referer_403_share as _referer_403_share
 from mapwatch.operators.reports import service_share_table
 from mapwatch.operators.rollups import unknown_service_requests as _unknown_service_requests
@@ -97,6 +98,14 @@ def client_rates(spark: SparkSession, root: str, seconds: int = 5) -> DataFrame:
     return traffic.client_rates(inputs.requests(spark, root, ["ts", "ip"]), seconds)
 
 
+def rate_control_trial(
+    spark: SparkSession, root: str, burst: int = 5, average: int = 30, block_seconds: int = 600
+) -> DataFrame:
+    """Whom a rate control would block, to try its limits on real traffic before switching it on."""
+    rows = inputs.requests(spark, root, ["ts", "ip", "nbytes", "errors"])
+    return _rate_control_trial(rows, burst, average, block_seconds)
+
+
 def rate_limit_report(spark: SparkSession, root: str, threshold: int = 3) -> DataFrame:
     """The daily rate-limit job: client-minutes over the threshold with burst and average rates."""
     return traffic.rate_limit_report(inputs.requests(spark, root, ["ts", "ip"]), threshold)
@@ -168,6 +177,12 @@ def monthly_usage_report(spark: SparkSession, root: str, ignored_clients: tuple[
     return traffic.monthly_usage(cut_lineage(rows.filter(~F.col("ip").isin(*ignored_clients)) if ignored_clients else rows))
 
 
+def monthly_page_report(spark: SparkSession, root: str, ignored_clients: tuple[str, ...] = ()) -> DataFrame:
+    """The monthly page tables: how often each URL was asked for, and where visits begin and end."""
+    rows = inputs.requests(spark, root, ["ts", "ip", "nbytes", "path"])
+    return traffic.monthly_pages(rows.filter(~F.col("ip").isin(*ignored_clients)) if ignored_clients else rows)
+
+
 def search_terms(spark: SparkSession, root: str) -> DataFrame:
     return traffic.search_terms(inputs.requests(spark, root, ["referer"]))
 
@@ -393,6 +408,25 @@ SELECT month, hits, files, kbytes, visits, sites, urls, referers, agents, avg_hi
 FROM totals JOIN peaks USING (month) JOIN started USING (month)
 """
 
+MONTHLY_PAGE_REPORT_SQL = f"""
+WITH {inputs.REQUESTS_SQL},
+named AS (SELECT *, split_part(path, '?', 1) AS url, lower(regexp_extract(split_part(path, '?', 1), '[^/]*$')) AS name FROM requests),
+marked AS (
+    SELECT *, NOT contains(name, '.') OR regexp_matches(name, '\\.(htm[^.]*|cgi|php|shtml)$') AS page,
+           coalesce(epoch(ts) - epoch(lag(ts) OVER w) > 1800, true)::INT AS starts
+    FROM named WINDOW w AS (PARTITION BY ip ORDER BY ts, fragment, line_no)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY ts, fragment, line_no ROWS UNBOUNDED PRECEDING) AS visit FROM marked),
+placed AS (
+    SELECT *, page AND row_number() OVER (PARTITION BY ip, visit, page ORDER BY ts, fragment, line_no) = 1 AS entry,
+           page AND row_number() OVER (PARTITION BY ip, visit, page ORDER BY ts DESC, fragment DESC, line_no DESC) = 1 AS leaves
+    FROM numbered
+)
+SELECT date_trunc('month', ts)::DATE AS month, url, count(*)::BIGINT AS hits, sum(nbytes) / 1024 AS kbytes,
+       (count(*) FILTER (entry))::BIGINT AS entries, (count(*) FILTER (leaves))::BIGINT AS exits
+FROM placed GROUP BY 1, 2
+"""
+
 VISITS_SQL = f"""
 WITH {inputs.REQUESTS_SQL},
 marked AS (

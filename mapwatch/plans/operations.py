@@ -162,6 +162,12 @@ def wms_check(spark: SparkSession, root: str) -> DataFrame:
     return wms.wms_check(read_table(spark, root, "captures"))
 
 
+def wms_layer_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Which WMS layers are drawn, which nobody asks for, and which are asked for though not offered."""
+    requests = inputs.requests(spark, root, ["ts", "ip", "path", "errors"])
+    return wms.wms_layer_demand(requests, read_table(spark, root, "captures"))
+
+
 def _docs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "service_docs"), read_table(spark, root, "metadata_config")
 
@@ -212,6 +218,12 @@ def refresh_records(spark: SparkSession, root: str) -> DataFrame:
     return record_refresh.refresh_records(read_table(spark, root, "stored_records"), fresh)
 
 
+def metadata_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What a refresh would change in the stored metadata records, to review it before it runs."""
+    fresh = metadata.iso_documents(metadata.metadata_records(*_docs(spark, root)))
+    return record_refresh.record_changes(read_table(spark, root, "stored_records"), fresh)
+
+
 def audit_records(spark: SparkSession, root: str) -> DataFrame:
     return metadata.audit_records(*_docs(spark, root))
 
