@@ -134,8 +134,22 @@ def running_aggregate(
     bucket_rows: int = 1 << 16,
     sequence: str | None = None,
 ) -> DataFrame:
-    """Running ``max`` or ``sum`` of ``value`` over a global ``order``, without a single-task window.
+    """:func:`running_aggregates` of one column."""
+    return running_aggregates(df, order, {name: value}, kind, exclusive, bucket_rows, sequence)
 
+
+def running_aggregates(
+    df: DataFrame,
+    order: list[Column],
+    values: dict[str, str],
+    kind: str,
+    exclusive: bool = False,
+    bucket_rows: int = 1 << 16,
+    sequence: str | None = None,
+) -> DataFrame:
+    """Running ``max`` or ``sum`` over a global ``order``, without a single-task window.
+
+    ``values`` maps each new column to the one it aggregates.
     Rows are numbered (:func:`with_sequence`) and cut into buckets of ``bucket_rows``.
     Each bucket runs its own ordered window; a small per-bucket summary supplies the
     aggregate of all earlier buckets. ``exclusive`` leaves the row itself out. When the
@@ -148,14 +162,14 @@ def running_aggregate(
     seq = with_sequence(df, order, "_seq") if sequence is None else df.withColumn("_seq", F.col(sequence))
     seq = seq.withColumn("_b", F.floor((F.col("_seq") - 1) / bucket_rows))
     frame = Window.partitionBy("_b").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-    local = seq.withColumn("_local", agg(value).over(frame))
-    per_bucket = seq.groupBy("_b").agg(agg(value).alias("_bv"))
-    prior = per_bucket.select(
-        "_b", agg("_bv").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior")
-    )
-    joined = local.join(prior, "_b")
-    if kind == "max":
-        combined = F.greatest(F.col("_prior"), F.col("_local"))
-    else:
-        combined = F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    return joined.withColumn(name, combined).drop("_seq", "_b", "_local", "_prior")
+    local = seq.withColumns({f"_local_{name}": agg(value).over(frame) for name, value in values.items()})
+    per_bucket = seq.groupBy("_b").agg(*[agg(value).alias(f"_all_{name}") for name, value in values.items()])
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select("_b", *[agg(f"_all_{name}").over(earlier).alias(f"_prior_{name}") for name in values])
+
+    def combined(name: str) -> Column:
+        parts = F.col(f"_prior_{name}"), F.col(f"_local_{name}")
+        return F.greatest(*parts) if kind == "max" else F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0))
+
+    helpers = [f"_{part}_{name}" for part in ("local", "prior") for name in values]
+    return local.join(prior, "_b").withColumns({name: combined(name) for name in values}).drop("_seq", "_b", *helpers)

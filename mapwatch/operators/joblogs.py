@@ -9,13 +9,14 @@ import heapq
 import sys
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapwatch.operators.common import running_aggregate, with_sequence
+from mapwatch.operators.common import running_aggregate, running_aggregates, with_sequence
 from mapwatch.session import cut_lineage
 
 # The pandas functions below run in Python workers; pickling this module by value lets
@@ -77,10 +78,8 @@ def job_runs(lines: DataFrame) -> DataFrame:
     marks = rows.select("path", "line_no", kind.alias("kind"), when.alias("time")).filter(F.col("kind").isNotNull())
     order = [F.col("path"), F.col("line_no")]
     marks = with_sequence(marks, order, "_n")
-    last = lambda marks, kind: running_aggregate(
-        marks.withColumn("_at", F.when(F.col("kind") == kind, F.col("_n"))), order, "_at", "max", f"_{kind}", sequence="_n"
-    )
-    marks = last(last(marks, "start"), "executing")
+    marks = marks.withColumns({f"_{k}_at": F.when(F.col("kind") == k, F.col("_n")) for k in ("start", "executing")})
+    marks = running_aggregates(marks, order, {"_start": "_start_at", "_executing": "_executing_at"}, "max", sequence="_n")
     ends = F.col("kind") == "end"
     closes = ends & (F.col("_executing") > F.col("_start"))
     starts = F.col("kind") == "start"
@@ -131,45 +130,53 @@ def job_health(lines: DataFrame) -> DataFrame:
     return totals.join(gaps, "job", "left")
 
 
-def _assign_lanes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy lanes within one overlap island: the lowest lane whose last run ended before the start."""
-    pdf = pdf.sort_values(["start", "end", "job"], kind="mergesort")
+def _assign_lanes(runs: pd.DataFrame, lanes: pd.DataFrame) -> pd.DataFrame:
+    """Each run's lane: the lowest one whose last run ended before its start. ``lanes`` tells when those in use ended."""
+    runs = runs.sort_values("_n")
     free: list[int] = []
-    busy: list[tuple] = []
-    used = 0
-    lanes = []
-    for s, e in zip(pdf["start"], pdf["end"]):
-        while busy and busy[0][0] < s:
+    busy = list(zip(lanes["end"], lanes["lane"]))
+    heapq.heapify(busy)
+    used, placed = len(busy), []
+    for start, end in zip(runs["start"], runs["end"]):
+        while busy and busy[0][0] < start:
             heapq.heappush(free, heapq.heappop(busy)[1])
         if free:
             lane = heapq.heappop(free)
         else:
             used += 1
             lane = used
-        heapq.heappush(busy, (e, lane))
-        lanes.append(lane)
-    return pd.DataFrame({"job": pdf["job"].values, "start": pdf["start"].values, "end": pdf["end"].values, "lane": lanes})
+        heapq.heappush(busy, (end, lane))
+        placed.append(lane)
+    return runs[["_island", "job", "start", "end"]].assign(lane=placed)
 
 
-def assign_lanes(runs: DataFrame) -> DataFrame:
+def assign_lanes(runs: DataFrame, piece_rows: int = 1_000_000) -> DataFrame:
     """Place each run on the lowest free lane, in (start, end, job) order; add peak lanes.
 
     Runs are split into overlap islands: a run starts a new island when it starts after
-    every earlier run has ended, which leaves all lanes free. The running maximum of end
-    times is a distributed prefix scan, and each island is laned in its own task.
+    every earlier run has ended, which leaves all lanes free. Islands are laned side by side, each
+    in pieces of ``piece_rows`` runs. A piece takes over when each lane of the one before
+    it ended, a table as long as the most runs at one time, so no task holds a whole island.
     """
     order = [F.col("start"), F.col("end"), F.col("job")]
-    # Number the runs once; both prefix scans below reuse the numbering.
-    numbered = with_sequence(runs.select("job", "start", "end"), order, "_n")
+    # Stored first, as sorting by range reads them twice. The prefix scans below reuse the numbering.
+    numbered = with_sequence(cut_lineage(runs.select("job", "start", "end")), order, "_n")
     scanned = running_aggregate(numbered, order, "end", "max", "_prev_end", exclusive=True, sequence="_n")
-    flagged = scanned.withColumn(
-        "_new", (F.col("_prev_end").isNull() | (F.col("start") > F.col("_prev_end"))).cast("long")
-    )
-    islands = running_aggregate(flagged, order, "_new", "sum", "_island", exclusive=False, sequence="_n")
-    laned = islands.select("_island", "job", "start", "end").groupBy("_island").applyInPandas(
-        _assign_lanes, "job string, start timestamp, end timestamp, lane int"
-    )
-    # Materialized once, so taking the peak does not run the laning a second time.
-    laned = cut_lineage(laned)
-    peak = laned.select(F.max("lane")).scalar()
-    return laned.select("job", "start", "end", "lane", peak.cast("int").alias("peak_lanes"))
+    first = F.when(F.col("_prev_end").isNull() | (F.col("start") > F.col("_prev_end")), F.col("_n"))
+    islands = running_aggregate(scanned.withColumn("_first", first), order, "_first", "max", "_island", sequence="_n")
+    pieces = cut_lineage(islands.select(
+        "_island", F.floor((F.col("_n") - F.col("_island")) / piece_rows).alias("_piece"), "_n", "job", "start", "end"
+    ))
+    steps = pieces.agg(F.max("_piece")).first()[0]
+    lanes = pieces.limit(0).select("_island", "end", F.lit(0).alias("lane"))
+    laned = []
+    for piece in range((steps or 0) + 1):
+        placed = pieces.filter(F.col("_piece") == piece).groupBy("_island").cogroup(lanes.groupBy("_island")).applyInPandas(
+            _assign_lanes, "_island long, job string, start timestamp, end timestamp, lane int"
+        )
+        # Stored, so that neither the next piece nor taking the peak runs the laning again.
+        laned.append(cut_lineage(placed))
+        lanes = lanes.unionByName(laned[-1].select("_island", "end", "lane")).groupBy("_island", "lane").agg(F.max("end").alias("end"))
+    whole = reduce(DataFrame.unionByName, laned)
+    peak = whole.select(F.max("lane")).scalar()
+    return whole.select("job", "start", "end", "lane", peak.cast("int").alias("peak_lanes"))

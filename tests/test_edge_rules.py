@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -83,3 +84,22 @@ def test_map_requests_without_layers_stay_in_the_geographic_set(spark):
     df = spark.createDataFrame([("f", 1, path, 200)], "fragment string, line_no int, path string, status int")
     assert loadtest.wms_replay_wgs84(df).count() == 1
     assert loadtest.wms_replay_requests(df).count() == 0
+
+
+def test_lanes_carry_on_from_piece_to_piece(spark):
+    draw, at = random.Random(2), dt.datetime(2025, 3, 2)
+    runs = []
+    for n in range(300):
+        start = at + dt.timedelta(minutes=draw.randrange(2000) + 5000 * (n % 3))
+        runs.append((f"job{n}", start, start + dt.timedelta(minutes=draw.choice([0, 5, 30, 300]))))
+    runs += runs[:3]
+    ended, expected = {}, []
+    for start, end, job in sorted((s, e, j) for j, s, e in runs):
+        lane = next((n for n in sorted(ended) if ended[n] < start), len(ended) + 1)
+        ended[lane] = end
+        expected.append((job, start, end, lane))
+    df = spark.createDataFrame(runs, "job string, start timestamp, end timestamp")
+    for rows in (45, 1000):
+        got = joblogs.assign_lanes(df, rows).collect()
+        assert sorted(tuple(r)[:4] for r in got) == sorted(expected) and {r.peak_lanes for r in got} == {len(ended)}
+    assert joblogs.assign_lanes(df.limit(0)).count() == 0

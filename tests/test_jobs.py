@@ -245,9 +245,10 @@ def test_pending_fragments_order_and_counts(spark, sf001):
 def test_heap_lane_helper_on_touching_intervals():
     """A run starting exactly when another ends does not share its lane."""
     pdf = pd.DataFrame({
+        "_island": 1, "_n": [1, 2, 3],
         "job": ["a", "b", "c"],
         "start": pd.to_datetime(["2025-01-01 00:00", "2025-01-01 01:00", "2025-01-01 01:01"]),
         "end": pd.to_datetime(["2025-01-01 01:00", "2025-01-01 02:00", "2025-01-01 03:00"]),
     })
-    out = joblogs._assign_lanes(pdf)
+    out = joblogs._assign_lanes(pdf, pd.DataFrame({"end": [], "lane": []}))
     assert list(out.lane) == [1, 2, 1]
