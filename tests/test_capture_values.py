@@ -112,3 +112,17 @@ def test_rows_stored_before_map_draws_were_counted(spark):
     old = spark.createDataFrame([("client", AT, "a", 3, 1, 9)], "rollup string, period timestamp, key string, hits long, errors long, nbytes long")
     wide = maintenance.widen_schema(old)
     assert wide.columns[-2:] == ["export_mapdraws", "wms_mapdraws"] and tuple(wide.first()) == ("client", AT, "a", 3, 1, 9, None, None)
+
+
+def test_rules_that_records_break(spark):
+    extent = {"xmin": -80, "ymin": 20, "xmax": -70, "ymax": 30}
+    described = [("Ice", {"mapName": "Ice", "fullExtent": extent}), ("Wind", {"fullExtent": {**extent, "xmin": -60, "ymax": 95}}), ("Rain", {"name": "Rain"})]
+    docs = [(n, "Sea", name, "MapServer", json.dumps({"spatialReference": {"wkid": 4326}, **rest})) for n, (name, rest) in enumerate(described)]
+    entries = [(n, "Sea", name, "org.example", None, day, None, " ") for n, (name, day) in enumerate((("Ice", "2025-02-28"), ("Wind", None), ("Rain", "2025-02-30")))]
+    config = spark.createDataFrame(
+        [(*e, [], [], [], None, None) for e in entries],
+        "entry_id long, folder string, name string, id_prefix string, title string, creation_date string, publication_date string, revision_date string, "
+        "keywords array<string>, place_keywords array<string>, theme_keywords array<string>, lineage string, time_period struct<begin:string,end:string>",
+    )
+    found = metadata.audit_records(spark.createDataFrame(docs, "doc_id long, folder string, service string, service_type string, rest_json string"), config)
+    assert {tuple(r) for r in found.collect()} == {(1, "missing_title"), (1, "bad_bounds"), (2, "bad_date"), (2, "missing_extent")}
