@@ -121,7 +121,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, steps: Steps, capacity:
         for batch in batches:
             names = iter(batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None))
             for group in in_groups(batch["text"]):
-                for name, packed in zip(names, coder.encode(group)):
+                # The group comes first: zip takes an item of the first iterator before it sees that the other has ended.
+                for packed, name in zip(coder.encode(group), names):
                     ids = np.append(np.frombuffer(packed, coder.dtype), END_ID).astype("<u4")
                     held += [(name, at, a, b - a, ids[a:b].tobytes()) for at, (a, b) in enumerate(cut(ids, capacity.piece))]
                     size += len(ids)

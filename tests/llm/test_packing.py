@@ -55,3 +55,10 @@ def test_repeated_ids_and_no_documents(spark):
     packed = packing.pack_documents(documents, TOKENIZER, Steps(spark, "test")).collect()
     assert sorted((r.doc_id or 0, r.length, r.start) for r in packed) == [(0, 2, 0), (1, 3, 0), (1, 3, 0)] and len({r.sequence_id for r in packed}) == 1
     assert packing.pack_documents(documents.limit(0), TOKENIZER, Steps(spark, "test")).count() == 0
+
+
+def test_batches_of_much_text_keep_their_ids(spark):
+    rows = [(n, f"{n} tide " * 60_000, "x", 1) for n in range(6)] + [(n, f"note {n}", "x", 1) for n in range(6, 10)]
+    documents = spark.createDataFrame(rows, DOCUMENTS).coalesce(1)
+    packed = packing.pack_documents(documents, TOKENIZER, Steps(spark, "test")).collect()
+    check(rows, packed, packing.Capacity())
