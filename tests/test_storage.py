@@ -91,6 +91,14 @@ def _stored(spark, sf0001, scratch):
     return target
 
 
+def test_a_large_batch_is_read_by_many_tasks(spark, sf0001, scratch, capsys):
+    target = _stored(spark, sf0001, scratch)
+    for stored in (store.read_facts(spark, target), store.read_ledger(spark, target)):
+        stored.explain()
+        # No rows are gathered by batch, so no task gets all of one.
+        assert "Exchange" not in capsys.readouterr().out
+
+
 def test_retention_rewrites_a_new_version(spark, sf0001, scratch):
     target = _stored(spark, sf0001, scratch)
     before = store.read_facts(spark, target)
