@@ -119,3 +119,11 @@ def test_one_huge_log_uses_many_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {r.state for r in runs} == {"finished"} and sum(r["count"] for r in runs) == 100_000
     assert len(runs) > 1 and max(r["count"] for r in runs) < 50_000
+
+
+@pytest.mark.parametrize(
+    ("job", "expression"), [(operations.wms_replay_wgs84, ", &, ")], ids=["wms"]
+)
+def test_paths_are_read_once_for_each_request(spark, sf0001, capsys, job, expression):
+    job(spark, sf0001).explain()
+    assert capsys.readouterr().out.count(expression) == 1
