@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapwatch.functions.text import evaluated_once
 from mapwatch.operators.common import spread_by
 from mapwatch.operators.loadtest import EARTH_RADIUS_M
 
@@ -28,8 +29,8 @@ def tile_seed_plan(replay: DataFrame) -> DataFrame:
     Requests for the same rectangle of tiles are counted before it is unfolded into tiles.
     """
     box = F.transform(F.split("bbox", ","), lambda v: v.cast("double"))
-    rows = replay.filter(F.col("bboxsr").isin(*MERCATOR)).select(
-        "service", "width", "height", *[F.get(box, n).alias(side) for n, side in enumerate(("west", "south", "east", "north"))]
+    rows = evaluated_once(replay.filter(F.col("bboxsr").isin(*MERCATOR)), "_box", box).select(
+        "service", "width", "height", *[F.get("_box", n).alias(side) for n, side in enumerate(("west", "south", "east", "north"))]
     )
     rows = rows.filter(
         F.col("width").between(1, LARGEST_IMAGE) & F.col("height").between(1, LARGEST_IMAGE)
@@ -39,7 +40,7 @@ def tile_seed_plan(replay: DataFrame) -> DataFrame:
         F.try_divide(F.col("east") - F.col("west"), "width"), F.try_divide(F.col("north") - F.col("south"), "height")
     )
     nearest = F.floor(F.log2(F.try_divide(F.lit(2 * HALF_WORLD_M / TILE_PIXELS), resolution)) + 0.5)
-    rows = rows.withColumn("zoom", F.least(F.greatest(nearest, F.lit(0)), F.lit(MAX_ZOOM)).cast("int"))
+    rows = evaluated_once(rows, "zoom", F.least(F.greatest(nearest, F.lit(0)), F.lit(MAX_ZOOM)).cast("int"))
     count = F.pow(F.lit(2.0), "zoom")
     # Edges of the box in tiles from the north-west corner of the world, within the world.
     at = lambda metres: F.least(F.greatest(metres / (2 * HALF_WORLD_M) * count, F.lit(0.0)), count)

@@ -127,3 +127,8 @@ def test_one_huge_log_uses_many_tasks(spark):
 def test_paths_are_read_once_for_each_request(spark, sf0001, capsys, job, expression):
     job(spark, sf0001).explain()
     assert capsys.readouterr().out.count(expression) == 1
+
+
+def test_tile_zooms_are_worked_out_once_for_each_request(spark, capsys):
+    tiles.tile_seed_plan(spark.range(3).selectExpr("'a/b/MapServer' service", "int(id) width", "int(id) height", "'1,2,3,4' bbox", "'3857' bboxsr")).explain()
+    assert capsys.readouterr().out.count("LOG2(") == 1
