@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapwatch.functions.text import evaluated_once
 
 SERVICE_ROOT = "/arcgis/rest/services/"
 EXCLUDED_UNDER_ROOT = ("System", "Utilities", "admin", "tokens", "info")
@@ -14,13 +15,14 @@ MINUTES_PER_DAY = 1440
 def catalog_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requests under the service root in known catalog folders, folder and service by position."""
     path = F.replace(F.col("path"), F.lit("//"), F.lit("/"))
-    path = F.regexp_replace(path, "^/[^/]*(?=/arcgis)", "")
+    rows = evaluated_once(requests, "_path", F.regexp_replace(path, "^/[^/]*(?=/arcgis)", ""))
+    path = F.col("_path")
     excluded = None
     for name in EXCLUDED_UNDER_ROOT:
         cond = path.startswith(SERVICE_ROOT + name)
         excluded = cond if excluded is None else excluded | cond
     parts = F.split(path, "/")
-    rows = requests.select(
+    rows = rows.select(
         "fragment", "line_no", "ts", "ip", "status",
         F.get(parts, 4).alias("folder"),
         F.substring_index(F.get(parts, 5), "?", 1).alias("service"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mapwatch.functions.urls import query_params
 from mapwatch.operators import caching, joblogs, tiles
 from mapwatch.operators.loadtest import export_replay_requests
-from mapwatch.plans import inputs, operations
+from mapwatch.plans import inputs, monthly, operations
 from mapwatch.session import read_table
 
 WORLD = 20037508.342789244
@@ -122,7 +122,7 @@ def test_one_huge_log_uses_many_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "expression"), [(operations.wms_replay_wgs84, ", &, ")], ids=["wms"]
+    ("job", "expression"), [(monthly.catalog_requests, "(?=/arcgis)"), (operations.wms_replay_wgs84, ", &, ")], ids=["catalog", "wms"]
 )
 def test_paths_are_read_once_for_each_request(spark, sf0001, capsys, job, expression):
     job(spark, sf0001).explain()
