@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from mapwatch import session
 from mapwatch.operators import maintenance, monthly, traffic, wms
 from mapwatch.operators.common import as_they_are
 from mapwatch.operators.loadtest import export_replay_requests, write_replay_files
@@ -19,7 +20,7 @@ from mapwatch.plans import inputs, operations
 from mapwatch.plans import maintenance as jobs
 from mapwatch.session import read_table
 from mapwatch.sources import store
-from mapwatch.sources.access import accepted_requests, read_access_lines
+from mapwatch.sources.access import ACCESS_LINE_SCHEMA, accepted_requests, read_access_lines
 from mapwatch.sources.catalog import listed_services
 from mapwatch.streaming.ingest import stream_rollups
 
@@ -99,6 +100,39 @@ def test_a_large_batch_is_read_by_many_tasks(spark, sf0001, scratch, capsys):
         assert "Exchange" not in capsys.readouterr().out
 
 
+def test_a_larger_table_gets_more_shuffle_partitions(spark, scratch, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    rows = [("log", n, _line(n % 60)) for n in range(1, 2001)]
+    path = os.path.join(scratch, "access_lines.parquet")
+    spark.createDataFrame(rows, ACCESS_LINE_SCHEMA).write.parquet(path)
+    before = spark.conf.get(setting, None)
+    monkeypatch.setattr(session, "TASK_SHARE", 100)
+    try:
+        read_table(spark, scratch, "access_lines")
+        stored = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path) if name.endswith(".parquet"))
+        assert int(spark.conf.get(setting)) >= stored / 100 > 8
+    finally:
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
+
+
+def test_copies_are_looked_for_in_shuffle_partitions_only(spark, capsys):
+    lines = spark.createDataFrame([("log", 1, _line(1)), ("log", 1, _line(1)), ("log", 2, _line(2))], ACCESS_LINE_SCHEMA)
+    requests = accepted_requests(lines)
+    assert requests.count() == 2
+    capsys.readouterr()
+    requests.explain()
+    # A task that reads a split of a large file never holds all its rows to compare them.
+    assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[-1]
+
+
+def test_line_ranges_join_across_words_and_keep_gaps(spark):
+    numbers = [*range(1, 200), *range(201, 257), 300, 300, *range(320, 384)]
+    lines = spark.createDataFrame([("log", n) for n in numbers] + [("other", 64)], "fragment string, line_no int")
+    assert _rows(store.line_ranges(lines), ["fragment", "first_line", "last_line"]) == _rows(spark.createDataFrame(
+        [("log", 1, 199), ("log", 201, 256), ("log", 300, 300), ("log", 320, 383), ("other", 64, 64)],
+        "fragment string, first_line int, last_line int"), ["fragment", "first_line", "last_line"])
+
+
 def test_retention_rewrites_a_new_version(spark, sf0001, scratch):
     target = _stored(spark, sf0001, scratch)
     before = store.read_facts(spark, target)
