@@ -18,6 +18,7 @@ from mapwatch.operators.loadtest import export_replay_requests, write_replay_fil
 from mapwatch.operators.rollups import compute_rollups
 from mapwatch.plans import inputs, operations
 from mapwatch.plans import maintenance as jobs
+from mapwatch.plans import monthly as monthly_jobs
 from mapwatch.session import read_table
 from mapwatch.sources import store
 from mapwatch.sources.access import ACCESS_LINE_SCHEMA, accepted_requests, read_access_lines
@@ -328,3 +329,8 @@ def test_retention_leaves_site_totals_alone(spark, sf0001, scratch):
     before = totals()
     store.retain(spark, target, dt.datetime(2025, 3, 31))
     assert totals() == before and sum(r[6] or 0 for r in before) > 0
+
+
+def test_catalog_requests_shuffle_no_paths(spark, sf0001, capsys):
+    monthly_jobs.catalog_requests(spark, sf0001).explain()
+    assert "path#" not in capsys.readouterr().out.split("Exchange hashpartitioning(fragment")[0]
