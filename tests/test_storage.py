@@ -334,3 +334,12 @@ def test_retention_leaves_site_totals_alone(spark, sf0001, scratch):
 def test_catalog_requests_shuffle_no_paths(spark, sf0001, capsys):
     monthly_jobs.catalog_requests(spark, sf0001).explain()
     assert "path#" not in capsys.readouterr().out.split("Exchange hashpartitioning(fragment")[0]
+
+
+def test_joined_partitions_have_a_largest_size(spark, sf0001):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    fresh, own = spark.newSession(), spark.newSession()
+    own.conf.set(size, "64m")
+    for reader in (fresh, own):
+        read_table(reader, sf0001, "access_lines")
+    assert (fresh.conf.get(size), own.conf.get(size)) == ("16777216b", "64m")
