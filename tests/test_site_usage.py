@@ -10,7 +10,7 @@ import pytest
 
 from mapwatch.operators import health, metadata, record_refresh, traffic, wms
 from mapwatch.operators.rate_control import rate_control_trial
-from mapwatch.plans import inputs, operations
+from mapwatch.plans import access, inputs, operations
 from mapwatch.session import read_table
 
 START = dt.datetime(2025, 3, 1, 23, 50)
@@ -84,6 +84,11 @@ def test_pages_where_visits_begin_and_end(spark):
     }
 
 
+def test_page_report_parses_the_log_once(spark, sf0001, capsys):
+    access.monthly_page_report(spark, sf0001).explain()
+    assert "FileScan" not in capsys.readouterr().out
+
+
 def test_response_times_are_times_that_occur(spark):
     times = [str(n) for n in range(1, 21)] + ["", None, "-1", "1e3", "2\n", ".5", "NaN"]
     rows = [(START, "Sea/Ice.MapServer", t) for t in times] + [(START, None, "0.25"), (None, "Sea/Ice.MapServer", "9")]
