@@ -116,6 +116,22 @@ def test_a_larger_table_gets_more_shuffle_partitions(spark, scratch, monkeypatch
         spark.conf.set(setting, before) if before else spark.conf.unset(setting)
 
 
+def test_rows_stored_together_are_spread_over_all_cores(spark, scratch):
+    path = os.path.join(scratch, "lines.parquet")
+    spark.range(20_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("line")).write.parquet(path)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4096")
+    try:
+        lines, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+        assert lines.rdd.getNumPartitions() >= cores
+        spread = session.spread_small_input(lines)
+        assert spread.select(F.spark_partition_id()).distinct().count() >= cores
+        assert spread.exceptAll(lines).isEmpty() and spread.count() == 20_000
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_copies_are_looked_for_in_shuffle_partitions_only(spark, capsys):
     lines = spark.createDataFrame([("log", 1, _line(1)), ("log", 1, _line(1)), ("log", 2, _line(2))], ACCESS_LINE_SCHEMA)
     requests = accepted_requests(lines)
