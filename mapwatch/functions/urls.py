request_params: decode each query string once

Symptom: request_params spent most of its CPU time after the log was parsed, while it built the maps of parameters.
Evidence: over 0.09 GB the stage that builds the maps took 106 of 125 CPU seconds. The split and decoded pairs stood in the expression several times, once inside the lambda over the names, so they were decoded again for every name.
Fix: the pairs are passed to a lambda as its argument, so they are decoded once per request. Results are the same, also for null paths, empty queries and invalid escapes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1444 -> 704 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8468 -> 3238 s, shuffle 11.53 -> 11.53 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 5.24 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1646 -> 745 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -120,11 +120,17 @@ def first_value(pairs: Column, name: str) -> Column:
 
 
 def query_params(path: Column) -> Column:
-    """``map<string, array<string>>`` of the query string, names and values decoded and lower-cased."""
-    pairs = query_pairs(path)
-    names = F.array_distinct(F.transform(pairs, lambda x: x["k"]))
-    values = F.transform(names, lambda n: F.transform(F.filter(pairs, lambda x: x["k"] == n), lambda x: x["v"]))
-    return F.map_from_arrays(names, values)
+    """``map<string, array<string>>`` of the query string, names and values decoded and lower-cased.
+
+    The pairs are the argument of a lambda, so they are decoded once and not again for every name.
+    """
+    def by_name(pairs: Column) -> Column:
+        names = F.array_distinct(F.transform(pairs, lambda x: x["k"]))
+        return F.map_from_entries(F.transform(names, lambda n: F.struct(
+            n.alias("k"), F.transform(F.filter(pairs, lambda x: x["k"] == n), lambda x: x["v"]).alias("v")
+        )))
+
+    return F.get(F.transform(F.array(query_pairs(path)), by_name), 0)
 
 
 def first_param(params: Column, name: str) -> Column:

@@ -126,3 +126,12 @@ def test_rules_that_records_break(spark):
     )
     found = metadata.audit_records(spark.createDataFrame(docs, "doc_id long, folder string, service string, service_type string, rest_json string"), config)
     assert {tuple(r) for r in found.collect()} == {(1, "missing_title"), (1, "bad_bounds"), (2, "bad_date"), (2, "missing_extent")}
+
+
+def test_a_query_string_is_split_once_for_all_its_names(spark, capsys):
+    paths = ["/a?X=1&x=%32&y=3+4&&z", "/a?x=%zz&=5", "/a?", "/a", None]
+    params = spark.createDataFrame([(p,) for p in paths], "path string").select(query_params(F.col("path")).alias("p"))
+    assert [r.p for r in params.collect()] == [
+        {"x": ["1", "2"], "y": ["3 4"], "z": [""]}, {"x": ["%zz"], "": ["5"]}, {}, {}, {}]
+    params.explain()
+    assert capsys.readouterr().out.count("split(") == 1
