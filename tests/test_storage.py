@@ -21,7 +21,7 @@ from mapwatch.plans import maintenance as jobs
 from mapwatch.plans import monthly as monthly_jobs
 from mapwatch.session import read_table
 from mapwatch.sources import store
-from mapwatch.sources.access import ACCESS_LINE_SCHEMA, accepted_requests, read_access_lines
+from mapwatch.sources.access import ACCESS_LINE_SCHEMA, accepted_requests, distinct_lines, read_access_lines
 from mapwatch.sources.catalog import listed_services
 from mapwatch.streaming.ingest import stream_rollups
 
@@ -150,6 +150,16 @@ def test_line_ranges_join_across_words_and_keep_gaps(spark):
         "fragment string, first_line int, last_line int"), ["fragment", "first_line", "last_line"])
 
 
+def test_neighbouring_lines_are_gathered_in_one_task(spark):
+    rows = [(name, n, "x" if n % 3 else None) for name in ("a", "b") for n in range(1, 401)] + [("a", None, "x"), (None, 7, None)]
+    lines = spark.createDataFrame(rows + rows[::2] + rows[-2:], "fragment string, line_no int, ip string").repartition(5)
+    once = distinct_lines(lines, together=100)
+    assert _rows(once, ["fragment", "line_no", "ip"]) == _rows(distinct_lines(lines), ["fragment", "line_no", "ip"])
+    assert once.columns == lines.columns and once.count() == len(rows)
+    tasks = once.select("fragment", F.floor(F.col("line_no") / 100).alias("run"), F.spark_partition_id().alias("task"))
+    assert tasks.distinct().count() == tasks.select("fragment", "run").distinct().count()
+
+
 def test_retention_rewrites_a_new_version(spark, sf0001, scratch):
     target = _stored(spark, sf0001, scratch)
     before = store.read_facts(spark, target)
